@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio.functions.time import weekday_sunday0
-from pluvio.operators import activity, places
+from pluvio.operators import activity, places, users, weather
+from pluvio.sources import pages
 from pluvio.sources.tables import read_table
 
 WEATHER_FIRST_DAY = dt.date(2020, 1, 6)
@@ -193,3 +194,319 @@ def approx_place_activity_quantiles(spark: SparkSession, tables: str, accuracy:
             F.col("q")[1].cast("bigint").alias("p90"),
         )
     )
+
+
+# --- accounts and profiles --------------------------------------------------------------
+
+
+def user_candidates(
+    spark: SparkSession,
+    tables: str,
+    first_day=activity.DEFAULT_FIRST_DAY,
+    last_day=activity.DEFAULT_LAST_DAY,
+    include_unknown: bool = False,
+) -> DataFrame:
+    """Actors seen in a date range whose stored profile still lacks a location."""
+    return users.user_candidates(
+        _t(spark, tables, "repo_events"), _t(spark, tables, "accounts"), first_day, last_day, include_unknown
+    )
+
+
+def _classified(spark: SparkSession, tables: str) -> DataFrame:
+    cands = users.first_candidates(_t(spark, tables, "repo_events"), _t(spark, tables, "accounts"))
+    return users.classify_profiles(cands, _t(spark, tables, "profile_fetches"))
+
+
+def classify_profiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Each candidate's recorded profile response as a stored-user update (200, 204 or 404)."""
+    return _classified(spark, tables).select("username", "event_userid", "id", "login", "location", "code")
+
+
+def profile_requests_needed(spark: SparkSession, tables: str) -> DataFrame:
+    """Candidates with no usable recorded profile response: the request list for the profile fetch."""
+    pending = _classified(spark, tables).where(F.col("code").isNull()).select("username", "event_userid", "day")
+    return users.failed_attempts(pending, _t(spark, tables, "profile_fetches"))
+
+
+def enrich_users(spark: SparkSession, tables: str) -> DataFrame:
+    """Stored accounts after merging every candidate's classified profile response."""
+    merged, _ = users.merge_accounts(_t(spark, tables, "accounts"), users.profile_updates(_classified(spark, tables)))
+    return merged
+
+
+def upsert_accounts(spark: SparkSession, tables: str) -> DataFrame:
+    """Stored accounts after merging the latest successful recorded profile of every body id."""
+    accounts = _t(spark, tables, "accounts")
+    merged, _ = users.merge_accounts(accounts, users.fetched_profile_updates(_t(spark, tables, "profile_fetches")))
+    return merged.select("id", "login", "location", "statuscode", "name", "company", "bio", "type", "fetched")
+
+
+def login_clashes(spark: SparkSession, tables: str) -> DataFrame:
+    """Logins returned under an id other than the stored account holding that login."""
+    return users.login_clashes(_t(spark, tables, "accounts"), _t(spark, tables, "profile_fetches"))
+
+
+def account_places(spark: SparkSession, tables: str) -> DataFrame:
+    """The catalogue places each stored account's profile location resolves to."""
+    from pluvio.operators.sizing import checked_broadcast
+
+    links = checked_broadcast(_links(spark, tables))
+    acc = _t(spark, tables, "accounts").select("id", "location").where(F.col("location").isNotNull())
+    j = acc.join(links, acc["location"] == links["profile_location"])
+    return j.select(
+        "id",
+        "location",
+        "country_nid",
+        "city_nid",
+        F.coalesce("city_nid", "country_nid").alias("location_id"),
+        F.when(F.col("city_nid").isNotNull(), F.col("city")).otherwise(F.col("country")).alias("location_name"),
+    )
+
+
+def account_status_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Stored accounts by status code and by the state of their location text."""
+    from pluvio.functions.text import is_blank
+
+    loc = F.col("location")
+    state = (
+        F.when(loc.isNull(), "null")
+        .when(loc == "", "empty")
+        .when(is_blank(loc), "blank")
+        .otherwise("text")
+    )
+    return (
+        _t(spark, tables, "accounts")
+        .groupBy("statuscode", state.alias("location_state"))
+        .agg(F.count(F.lit(1)).alias("accounts"))
+    )
+
+
+def pending_geocode_locations(spark: SparkSession, tables: str) -> DataFrame:
+    """Profile location strings still to geocode, with how many accounts use each."""
+    from pluvio.functions.text import is_blank
+
+    acc = _t(spark, tables, "accounts").where(F.col("location").isNotNull() & ~is_blank(F.col("location")))
+    per_location = acc.groupBy("location").agg(F.count(F.lit(1)).alias("n_accounts"))
+    done = _t(spark, tables, "geocodes").where(F.col("data").isNotNull()).select("location")
+    return per_location.join(done, "location", "left_anti")
+
+
+def unmatched_locations(spark: SparkSession, tables: str) -> DataFrame:
+    """Locations of active accounts that match no catalogue place, with their activity."""
+    from pluvio.functions.text import exact_id_key, is_blank
+
+    per_actor = (
+        _t(spark, tables, "repo_events")
+        .select(exact_id_key(F.col("userid")).alias("id"))
+        .where(F.col("id").isNotNull())
+        .groupBy("id")
+        .agg(F.count(F.lit(1)).alias("events"))
+    )
+    links = _links(spark, tables).select("profile_location").distinct()
+    acc = (
+        _t(spark, tables, "accounts")
+        .select("id", "location")
+        .where(F.col("location").isNotNull() & ~is_blank(F.col("location")))
+    )
+    active = acc.join(per_actor, "id")
+    unmatched = active.join(links, active["location"] == links["profile_location"], "left_anti")
+    geocoded = _t(spark, tables, "geocodes").where(F.col("data").isNotNull()).select(
+        "location", F.lit(True).alias("geocoded")
+    )
+    return (
+        unmatched.groupBy("location")
+        .agg(F.count(F.lit(1)).alias("accounts"), F.sum("events").cast("bigint").alias("events"))
+        .join(geocoded, "location", "left")
+        .select("location", "accounts", "events", F.coalesce("geocoded", F.lit(False)).alias("geocoded"))
+    )
+
+
+# --- weather ----------------------------------------------------------------------------
+
+
+def flatten_weather_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per reading of every successful weather response page, with its position."""
+    return pages.flatten_pages(_t(spark, tables, "weather_pages"))
+
+
+def first_measurements(spark: SparkSession, tables: str, max_readings: int | None = 25) -> DataFrame:
+    """First reading per place, day and measure in response order, not averaged over stations."""
+    return weather.first_measurements(_t(spark, tables, "weather_pages"), max_readings)
+
+
+def preview_readings(spark: SparkSession, tables: str, n: int = 10) -> DataFrame:
+    """The first ``n`` readings of each place-day response, for inspection."""
+    return weather.preview_readings(_t(spark, tables, "weather_pages"), n)
+
+
+def pages_to_fetch(spark: SparkSession, tables: str) -> DataFrame:
+    """Response pages still to request for each place-day."""
+    return weather.pages_to_fetch(_t(spark, tables, "weather_pages"))
+
+
+def stored_weather_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Stored weather rows per calendar date and place id."""
+    return (
+        _t(spark, tables, "location_weather")
+        .groupBy(F.to_date("day").alias("date"), "location_id")
+        .agg(F.count(F.lit(1)).alias("stored"))
+    )
+
+
+def pending_weather_days(
+    spark: SparkSession, tables: str, first_day=WEATHER_FIRST_DAY, last_day=WEATHER_LAST_DAY
+) -> DataFrame:
+    """Active place-days with nothing stored on that date for their city or country id."""
+    daily = daily_geo_activity(spark, tables, first_day, last_day)
+    return weather.pending_days(daily, _t(spark, tables, "location_weather"))
+
+
+def weather_requests_needed(spark: SparkSession, tables: str) -> DataFrame:
+    """Pending place-days without a recorded successful first page: the weather fetch's request list."""
+    pending = pending_weather_days(spark, tables)
+    per_request = pending.groupBy("location_id", "day").agg(F.sum("count").cast("bigint").alias("events"))
+    have = (
+        _t(spark, tables, "weather_pages")
+        .where((F.col("status") == 200) & (F.col("page_offset") == 1))
+        .select("location_id", "day")
+    )
+    return per_request.join(have, ["location_id", "day"], "left_anti")
+
+
+def densify_measurements(spark: SparkSession, tables: str) -> DataFrame:
+    """One PRCP and one TAVG row per pending place-day, gaps filled with empty markers."""
+    return weather.densify(pending_weather_days(spark, tables), first_measurements(spark, tables, 25))
+
+
+def enrich_weather(
+    spark: SparkSession, tables: str, first_day=WEATHER_FIRST_DAY, last_day=WEATHER_LAST_DAY
+) -> DataFrame:
+    """Stored weather after appending first-page PRCP and TAVG for every pending active place-day."""
+    stored = _t(spark, tables, "location_weather")
+    pending = pending_weather_days(spark, tables, first_day, last_day)
+    values = weather.first_page_values(_t(spark, tables, "weather_pages"))
+    return weather.append_absent(stored, weather.weather_rows(pending, values))
+
+
+def insert_weather_if_absent(spark: SparkSession, tables: str) -> DataFrame:
+    """Stored weather after inserting first-page PRCP and TAVG of all recorded responses, never overwriting."""
+    from pluvio.functions.numeric import measurement_decimal
+    from pluvio.operators.sizing import checked_broadcast
+    from pluvio.sources.catalog import catalog_place_names
+
+    firsts = first_measurements(spark, tables, 25).where(F.col("datatype").isin(*weather.MEASURES))
+    names = checked_broadcast(catalog_place_names(_t(spark, tables, "place_catalog")))
+    rows = firsts.join(names, "location_id", "left").select(
+        F.col("day").cast("timestamp_ntz").alias("day"),
+        "datatype",
+        measurement_decimal(F.col("value")).alias("value"),
+        "location_name",
+        "location_id",
+        F.lit(0).cast("bigint").alias("count"),
+    )
+    return weather.append_absent(_t(spark, tables, "location_weather"), rows)
+
+
+def _stored_pivot(location_weather: DataFrame) -> DataFrame:
+    """Per (date, location_id): prcp and tavg values and flags for stored rows."""
+    is_p = F.col("datatype") == "PRCP"
+    is_t = F.col("datatype") == "TAVG"
+    return location_weather.groupBy(F.to_date("day").alias("day"), "location_id").agg(
+        F.max(F.when(is_p, F.col("value"))).alias("prcp"),
+        F.max(F.when(is_t, F.col("value"))).alias("tavg"),
+        F.lit(True).alias("any_stored"),
+    )
+
+
+def activity_beside_weather(spark: SparkSession, tables: str) -> DataFrame:
+    """Daily events per resolved place next to the stored precipitation and mean temperature."""
+    totals = daily_place_totals(spark, tables)
+    stored = _stored_pivot(_t(spark, tables, "location_weather"))
+    return totals.join(stored, ["day", "location_id"], "left").select(
+        "day", "location_id", "location_name", "events", "prcp", "tavg"
+    )
+
+
+def weather_coverage(spark: SparkSession, tables: str) -> DataFrame:
+    """Per day, how many active resolved places have stored precipitation, temperature or any weather."""
+    totals = daily_place_totals(spark, tables, first_day=WEATHER_FIRST_DAY, last_day=WEATHER_LAST_DAY)
+    stored = _stored_pivot(_t(spark, tables, "location_weather"))
+    j = totals.join(stored, ["day", "location_id"], "left")
+    return j.groupBy("day").agg(
+        F.count(F.lit(1)).alias("active_places"),
+        F.count_if(F.col("prcp").isNotNull()).alias("with_prcp"),
+        F.count_if(F.col("tavg").isNotNull()).alias("with_tavg"),
+        F.count_if(F.col("any_stored").isNotNull()).alias("with_any"),
+    )
+
+
+def precipitation_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Stored daily precipitation beside event counts, best-covered place names first.
+
+    location_count counts stored rows of any measure per non-null place name, so
+    namesake cities are pooled.  position numbers the report order without moving
+    the rows to one task.
+    """
+    from pluvio.operators.ordering import with_positions
+    from pluvio.operators.sizing import checked_broadcast
+
+    lw = _t(spark, tables, "location_weather")
+    per_name = lw.where(F.col("location_name").isNotNull()).groupBy("location_name").agg(
+        F.count(F.lit(1)).alias("location_count")
+    )
+    rows = lw.where(F.col("datatype") == "PRCP").join(per_name, "location_name", "left").select(
+        "day",
+        weekday_sunday0(F.col("day")).alias("weekday"),
+        "datatype",
+        F.col("value").alias("measurement"),
+        "location_name",
+        F.col("count").alias("commit_count"),
+        F.col("location_count").cast("bigint").alias("location_count"),
+    )
+    order = [
+        F.col("location_count").desc_nulls_first(),
+        F.col("location_name").asc_nulls_last(),
+        F.col("measurement").asc_nulls_last(),
+        F.col("day").asc(),
+        F.col("commit_count").asc(),
+    ]
+    return with_positions(rows, order).select(
+        "position", "day", "weekday", "datatype", "measurement", "location_name", "commit_count", "location_count"
+    )
+
+
+def rain_vs_dry_activity(spark: SparkSession, tables: str) -> DataFrame:
+    """Per place, mean stored daily event count on days with precipitation versus dry days."""
+    rows = _t(spark, tables, "location_weather").where(
+        (F.col("datatype") == "PRCP") & F.col("value").isNotNull()
+    )
+    rainy = F.col("value") > 0
+    dry = F.col("value") == 0
+    return rows.groupBy("location_id").agg(
+        F.count_if(rainy).alias("rainy_days"),
+        F.count_if(dry).alias("dry_days"),
+        F.avg(F.when(rainy, F.col("count").cast("double"))).alias("mean_count_rainy"),
+        F.avg(F.when(dry, F.col("count").cast("double"))).alias("mean_count_dry"),
+    )
+
+
+def rain_activity_fit(spark: SparkSession, tables: str) -> DataFrame:
+    """Per place, the least-squares line of stored daily event count on stored precipitation."""
+    rows = _t(spark, tables, "location_weather").where(
+        (F.col("datatype") == "PRCP") & F.col("value").isNotNull()
+    ).select("location_id", F.col("value").cast("double").alias("x"), F.col("count").cast("double").alias("y"))
+    stats = rows.groupBy("location_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_distinct("x").alias("distinct_x"),
+        F.regr_slope("y", "x").alias("slope"),
+        F.regr_intercept("y", "x").alias("intercept"),
+        F.var_pop("y").alias("var_y"),
+        F.corr("y", "x").alias("r"),
+    )
+    return stats.where((F.col("n") >= 5) & (F.col("distinct_x") >= 2)).select(
+        "location_id",
+        F.col("n").cast("bigint").alias("n"),
+        "slope",
+        "intercept",
+        F.when(F.col("var_y") > 0, F.col("r") * F.col("r")).alias("r2"),
+    )

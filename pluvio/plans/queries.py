@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio.functions.time import weekday_sunday0
-from pluvio.operators import activity, places, users, weather
-from pluvio.sources import pages
+from pluvio.operators import activity, conform, eventlog, graph, places, users, weather
+from pluvio.sources import catalog, pages
 from pluvio.sources.tables import read_table
 
 WEATHER_FIRST_DAY = dt.date(2020, 1, 6)
@@ -510,3 +510,175 @@ def rain_activity_fit(spark: SparkSession, tables: str) -> DataFrame:
         "intercept",
         F.when(F.col("var_y") > 0, F.col("r") * F.col("r")).alias("r2"),
     )
+
+
+# --- event log profiles -----------------------------------------------------------------
+
+
+def daily_user_activity(spark: SparkSession, tables: str) -> DataFrame:
+    """Events per day and actor id over the whole log, the pre-aggregate for skewed place counts."""
+    return eventlog.daily_user_activity(_t(spark, tables, "repo_events"))
+
+
+def event_type_daily_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Events per day and event type over the whole log, with distinct actors."""
+    return eventlog.event_type_daily_counts(_t(spark, tables, "repo_events"))
+
+
+def duplicate_event_loads(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of event rows identical in everything but their id."""
+    return eventlog.duplicate_loads(_t(spark, tables, "repo_events"))
+
+
+def late_event_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """How late events arrive relative to load order, per whole hour of lateness."""
+    return eventlog.lateness_profile(_t(spark, tables, "repo_events"))
+
+
+def actor_identity_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Actor ids and usernames linked through events, grouped into connected components."""
+    return graph.identity_groups(_t(spark, tables, "repo_events"))
+
+
+# --- conformance ------------------------------------------------------------------------
+
+
+def conform_repositories(spark: SparkSession, tables: str) -> DataFrame:
+    """Repositories with declared defaults applied and the first failing rule as reason."""
+    return conform.conform_repositories(_t(spark, tables, "repositories"))
+
+
+def conform_events(spark: SparkSession, tables: str) -> DataFrame:
+    """Every violation of the event log's declared lengths and key."""
+    return conform.conform_events(_t(spark, tables, "repo_events"))
+
+
+def conform_accounts(spark: SparkSession, tables: str) -> DataFrame:
+    """Every violation of the accounts table's key, login presence, uniqueness and length."""
+    return conform.conform_accounts(_t(spark, tables, "accounts"))
+
+
+def conform_location_weather(spark: SparkSession, tables: str) -> DataFrame:
+    """Every violation of the stored weather's key, lengths and value range."""
+    return conform.conform_location_weather(_t(spark, tables, "location_weather"))
+
+
+# --- catalogue and geocoder cache -------------------------------------------------------
+
+
+def refresh_place_catalog(spark: SparkSession, tables: str) -> DataFrame:
+    """The catalogue lines typed: line_no, kind, id, name, mindate, maxdate."""
+    return catalog.typed_catalog(_t(spark, tables, "place_catalog"))
+
+
+def discover_catalog_keys(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct top-level keys of the raw catalogue records, with how many records carry each."""
+    return catalog.catalog_keys(_t(spark, tables, "place_catalog"))
+
+
+def write_catalog_jsonl(spark: SparkSession, tables: str) -> DataFrame:
+    """The typed catalogue as JSON lines in the catalogue's own record format, with their kind."""
+    return catalog.catalog_json_lines(refresh_place_catalog(spark, tables))
+
+
+def namesake_city_names(spark: SparkSession, tables: str) -> DataFrame:
+    """City names held by several catalogue city ids."""
+    typed = catalog.typed_catalog(_t(spark, tables, "place_catalog")).where(
+        (F.col("kind") == "CITY") & (F.instr("name", ", ") > 0)
+    )
+    named = typed.select(F.substring_index("name", ", ", 1).alias("city_name"), "id").distinct()
+    return (
+        named.groupBy("city_name")
+        .agg(F.count(F.lit(1)).alias("ids"), F.count_distinct(F.substring("id", 6, 2)).alias("countries"))
+        .where(F.col("ids") > 1)
+    )
+
+
+def places_without_coverage(spark: SparkSession, tables: str) -> DataFrame:
+    """Active place-days outside the catalogue's recorded data period for that place."""
+    from pluvio.operators.sizing import checked_broadcast
+
+    periods = checked_broadcast(
+        catalog.typed_catalog(_t(spark, tables, "place_catalog"))
+        .select(F.col("id").alias("location_id"), "mindate", "maxdate")
+        .distinct()
+    )
+    totals = daily_place_totals(spark, tables)
+    j = totals.join(periods, "location_id")
+    outside = (F.col("day") < F.to_date("mindate")) | (F.col("day") > F.to_date("maxdate"))
+    return j.where(outside).select("day", "location_id", "mindate", "maxdate")
+
+
+def geocode_result_frequency(spark: SparkSession, tables: str) -> DataFrame:
+    """How many profile strings share each identical geocoder result, most common first.
+
+    Results are compared as parsed JSON: the variant form orders object keys and
+    drops formatting, so its JSON text is a canonical grouping key.
+    """
+    from pluvio.operators.ordering import with_positions
+
+    canonical = F.to_json(F.try_parse_json("data"))
+    key = F.when(F.col("data").isNull(), F.lit(None)).otherwise(F.coalesce(canonical, F.col("data")))
+    groups = (
+        _t(spark, tables, "geocodes")
+        .groupBy(key.alias("data"))
+        .agg(F.min("location").alias("sample_location"), F.count(F.lit(1)).alias("locations"))
+    )
+    return with_positions(groups, [F.desc("locations"), F.asc("sample_location")]).select(
+        "position", "sample_location", "locations", "data"
+    )
+
+
+def geocode_coverage(spark: SparkSession, tables: str) -> DataFrame:
+    """One-row funnel from cached profile strings to catalogue matches, with shares."""
+    geocodes = _t(spark, tables, "geocodes")
+    cat = _t(spark, tables, "place_catalog")
+    addr = places.address_projection(geocodes)
+    co = places.country_matches(geocodes, cat).select("profile_location").distinct().withColumn("_co", F.lit(True))
+    ci = places.city_matches(geocodes, cat).select("profile_location").distinct().withColumn("_ci", F.lit(True))
+    parsed = F.from_json("data", "array<string>")
+    flags = geocodes.select(
+        F.col("location").alias("profile_location"),
+        F.coalesce(F.size(parsed) > 0, F.lit(False)).alias("geocoded"),
+    )
+    j = (
+        flags.join(addr.select("profile_location", places.location_level(F.col("comp")).alias("level")), "profile_location", "left")
+        .join(co, "profile_location", "left")
+        .join(ci, "profile_location", "left")
+    )
+    agg = j.agg(
+        F.count(F.lit(1)).alias("strings"),
+        F.count_if("geocoded").alias("geocoded"),
+        F.count_if(F.col("level") == "country").alias("country_level"),
+        F.count_if(F.col("level") == "city").alias("city_level"),
+        F.count_if(F.col("_co").isNotNull()).alias("matched_country"),
+        F.count_if(F.col("_ci").isNotNull()).alias("matched_city"),
+        F.count_if(F.col("_co").isNotNull() | F.col("_ci").isNotNull()).alias("matched"),
+    )
+    return agg.select(
+        "strings",
+        "geocoded",
+        "country_level",
+        "city_level",
+        "matched_country",
+        "matched_city",
+        (F.col("geocoded") / F.col("strings")).alias("geocoded_share"),
+        F.when(F.col("geocoded") > 0, F.col("matched") / F.col("geocoded")).alias("matched_share"),
+    )
+
+
+def fetch_failure_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Failed recorded requests to the profile and weather services per day and status."""
+    prof = (
+        _t(spark, tables, "profile_fetches")
+        .where(~F.col("status").isin(200, 404))
+        .groupBy(F.lit("profile").alias("source"), F.to_date("fetched_at").alias("date"), "status")
+        .agg(F.count(F.lit(1)).alias("attempts"), F.count_distinct("login").alias("keys"))
+    )
+    wx = (
+        _t(spark, tables, "weather_pages")
+        .where(F.col("status") != 200)
+        .groupBy(F.lit("weather").alias("source"), F.to_date("fetched_at").alias("date"), "status")
+        .agg(F.count(F.lit(1)).alias("attempts"), F.count_distinct("location_id", "day").alias("keys"))
+    )
+    return prof.unionByName(wx)

@@ -682,3 +682,17 @@ def fetch_failure_summary(spark: SparkSession, tables: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("attempts"), F.count_distinct("location_id", "day").alias("keys"))
     )
     return prof.unionByName(wx)
+
+
+# --- snapshots --------------------------------------------------------------------------
+
+
+def snapshot_roundtrip(spark: SparkSession, tables: str, dest: str | None = None) -> DataFrame:
+    """Export every stored table compressed with a manifest, restore it, and compare with the original.
+
+    ``dest`` defaults to a new folder below the session's checkpoint folder.
+    """
+    from pluvio.session import scratch_path
+    from pluvio.sources.snapshot import snapshot_roundtrip as roundtrip
+
+    return roundtrip(spark, tables, dest or scratch_path(spark, "snapshot"))

@@ -39,9 +39,13 @@ def with_day(events: DataFrame) -> DataFrame:
     return events.withColumn("day", F.to_date("createdat"))
 
 
-def located_accounts(accounts: DataFrame, links: DataFrame) -> DataFrame:
-    """(id, location) of accounts whose location is a matched profile spelling."""
-    spellings = checked_broadcast(links.select("profile_location").distinct())
+def located_accounts(accounts: DataFrame, links: DataFrame, links_bound: DataFrame | None = None) -> DataFrame:
+    """(id, location) of accounts whose location is a matched profile spelling.
+
+    ``links_bound`` is a table with at least as many rows as ``links`` (see
+    :func:`pluvio.operators.sizing.checked_broadcast`).
+    """
+    spellings = checked_broadcast(links.select("profile_location"), bound=links_bound)
     acc = accounts.select("id", "location").where(F.col("location").isNotNull())
     return acc.join(spellings, acc["location"] == spellings["profile_location"], "left_semi")
 
@@ -56,10 +60,12 @@ def actor_counts(events: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def located_counts(events: DataFrame, accounts: DataFrame, links: DataFrame, keys: list[str]) -> DataFrame:
+def located_counts(
+    events: DataFrame, accounts: DataFrame, links: DataFrame, keys: list[str], links_bound: DataFrame | None = None
+) -> DataFrame:
     """Event rows per (keys, profile location) for actors with a matched location."""
     per_actor = actor_counts(events, keys)
-    acc = located_accounts(accounts, links)
+    acc = located_accounts(accounts, links, links_bound)
     joined = per_actor.join(acc, per_actor["uid"] == acc["id"])
     return joined.groupBy(*keys, "location").agg(F.sum("n").alias("n"))
 
@@ -70,6 +76,7 @@ def daily_geo_activity(
     links: DataFrame,
     first_day=DEFAULT_FIRST_DAY,
     last_day=DEFAULT_LAST_DAY,
+    links_bound: DataFrame | None = None,
 ) -> DataFrame:
     """Events per day and matched place.
 
@@ -78,8 +85,8 @@ def daily_geo_activity(
     counts fully for each.
     """
     ev = with_day(events_in_range(events, first_day, last_day))
-    per_location = located_counts(ev, accounts, links, ["day"])
-    fan_out = checked_broadcast(links)
+    per_location = located_counts(ev, accounts, links, ["day"], links_bound)
+    fan_out = checked_broadcast(links, bound=links_bound)
     joined = per_location.join(fan_out, per_location["location"] == fan_out["profile_location"])
     return joined.select(
         "day",
@@ -112,6 +119,7 @@ def resolved_actor_rows(
     keys: list[str],
     first_day=DEFAULT_FIRST_DAY,
     last_day=DEFAULT_LAST_DAY,
+    links_bound: DataFrame | None = None,
 ) -> DataFrame:
     """Event counts per (keys, location_id, location_name), once per distinct resolved place.
 
@@ -119,7 +127,7 @@ def resolved_actor_rows(
     the resolved place.
     """
     ev = with_day(events_in_range(events, first_day, last_day))
-    per_location = located_counts(ev, accounts, links, keys)
+    per_location = located_counts(ev, accounts, links, keys, links_bound)
     resolved = (
         links.select(
             "profile_location",
@@ -129,7 +137,7 @@ def resolved_actor_rows(
         .groupBy("profile_location", "location_id")
         .agg(F.min("location_name").alias("location_name"))
     )
-    fan_out = checked_broadcast(resolved)
+    fan_out = checked_broadcast(resolved, bound=links_bound)
     return per_location.join(fan_out, per_location["location"] == fan_out["profile_location"]).drop(
         "profile_location"
     )

@@ -67,7 +67,7 @@ def location_level(comp: F.Column) -> F.Column:
 def country_matches(geocodes: DataFrame, place_catalog: DataFrame) -> DataFrame:
     """Every (geocodes row, country record) pair: a single-country result whose code is the record's."""
     addr = address_projection(geocodes).where(is_country_level(F.col("comp")))
-    countries = checked_broadcast(catalog_countries(place_catalog))
+    countries = checked_broadcast(catalog_countries(place_catalog), bound=place_catalog)
     return addr.join(countries, addr["shortname"] == countries["n_shortname"]).select(
         "shortname", "profile_location", F.col("comp_json").alias("comp"), "n_shortname", "n_id"
     )
@@ -79,7 +79,7 @@ def city_matches(geocodes: DataFrame, place_catalog: DataFrame) -> DataFrame:
     The country is not compared, so namesake cities in several countries all match.
     """
     addr = address_projection(geocodes).where(is_city_level(F.col("comp")))
-    cities = checked_broadcast(catalog_cities(place_catalog))
+    cities = checked_broadcast(catalog_cities(place_catalog), bound=place_catalog)
     return addr.join(cities, addr["shortname"] == cities["n_name"]).select(
         "n_id", "profile_location", F.col("comp_json").alias("comp"), "shortname", "n_name"
     )
@@ -132,6 +132,16 @@ def place_links(countries: DataFrame, cities: DataFrame) -> DataFrame:
     )
 
 
+def links_bound(place_catalog: DataFrame, spellings: str = "one") -> DataFrame | None:
+    """A table with at least as many rows as :func:`profile_place_links` gives, or None.
+
+    With one spelling per place there is at most one row per catalogue country and one
+    per catalogue city, so the catalogue bounds the links; every spelling has no such
+    bound and the links are counted themselves.
+    """
+    return place_catalog if spellings == "one" else None
+
+
 def profile_place_links(geocodes: DataFrame, place_catalog: DataFrame, spellings: str = "one") -> DataFrame:
     """:func:`place_links` over one spelling per place (``'one'``) or every spelling (``'all'``)."""
     if spellings == "one":

@@ -16,8 +16,14 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged."""
-    if df.limit(max_rows + 1).count() <= max_rows:
+def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, bound: DataFrame | None = None) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged.
+
+    ``bound`` is an input with at least as many rows as ``df`` (for a side derived from
+    the catalogue, the raw catalogue table); counting it instead of ``df`` avoids
+    computing ``df`` twice, and a raw Parquet table is counted from its file footers.
+    """
+    probe = df if bound is None else bound
+    if probe.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df

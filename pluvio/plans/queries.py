@@ -77,6 +77,7 @@ def daily_geo_activity(
         _links(spark, tables, spellings),
         first_day,
         last_day,
+        places.links_bound(_t(spark, tables, "place_catalog"), spellings),
     )
 
 
@@ -136,6 +137,7 @@ def language_by_country(spark: SparkSession, tables: str) -> DataFrame:
         _t(spark, tables, "accounts"),
         _links(spark, tables),
         ["repolanguage"],
+        links_bound=_t(spark, tables, "place_catalog"),
     )
     return (
         rows.withColumn("country_code", F.substring("location_id", 6, 2))
@@ -157,7 +159,8 @@ def approx_active_users_by_place(spark: SparkSession, tables: str, relative_sd:
     )
     links = _links(spark, tables)
     per_actor = activity.actor_counts(events, ["day"])
-    acc = activity.located_accounts(_t(spark, tables, "accounts"), links)
+    bound = _t(spark, tables, "place_catalog")
+    acc = activity.located_accounts(_t(spark, tables, "accounts"), links, bound)
     actor_places = per_actor.join(acc, per_actor["uid"] == acc["id"]).select("day", "uid", "location")
     resolved = (
         links.select(
@@ -168,7 +171,7 @@ def approx_active_users_by_place(spark: SparkSession, tables: str, relative_sd:
         .groupBy("profile_location", "location_id")
         .agg(F.min("location_name").alias("location_name"))
     )
-    fan_out = checked_broadcast(resolved)
+    fan_out = checked_broadcast(resolved, bound=bound)
     rows = actor_places.join(fan_out, actor_places["location"] == fan_out["profile_location"])
     return rows.groupBy("day", "location_id").agg(
         F.min("location_name").alias("location_name"),
@@ -250,7 +253,7 @@ def account_places(spark: SparkSession, tables: str) -> DataFrame:
     """The catalogue places each stored account's profile location resolves to."""
     from pluvio.operators.sizing import checked_broadcast
 
-    links = checked_broadcast(_links(spark, tables))
+    links = checked_broadcast(_links(spark, tables), bound=_t(spark, tables, "place_catalog"))
     acc = _t(spark, tables, "accounts").select("id", "location").where(F.col("location").isNotNull())
     j = acc.join(links, acc["location"] == links["profile_location"])
     return j.select(
@@ -395,7 +398,8 @@ def insert_weather_if_absent(spark: SparkSession, tables: str) -> DataFrame:
     from pluvio.sources.catalog import catalog_place_names
 
     firsts = first_measurements(spark, tables, 25).where(F.col("datatype").isin(*weather.MEASURES))
-    names = checked_broadcast(catalog_place_names(_t(spark, tables, "place_catalog")))
+    cat = _t(spark, tables, "place_catalog")
+    names = checked_broadcast(catalog_place_names(cat), bound=cat)
     rows = firsts.join(names, "location_id", "left").select(
         F.col("day").cast("timestamp_ntz").alias("day"),
         "datatype",
@@ -598,10 +602,10 @@ def places_without_coverage(spark: SparkSession, tables: str) -> DataFrame:
     """Active place-days outside the catalogue's recorded data period for that place."""
     from pluvio.operators.sizing import checked_broadcast
 
+    cat = _t(spark, tables, "place_catalog")
     periods = checked_broadcast(
-        catalog.typed_catalog(_t(spark, tables, "place_catalog"))
-        .select(F.col("id").alias("location_id"), "mindate", "maxdate")
-        .distinct()
+        catalog.typed_catalog(cat).select(F.col("id").alias("location_id"), "mindate", "maxdate").distinct(),
+        bound=cat,
     )
     totals = daily_place_totals(spark, tables)
     j = totals.join(periods, "location_id")

@@ -54,3 +54,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder name below the checkpoint folder for one run of ``purpose``."""
     return f"{checkpoint_root(spark)}/pluvio-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def path_has_files(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system and is a non-empty folder or a file."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and len(fs.listStatus(hpath)) > 0)

@@ -10,12 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def _fs_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and len(fs.listStatus(hpath)) > 0
+from pluvio.session import path_has_files
 
 
 def write_batch(batch: DataFrame, sink: str, batch_id: int) -> None:
@@ -25,7 +20,7 @@ def write_batch(batch: DataFrame, sink: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, sink: str, schema: str, before: int | None = None) -> DataFrame:
     """All rows written to ``sink`` (only batches < ``before`` when given); empty if none yet."""
-    if not _fs_exists(spark, sink):
+    if not path_has_files(spark, sink):
         return spark.createDataFrame([], schema + ", batch bigint")
     rows = spark.read.schema(schema + ", batch bigint").option("basePath", sink).parquet(sink)
     if before is not None:

@@ -84,9 +84,9 @@ def normalise(value, json_text: bool = False):
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
-        return round(value, 6)
+        return float(f"{value:.9g}")
     if isinstance(value, decimal.Decimal):
-        return round(float(value), 6)
+        return float(f"{float(value):.9g}")
     if isinstance(value, dt.datetime):
         return value.replace(tzinfo=None).isoformat()
     if isinstance(value, dt.date):

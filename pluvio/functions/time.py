@@ -39,3 +39,8 @@ def _as_date(day: dt.date | str) -> dt.date:
     if isinstance(day, dt.date):
         return day
     return dt.date.fromisoformat(str(day))
+
+
+def day_spine(first_day: Column, last_day: Column) -> Column:
+    """The days from ``first_day`` to ``last_day`` inclusive, as an array; empty when first is later."""
+    return F.when(first_day <= last_day, F.sequence(first_day, last_day)).otherwise(F.array().cast("array<date>"))

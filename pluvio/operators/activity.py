@@ -30,8 +30,15 @@ DEFAULT_LAST_DAY = dt.date(2020, 3, 31)
 
 
 def events_in_range(events: DataFrame, first_day, last_day) -> DataFrame:
-    """Events with ``first_day <= createdat < last_day + 1 day`` (half-open days)."""
-    return events.where((F.col("createdat") >= day_start(first_day)) & (F.col("createdat") < day_end(last_day)))
+    """Events with ``first_day <= createdat < last_day + 1 day`` (half-open days).
+
+    When the log is stored partitioned by a ``day`` column, the same bounds on ``day``
+    let the scan skip whole partitions.
+    """
+    cond = (F.col("createdat") >= day_start(first_day)) & (F.col("createdat") < day_end(last_day))
+    if "day" in events.columns:
+        cond = cond & (F.col("day") >= day_start(first_day).cast("date")) & (F.col("day") <= day_start(last_day).cast("date"))
+    return events.where(cond)
 
 
 def with_day(events: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pluvio.schemas import (
     ACCOUNT_LOGIN_LENGTH,
@@ -106,3 +107,34 @@ def conform_location_weather(location_weather: DataFrame) -> DataFrame:
     ]
     arr = F.array(*[F.when(cond, F.lit(problem)) for cond, problem in checks])
     return w.select("id", F.explode(F.filter(arr, lambda x: x.isNotNull())).alias("problem"))
+
+
+def conform_schema(df: DataFrame, schema: T.StructType, defaults: dict | None = None) -> DataFrame:
+    """``df`` in the declared column order and types.
+
+    Columns the declaration adds later (absent from ``df``) are filled with their default
+    or null; present columns are cast to the declared type (ANSI casts fail on bad values);
+    a null in a column with a default takes the default; columns not declared are dropped.
+    """
+    defaults = defaults or {}
+    present = set(df.columns)
+    cols = []
+    for field in schema.fields:
+        default = defaults.get(field.name)
+        if field.name in present:
+            value = F.col(field.name).cast(field.dataType)
+            if default is not None:
+                value = F.coalesce(value, F.lit(default).cast(field.dataType))
+        else:
+            value = F.lit(default).cast(field.dataType)
+        cols.append(value.alias(field.name))
+    return df.select(*cols)
+
+
+def union_versions(frames: list[DataFrame], schema: T.StructType, defaults: dict | None = None) -> DataFrame:
+    """Rows of several versions of one table, each conformed to the current declaration."""
+    out = None
+    for frame in frames:
+        conformed = conform_schema(frame, schema, defaults)
+        out = conformed if out is None else out.unionByName(conformed)
+    return out

@@ -82,3 +82,28 @@ ACCOUNT_LOGIN_LENGTH = 200
 REPOSITORY_LENGTHS = {"name": 200, "language": 50}
 WEATHER_LENGTHS = {"datatype": 10, "location_name": 100, "location_id": 20}
 WEATHER_VALUE_LIMIT = "99999.99"
+
+REPOSITORIES = T.StructType(
+    [
+        T.StructField("id", T.LongType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("language", T.StringType()),
+        T.StructField("description", T.StringType()),
+        T.StructField("license", T.StringType()),
+        T.StructField("homepage", T.StringType()),
+        T.StructField("size", T.IntegerType()),
+        T.StructField("stars", T.IntegerType()),
+        T.StructField("forks", T.IntegerType()),
+        T.StructField("topics", T.ArrayType(T.StringType())),
+        T.StructField("deleted", T.BooleanType()),
+        T.StructField("parentid", T.LongType()),
+        T.StructField("ownerid", T.LongType()),
+        T.StructField("created", T.TimestampNTZType()),
+        T.StructField("modified", T.TimestampNTZType()),
+        T.StructField("fetched", T.TimestampNTZType()),
+        T.StructField("statuscode", T.IntegerType()),
+    ]
+)
+
+# Declared defaults of the repositories table.
+REPOSITORY_DEFAULTS = {"size": 0, "stars": 0, "forks": 0, "deleted": False}

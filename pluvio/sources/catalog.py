@@ -77,3 +77,13 @@ def catalog_keys(place_catalog: DataFrame) -> DataFrame:
         .groupBy("json_key")
         .agg(F.count(F.lit(1)).alias("records"))
     )
+
+
+def catalog_wide(place_catalog: DataFrame, keys: list[str]) -> DataFrame:
+    """line_no, category and one text column per top-level key in ``keys`` (null when absent).
+
+    ``keys`` usually comes from :func:`catalog_keys`; the key names are few, so
+    collecting them is cheap, and the projection itself runs on the executors.
+    """
+    values = F.json_tuple(F.col("record"), *keys)
+    return place_catalog.select("line_no", "category", values).toDF("line_no", "category", *keys)

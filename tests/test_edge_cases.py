@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 from decimal import Decimal
 
 import pytest
@@ -121,3 +122,52 @@ def test_positions_match_sorted_order(spark):
     got = with_positions(df, [F.desc("a"), F.asc("b")]).orderBy("position").collect()
     assert [r["position"] for r in got] == list(range(1, 501))
     assert [(r["a"], r["b"]) for r in got] == sorted(rows, key=lambda t: (-t[0], t[1]))
+
+
+def test_conform_schema_adds_later_columns_and_defaults(spark):
+    from pluvio.operators.conform import conform_schema
+    from pluvio.schemas import REPOSITORIES, REPOSITORY_DEFAULTS
+
+    old = spark.createDataFrame([(1, "a/b", None), (2, "c/d", 5)], "id long, name string, stars int")
+    got = conform_schema(old, REPOSITORIES, REPOSITORY_DEFAULTS).collect()
+    assert [f.name for f in REPOSITORIES.fields] == list(got[0].asDict())
+    assert [(r["id"], r["stars"], r["size"], r["deleted"], r["topics"]) for r in got] == [
+        (1, 0, 0, False, None),
+        (2, 5, 0, False, None),
+    ]
+
+
+def test_day_spine(spark):
+    from pluvio.functions.time import day_spine
+
+    df = spark.createDataFrame(
+        [(dt.date(2020, 1, 30), dt.date(2020, 2, 1)), (dt.date(2020, 2, 2), dt.date(2020, 2, 1))], "a date, b date"
+    )
+    got = [r[0] for r in df.select(day_spine(F.col("a"), F.col("b"))).collect()]
+    assert got == [[dt.date(2020, 1, 30), dt.date(2020, 1, 31), dt.date(2020, 2, 1)], []]
+
+
+def test_catalog_wide_projection(spark):
+    from pluvio.sources.catalog import catalog_keys, catalog_wide
+
+    cat = spark.createDataFrame(
+        [(1, "CITY", '{"id": "CITY:A1", "name": "A, B", "extra": {"x": 1}}'), (2, "CITY", '{"id": "CITY:A2"}')],
+        "line_no long, category string, record string",
+    )
+    keys = sorted(r["json_key"] for r in catalog_keys(cat).collect())
+    rows = {r["line_no"]: r.asDict() for r in catalog_wide(cat, keys).collect()}
+    assert keys == ["extra", "id", "name"]
+    assert rows[1]["extra"] == '{"x":1}' and rows[2]["name"] is None
+
+
+def test_partitioned_log_prunes_days(spark, scratch):
+    log = spark.createDataFrame(
+        [(1, dt.datetime(2020, 1, 1, 5)), (2, dt.datetime(2020, 1, 2, 5)), (3, dt.datetime(2020, 1, 3, 5))],
+        "id long, createdat timestamp_ntz",
+    ).withColumn("day", F.to_date("createdat"))
+    log.write.partitionBy("day").parquet(f"{scratch}/log")
+    stored = spark.read.parquet(f"{scratch}/log")
+    picked = activity.events_in_range(stored, "2020-01-02", "2020-01-02")
+    assert [r["id"] for r in picked.collect()] == [2]
+    plan = picked._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*day#\d+ >= 2020-01-02", plan)

@@ -46,7 +46,7 @@ def with_day(events: DataFrame) -> DataFrame:
     return events.withColumn("day", F.to_date("createdat"))
 
 
-def located_accounts(accounts: DataFrame, links: DataFrame, links_bound: DataFrame | None = None) -> DataFrame:
+def located_accounts(accounts: DataFrame, links: DataFrame, links_bound: DataFrame | bool | None = None) -> DataFrame:
     """(id, location) of accounts whose location is a matched profile spelling.
 
     ``links_bound`` is a table with at least as many rows as ``links`` (see
@@ -68,7 +68,7 @@ def actor_counts(events: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def located_counts(
-    events: DataFrame, accounts: DataFrame, links: DataFrame, keys: list[str], links_bound: DataFrame | None = None
+    events: DataFrame, accounts: DataFrame, links: DataFrame, keys: list[str], links_bound: DataFrame | bool | None = None
 ) -> DataFrame:
     """Event rows per (keys, profile location) for actors with a matched location."""
     per_actor = actor_counts(events, keys)
@@ -83,7 +83,7 @@ def daily_geo_activity(
     links: DataFrame,
     first_day=DEFAULT_FIRST_DAY,
     last_day=DEFAULT_LAST_DAY,
-    links_bound: DataFrame | None = None,
+    links_bound: DataFrame | bool | None = None,
 ) -> DataFrame:
     """Events per day and matched place.
 
@@ -126,7 +126,7 @@ def resolved_actor_rows(
     keys: list[str],
     first_day=DEFAULT_FIRST_DAY,
     last_day=DEFAULT_LAST_DAY,
-    links_bound: DataFrame | None = None,
+    links_bound: DataFrame | bool | None = None,
 ) -> DataFrame:
     """Event counts per (keys, location_id, location_name), once per distinct resolved place.
 

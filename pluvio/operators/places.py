@@ -22,7 +22,7 @@ from pluvio.functions.json import (
     first_short_name,
 )
 from pluvio.functions.text import prefer_non_empty
-from pluvio.operators.sizing import checked_broadcast
+from pluvio.operators.sizing import checked_broadcast, fits
 from pluvio.sources.catalog import catalog_cities, catalog_countries
 
 
@@ -64,28 +64,33 @@ def location_level(comp: F.Column) -> F.Column:
     )
 
 
-def country_matches(geocodes: DataFrame, place_catalog: DataFrame) -> DataFrame:
-    """Every (geocodes row, country record) pair: a single-country result whose code is the record's."""
+def country_matches(geocodes: DataFrame, place_catalog: DataFrame, catalog_small: bool | None = None) -> DataFrame:
+    """Every (geocodes row, country record) pair: a single-country result whose code is the record's.
+
+    ``catalog_small`` is the outcome of a size check of the catalogue already taken.
+    """
     addr = address_projection(geocodes).where(is_country_level(F.col("comp")))
-    countries = checked_broadcast(catalog_countries(place_catalog), bound=place_catalog)
+    bound = place_catalog if catalog_small is None else catalog_small
+    countries = checked_broadcast(catalog_countries(place_catalog), bound=bound)
     return addr.join(countries, addr["shortname"] == countries["n_shortname"]).select(
         "shortname", "profile_location", F.col("comp_json").alias("comp"), "n_shortname", "n_id"
     )
 
 
-def city_matches(geocodes: DataFrame, place_catalog: DataFrame) -> DataFrame:
+def city_matches(geocodes: DataFrame, place_catalog: DataFrame, catalog_small: bool | None = None) -> DataFrame:
     """Every (geocodes row, city record) pair: a city-level result whose short name is the city's name.
 
     The country is not compared, so namesake cities in several countries all match.
     """
     addr = address_projection(geocodes).where(is_city_level(F.col("comp")))
-    cities = checked_broadcast(catalog_cities(place_catalog), bound=place_catalog)
+    bound = place_catalog if catalog_small is None else catalog_small
+    cities = checked_broadcast(catalog_cities(place_catalog), bound=bound)
     return addr.join(cities, addr["shortname"] == cities["n_name"]).select(
         "n_id", "profile_location", F.col("comp_json").alias("comp"), "shortname", "n_name"
     )
 
 
-def countries_in_profiles(geocodes: DataFrame, place_catalog: DataFrame) -> DataFrame:
+def countries_in_profiles(geocodes: DataFrame, place_catalog: DataFrame, catalog_small: bool | None = None) -> DataFrame:
     """One profile spelling per country code: the smallest location in binary order, then n_id.
 
     Planned as a partial and final aggregate (``min`` over a struct whose leading
@@ -93,7 +98,7 @@ def countries_in_profiles(geocodes: DataFrame, place_catalog: DataFrame) -> Data
     """
     best = F.min(F.struct("profile_location", "n_id", "comp", "n_shortname")).alias("best")
     return (
-        country_matches(geocodes, place_catalog)
+        country_matches(geocodes, place_catalog, catalog_small)
         .groupBy("shortname")
         .agg(best)
         .select(
@@ -106,11 +111,11 @@ def countries_in_profiles(geocodes: DataFrame, place_catalog: DataFrame) -> Data
     )
 
 
-def cities_in_profiles(geocodes: DataFrame, place_catalog: DataFrame) -> DataFrame:
+def cities_in_profiles(geocodes: DataFrame, place_catalog: DataFrame, catalog_small: bool | None = None) -> DataFrame:
     """One profile spelling per catalogue city id: the smallest location in binary order."""
     best = F.min(F.struct("profile_location", "n_name", "comp", "shortname")).alias("best")
     return (
-        city_matches(geocodes, place_catalog)
+        city_matches(geocodes, place_catalog, catalog_small)
         .groupBy("n_id")
         .agg(best)
         .select("n_id", "best.profile_location", "best.comp", "best.shortname", "best.n_name")
@@ -132,22 +137,31 @@ def place_links(countries: DataFrame, cities: DataFrame) -> DataFrame:
     )
 
 
-def links_bound(place_catalog: DataFrame, spellings: str = "one") -> DataFrame | None:
-    """A table with at least as many rows as :func:`profile_place_links` gives, or None.
+def links_bound(catalog_small: bool, spellings: str = "one") -> bool | None:
+    """The size-check outcome that holds for :func:`profile_place_links`, or None when unknown.
 
     With one spelling per place there is at most one row per catalogue country and one
-    per catalogue city, so the catalogue bounds the links; every spelling has no such
-    bound and the links are counted themselves.
+    per catalogue city, so a small catalogue means small links; with every spelling
+    there is no such bound and the links must be counted themselves.
     """
-    return place_catalog if spellings == "one" else None
+    return catalog_small if spellings == "one" else None
 
 
-def profile_place_links(geocodes: DataFrame, place_catalog: DataFrame, spellings: str = "one") -> DataFrame:
+def profile_place_links(
+    geocodes: DataFrame, place_catalog: DataFrame, spellings: str = "one", catalog_small: bool | None = None
+) -> DataFrame:
     """:func:`place_links` over one spelling per place (``'one'``) or every spelling (``'all'``)."""
+    if catalog_small is None:
+        catalog_small = fits(place_catalog)
     if spellings == "one":
-        return place_links(countries_in_profiles(geocodes, place_catalog), cities_in_profiles(geocodes, place_catalog))
+        return place_links(
+            countries_in_profiles(geocodes, place_catalog, catalog_small),
+            cities_in_profiles(geocodes, place_catalog, catalog_small),
+        )
     if spellings == "all":
-        return place_links(country_matches(geocodes, place_catalog), city_matches(geocodes, place_catalog))
+        return place_links(
+            country_matches(geocodes, place_catalog, catalog_small), city_matches(geocodes, place_catalog, catalog_small)
+        )
     raise ValueError(f"spellings must be 'one' or 'all', not {spellings!r}")
 
 

@@ -16,14 +16,23 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, bound: DataFrame | None = None) -> DataFrame:
+def fits(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (counts at most ``max_rows + 1``)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def checked_broadcast(
+    df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, bound: DataFrame | bool | None = None
+) -> DataFrame:
     """``df`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged.
 
     ``bound`` is an input with at least as many rows as ``df`` (for a side derived from
     the catalogue, the raw catalogue table); counting it instead of ``df`` avoids
-    computing ``df`` twice, and a raw Parquet table is counted from its file footers.
+    computing ``df`` twice.  It may also be the result of :func:`fits` on such an input,
+    already taken, so one check serves every side derived from the same input.
     """
-    probe = df if bound is None else bound
-    if probe.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    if isinstance(bound, bool):
+        small = bound
+    else:
+        small = fits(df if bound is None else bound, max_rows)
+    return F.broadcast(df) if small else df

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pluvio.functions.time import weekday_sunday0
 from pluvio.operators import activity, conform, eventlog, graph, places, users, weather
+from pluvio.operators.sizing import fits
 from pluvio.sources import catalog, pages
 from pluvio.sources.tables import read_table
 
@@ -26,8 +27,15 @@ def _t(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return read_table(spark, tables, name)
 
 
-def _links(spark: SparkSession, tables: str, spellings: str = "one") -> DataFrame:
-    return places.profile_place_links(_t(spark, tables, "geocodes"), _t(spark, tables, "place_catalog"), spellings)
+def _catalog_small(spark: SparkSession, tables: str) -> bool:
+    """One size check of the place catalogue, shared by every side derived from it in a query."""
+    return fits(_t(spark, tables, "place_catalog"))
+
+
+def _links(spark: SparkSession, tables: str, spellings: str = "one", catalog_small: bool | None = None) -> DataFrame:
+    return places.profile_place_links(
+        _t(spark, tables, "geocodes"), _t(spark, tables, "place_catalog"), spellings, catalog_small
+    )
 
 
 # --- places -----------------------------------------------------------------------------
@@ -71,13 +79,14 @@ def daily_geo_activity(
     spellings: str = "one",
 ) -> DataFrame:
     """Events per day and matched place, through the actor's stored profile location."""
+    small = _catalog_small(spark, tables)
     return activity.daily_geo_activity(
         _t(spark, tables, "repo_events"),
         _t(spark, tables, "accounts"),
-        _links(spark, tables, spellings),
+        _links(spark, tables, spellings, small),
         first_day,
         last_day,
-        places.links_bound(_t(spark, tables, "place_catalog"), spellings),
+        places.links_bound(small, spellings),
     )
 
 
@@ -132,12 +141,13 @@ def top_active_places(spark: SparkSession, tables: str, n: int = 20) -> DataFram
 
 def language_by_country(spark: SparkSession, tables: str) -> DataFrame:
     """Events per country and repository language, for events whose actor resolves to a place."""
+    small = _catalog_small(spark, tables)
     rows = activity.resolved_actor_rows(
         _t(spark, tables, "repo_events"),
         _t(spark, tables, "accounts"),
-        _links(spark, tables),
+        _links(spark, tables, catalog_small=small),
         ["repolanguage"],
-        links_bound=_t(spark, tables, "place_catalog"),
+        links_bound=small,
     )
     return (
         rows.withColumn("country_code", F.substring("location_id", 6, 2))
@@ -157,9 +167,9 @@ def approx_active_users_by_place(spark: SparkSession, tables: str, relative_sd:
     events = activity.with_day(
         activity.events_in_range(_t(spark, tables, "repo_events"), activity.DEFAULT_FIRST_DAY, activity.DEFAULT_LAST_DAY)
     )
-    links = _links(spark, tables)
+    bound = _catalog_small(spark, tables)
+    links = _links(spark, tables, catalog_small=bound)
     per_actor = activity.actor_counts(events, ["day"])
-    bound = _t(spark, tables, "place_catalog")
     acc = activity.located_accounts(_t(spark, tables, "accounts"), links, bound)
     actor_places = per_actor.join(acc, per_actor["uid"] == acc["id"]).select("day", "uid", "location")
     resolved = (
@@ -253,7 +263,8 @@ def account_places(spark: SparkSession, tables: str) -> DataFrame:
     """The catalogue places each stored account's profile location resolves to."""
     from pluvio.operators.sizing import checked_broadcast
 
-    links = checked_broadcast(_links(spark, tables), bound=_t(spark, tables, "place_catalog"))
+    small = _catalog_small(spark, tables)
+    links = checked_broadcast(_links(spark, tables, catalog_small=small), bound=small)
     acc = _t(spark, tables, "accounts").select("id", "location").where(F.col("location").isNotNull())
     j = acc.join(links, acc["location"] == links["profile_location"])
     return j.select(

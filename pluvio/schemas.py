@@ -107,3 +107,75 @@ REPOSITORIES = T.StructType(
 
 # Declared defaults of the repositories table.
 REPOSITORY_DEFAULTS = {"size": 0, "stars": 0, "forks": 0, "deleted": False}
+
+EVENT_TSV = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("record_no", T.LongType()),
+        T.StructField("record", T.StringType()),
+    ]
+)
+
+PROFILE_FETCHES = T.StructType(
+    [
+        T.StructField("fetch_id", T.LongType()),
+        T.StructField("login", T.StringType()),
+        T.StructField("fetched_at", T.TimestampNTZType()),
+        T.StructField("status", T.IntegerType()),
+        T.StructField("body", T.StringType()),
+    ]
+)
+
+GEOCODES = T.StructType(
+    [
+        T.StructField("location", T.StringType()),
+        T.StructField("fetched", T.TimestampNTZType()),
+        T.StructField("data", T.StringType()),
+        T.StructField("city", T.StringType()),
+        T.StructField("state", T.StringType()),
+        T.StructField("country", T.StringType()),
+    ]
+)
+
+PLACE_CATALOG = T.StructType(
+    [
+        T.StructField("line_no", T.LongType()),
+        T.StructField("category", T.StringType()),
+        T.StructField("record", T.StringType()),
+    ]
+)
+
+WEATHER_PAGES = T.StructType(
+    [
+        T.StructField("page_id", T.LongType()),
+        T.StructField("location_id", T.StringType()),
+        T.StructField("day", T.DateType()),
+        T.StructField("page_offset", T.IntegerType()),
+        T.StructField("fetched_at", T.TimestampNTZType()),
+        T.StructField("status", T.IntegerType()),
+        T.StructField("body", T.StringType()),
+    ]
+)
+
+ORG_MEMBERS = T.StructType(
+    [
+        T.StructField("organization", T.LongType()),
+        T.StructField("members", T.ArrayType(T.LongType())),
+        T.StructField("fetched", T.TimestampNTZType()),
+        T.StructField("statuscode", T.IntegerType()),
+    ]
+)
+
+# Declared schema of every stored table, by table name.
+TABLE_SCHEMAS = {
+    "repo_events": REPO_EVENTS,
+    "event_tsv": EVENT_TSV,
+    "accounts": ACCOUNTS,
+    "profile_fetches": PROFILE_FETCHES,
+    "geocodes": GEOCODES,
+    "place_catalog": PLACE_CATALOG,
+    "weather_pages": WEATHER_PAGES,
+    "location_weather": LOCATION_WEATHER,
+    "repositories": REPOSITORIES,
+    "org_members": ORG_MEMBERS,
+}

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pluvio.schemas import TABLE_SCHEMAS
+
 TABLES = (
     "repo_events",
     "event_tsv",
@@ -29,5 +31,12 @@ def table_path(tables: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    """The stored table ``name`` from the folder ``tables``."""
-    return spark.read.parquet(table_path(tables, name))
+    """The stored table ``name`` from the folder ``tables``, read under its declared schema.
+
+    A declared schema spares the footer-reading job that schema inference would start
+    and pins the column types; tables without a declaration are read as stored.
+    """
+    reader = spark.read
+    if name in TABLE_SCHEMAS:
+        reader = reader.schema(TABLE_SCHEMAS[name])
+    return reader.parquet(table_path(tables, name))

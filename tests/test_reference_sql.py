@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, duck_rows
+from compare import assert_same_rows, duck_rows
 
 from pluvio.plans import queries as q
 from pluvio.plans.reference_sql import load_all

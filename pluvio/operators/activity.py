@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from pluvio.functions.text import exact_id_key, prefer_non_empty
 from pluvio.functions.time import day_end, day_start
-from pluvio.operators.sizing import checked_broadcast
+from pluvio.operators.sizing import checked_broadcast, fits
 
 DEFAULT_FIRST_DAY = dt.date(2020, 1, 1)
 DEFAULT_LAST_DAY = dt.date(2020, 3, 31)
@@ -91,6 +91,8 @@ def daily_geo_activity(
     ``count`` counts every event row, and a location matching several namesake cities
     counts fully for each.
     """
+    if links_bound is None:
+        links_bound = fits(links)
     ev = with_day(events_in_range(events, first_day, last_day))
     per_location = located_counts(ev, accounts, links, ["day"], links_bound)
     fan_out = checked_broadcast(links, bound=links_bound)
@@ -133,6 +135,8 @@ def resolved_actor_rows(
     Used where a query needs event attributes beyond the day (language, actor) under
     the resolved place.
     """
+    if links_bound is None:
+        links_bound = fits(links)
     ev = with_day(events_in_range(events, first_day, last_day))
     per_location = located_counts(ev, accounts, links, keys, links_bound)
     resolved = (

@@ -162,3 +162,18 @@ def weather_rows(pending: DataFrame, values: DataFrame) -> DataFrame:
         "location_id",
         F.col("count").cast("bigint").alias("count"),
     )
+
+
+def station_coverage(weather_pages: DataFrame) -> DataFrame:
+    """Per request, how much the latest first page holds: readings, distinct stations and measures.
+
+    Shows how representative "the first reading of a measure" is for a place and day:
+    a first page from many stations and measures picks one of many candidates.
+    """
+    firsts = explode_readings(latest_pages(weather_pages).where(F.col("page_offset") == 1))
+    return firsts.groupBy(*REQUEST).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_distinct("station").alias("stations"),
+        F.count_distinct("datatype").alias("measures"),
+        F.max(F.col("rs_count")).alias("listed"),
+    )

@@ -711,3 +711,15 @@ def snapshot_roundtrip(spark: SparkSession, tables: str, dest: str | None = None
     from pluvio.sources.snapshot import snapshot_roundtrip as roundtrip
 
     return roundtrip(spark, tables, dest or scratch_path(spark, "snapshot"))
+
+
+def station_coverage(spark: SparkSession, tables: str) -> DataFrame:
+    """Per place-day, readings, stations and measures on the latest first response page, and the listed total."""
+    return weather.station_coverage(_t(spark, tables, "weather_pages")).select(
+        "location_id",
+        "day",
+        F.col("readings").cast("bigint").alias("readings"),
+        F.col("stations").cast("bigint").alias("stations"),
+        F.col("measures").cast("bigint").alias("measures"),
+        F.col("listed").cast("int").alias("listed"),
+    )

@@ -23,6 +23,18 @@ CATALOG_JSON_OPTIONS = {
 }
 
 
+def read_catalog_lines(spark, path: str, category: str) -> DataFrame:
+    """Downloaded JSON-lines files of one category as (line_no, category, record) rows.
+
+    Each non-empty line is one record; line numbers follow file and line order and are
+    unique, not contiguous.
+    """
+    lines = spark.read.text(path).where(F.length(F.trim("value")) > 0)
+    return lines.select(
+        F.monotonically_increasing_id().alias("line_no"), F.lit(category).alias("category"), F.col("value").alias("record")
+    )
+
+
 def typed_catalog(place_catalog: DataFrame) -> DataFrame:
     """One typed row per catalogue line: line_no, kind, id, name, mindate, maxdate.
 

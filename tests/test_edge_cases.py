@@ -171,3 +171,17 @@ def test_partitioned_log_prunes_days(spark, scratch):
     assert [r["id"] for r in picked.collect()] == [2]
     plan = picked._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"PartitionFilters: \[[^\]]*day#\d+ >= 2020-01-02", plan)
+
+
+def test_catalog_lines_read_back(spark, scratch):
+    from pluvio.sources.catalog import read_catalog_lines, typed_catalog
+
+    path = f"{scratch}/countries.jsonl"
+    with open(path, "w", encoding="utf-8") as out:
+        # Made-up catalogue lines, one with a Unicode name and one blank line.
+        out.write('{"mindate":"1763-01-01T00:00:00.000+02:00","maxdate":null,"name":"Zürich","id":"FIPS:SZ"}\n\n')
+        out.write('{"mindate":"1950-01-01T00:00:00.000+00:00","maxdate":"2020-05-01T00:00:00.000+00:00","name":"X","id":"FIPS:XX"}\n')
+    typed = {r["id"]: r for r in typed_catalog(read_catalog_lines(spark, path, "CNTRY")).collect()}
+    assert set(typed) == {"FIPS:SZ", "FIPS:XX"}
+    assert typed["FIPS:SZ"]["name"] == "Zürich" and typed["FIPS:SZ"]["mindate"] == dt.datetime(1763, 1, 1)
+    assert typed["FIPS:SZ"]["maxdate"] is None and typed["FIPS:SZ"]["kind"] == "CNTRY"

@@ -1,4 +1,4 @@
-"""Checks of stored tables against their declared contracts.
+"""Checks of stored tables against their declared keys, lengths, defaults and ranges.
 
 Each check returns one row per violation, so violating rows can be quarantined by
 a semi-join and valid rows kept by an anti-join.  Key checks count per key with a

@@ -1,4 +1,4 @@
-"""Declared table contracts: column types, keys and length limits.
+"""Declared tables: column types, keys, defaults and length limits.
 
 Lengths are Unicode code points, as the stored columns declare them.
 """

@@ -19,7 +19,7 @@ EVENT_CONTENT = [
     "createdat",
 ]
 
-# Rows per id bucket when measuring lateness; one bucket is one task's sorted run.
+# Largest average rows per id bucket when measuring lateness; one bucket is one task's sorted run.
 LATENESS_BUCKET_ROWS = 2_000_000
 
 
@@ -62,7 +62,9 @@ def lateness_profile(events: DataFrame, bucket_rows: int = LATENESS_BUCKET_ROWS)
     bounds = rows.agg(F.min("id").alias("lo"), F.max("id").alias("hi"), F.count(F.lit(1)).alias("n")).first()
     if bounds["n"] == 0:
         return rows.sparkSession.createDataFrame([], "lateness_hours bigint, events bigint")
-    buckets = max(1, -(-bounds["n"] // bucket_rows))
+    # Enough buckets to keep every core busy, and none above ``bucket_rows`` rows on average.
+    parallel = 2 * rows.sparkSession.sparkContext.defaultParallelism
+    buckets = max(parallel, -(-bounds["n"] // bucket_rows))
     width = max(1, -(-(bounds["hi"] - bounds["lo"] + 1) // buckets))
     bucketed = rows.withColumn("bucket", F.floor((F.col("id") - F.lit(bounds["lo"])) / F.lit(width)))
     within = Window.partitionBy("bucket").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,11 +25,14 @@ def export_snapshot(
     spark: SparkSession, tables: str, dest: str, names: Sequence[str] = SNAPSHOT_TABLES, compression: str = "zstd"
 ) -> DataFrame:
     """Write each table compressed below ``dest`` and a manifest of row counts; returns the manifest."""
-    counts = []
-    for name in names:
-        df = read_table(spark, tables, name)
-        df.write.mode("errorifexists").option("compression", compression).parquet(f"{dest}/{name}")
-        counts.append((name, spark.read.parquet(f"{dest}/{name}").count()))
+    def export(name: str) -> tuple[str, int]:
+        read_table(spark, tables, name).write.mode("errorifexists").option("compression", compression).parquet(
+            f"{dest}/{name}"
+        )
+        return name, spark.read.parquet(f"{dest}/{name}").count()
+
+    with ThreadPoolExecutor(max_workers=min(8, len(names))) as pool:
+        counts = list(pool.map(export, names))
     manifest = spark.createDataFrame(counts, "table_name string, row_count bigint")
     manifest.coalesce(1).write.mode("errorifexists").json(f"{dest}/_manifest")
     return manifest
@@ -39,24 +43,50 @@ def restore_snapshot(spark: SparkSession, src: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{src}/{name}")
 
 
-def same_rows(a: DataFrame, b: DataFrame) -> bool:
-    """True when ``a`` and ``b`` have the same column names and types and equal rows as multisets."""
-    if [(f.name, f.dataType) for f in a.schema.fields] != [(f.name, f.dataType) for f in b.schema.fields]:
-        return False
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+def compare_rows(original: DataFrame, restored: DataFrame) -> tuple[int, int, bool]:
+    """(rows of ``original``, rows of ``restored``, whether they are equal as multisets).
+
+    Equal means the same column names and types and, for every distinct row, the same
+    number of copies on both sides.  One aggregate over both sides, tagged +1 and -1,
+    counts copies per distinct row; any non-zero balance is a difference.
+    """
+    same_schema = [(f.name, f.dataType) for f in original.schema.fields] == [
+        (f.name, f.dataType) for f in restored.schema.fields
+    ]
+    if not same_schema:
+        return original.count(), restored.count(), False
+    cols = original.columns
+    tagged = original.withColumn("_side", F.lit(1)).unionByName(restored.withColumn("_side", F.lit(-1)))
+    per_row = tagged.groupBy(*cols).agg(
+        F.sum("_side").alias("_balance"),
+        F.count_if(F.col("_side") == 1).alias("_left"),
+        F.count_if(F.col("_side") == -1).alias("_right"),
+    )
+    totals = per_row.agg(
+        F.coalesce(F.sum("_left"), F.lit(0)).alias("left"),
+        F.coalesce(F.sum("_right"), F.lit(0)).alias("right"),
+        F.count_if(F.col("_balance") != 0).alias("differing"),
+    ).first()
+    return int(totals["left"]), int(totals["right"]), totals["differing"] == 0
 
 
 def snapshot_roundtrip(
     spark: SparkSession, tables: str, dest: str, names: Sequence[str] = SNAPSHOT_TABLES
 ) -> DataFrame:
-    """Per table: row_count of the original, restored_count, and whether the restored rows are equal."""
+    """Per table: row_count of the original, restored_count, and whether the restored rows are equal.
+
+    Tables are exported and compared concurrently (one Spark job stream per table).
+    """
     export_snapshot(spark, tables, dest, names)
     manifest = spark.read.json(f"{dest}/_manifest")
-    results = []
-    for name in names:
+
+    def check(name: str) -> tuple:
         original = read_table(spark, tables, name)
         restored = restore_snapshot(spark, dest, name)
-        results.append((name, original.count(), restored.count(), same_rows(original, restored)))
+        return (name, *compare_rows(original, restored))
+
+    with ThreadPoolExecutor(max_workers=min(8, len(names))) as pool:
+        results = list(pool.map(check, names))
     out = spark.createDataFrame(results, "table_name string, row_count bigint, restored_count bigint, equal boolean")
     recorded = manifest.select("table_name", F.col("row_count").alias("manifest_count"))
     return (

@@ -185,3 +185,20 @@ def test_catalog_lines_read_back(spark, scratch):
     assert set(typed) == {"FIPS:SZ", "FIPS:XX"}
     assert typed["FIPS:SZ"]["name"] == "Zürich" and typed["FIPS:SZ"]["mindate"] == dt.datetime(1763, 1, 1)
     assert typed["FIPS:SZ"]["maxdate"] is None and typed["FIPS:SZ"]["kind"] == "CNTRY"
+
+
+def test_row_comparison_is_a_multiset_comparison(spark):
+    from pluvio.sources.snapshot import compare_rows
+
+    schema = "id long, tags array<string>, at timestamp_ntz"
+    t = dt.datetime(2020, 1, 1, 0, 0, 0, 1)
+    a = spark.createDataFrame([(1, ["x", "y"], t), (1, ["x", "y"], t), (2, None, None)], schema)
+    same = spark.createDataFrame([(2, None, None), (1, ["x", "y"], t), (1, ["x", "y"], t)], schema)
+    fewer_copies = spark.createDataFrame([(1, ["x", "y"], t), (2, None, None), (2, None, None)], schema)
+    list_order = spark.createDataFrame([(1, ["y", "x"], t), (1, ["x", "y"], t), (2, None, None)], schema)
+    micros = spark.createDataFrame([(1, ["x", "y"], t), (1, ["x", "y"], t.replace(microsecond=2)), (2, None, None)], schema)
+    assert compare_rows(a, same) == (3, 3, True)
+    assert compare_rows(a, fewer_copies) == (3, 3, False)
+    assert compare_rows(a, list_order)[2] is False
+    assert compare_rows(a, micros)[2] is False
+    assert compare_rows(a, a.withColumn("id", F.col("id").cast("int")))[2] is False

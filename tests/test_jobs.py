@@ -85,3 +85,15 @@ def test_replace_event_days_overwrites_only_those_days(spark, scratch):
     assert by_day[dt.date(2020, 1, 1)] == [(1, "PushEvent")]
     assert by_day[dt.date(2020, 1, 3)] == [(3, "PushEvent")]
     assert sorted(by_day[dt.date(2020, 1, 2)]) == [(4, "ForkEvent"), (5, "WatchEvent")]
+
+
+def test_snapshot_round_trip(spark, small, scratch):
+    from pluvio.sources.snapshot import SNAPSHOT_TABLES
+
+    rows = {r["table_name"]: r for r in q.snapshot_roundtrip(spark, small, f"{scratch}/snap").collect()}
+    assert set(rows) == set(SNAPSHOT_TABLES)
+    for name, r in rows.items():
+        assert r["equal"] is True
+        assert r["row_count"] == r["restored_count"] == read_table(spark, small, name).count()
+    manifest = {r["table_name"]: r["row_count"] for r in spark.read.json(f"{scratch}/snap/_manifest").collect()}
+    assert manifest == {n: rows[n]["row_count"] for n in SNAPSHOT_TABLES}

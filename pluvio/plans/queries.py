@@ -33,9 +33,13 @@ def _catalog_small(spark: SparkSession, tables: str) -> bool:
 
 
 def _links(spark: SparkSession, tables: str, spellings: str = "one", catalog_small: bool | None = None) -> DataFrame:
-    return places.profile_place_links(
+    """The place links, computed once and checkpointed: each query joins them twice (to keep
+    matched accounts and to fan counts out to places), and the checkpoint spares parsing the
+    geocoder cache a second time."""
+    links = places.profile_place_links(
         _t(spark, tables, "geocodes"), _t(spark, tables, "place_catalog"), spellings, catalog_small
     )
+    return links.checkpoint(eager=True)
 
 
 # --- places -----------------------------------------------------------------------------

@@ -6,7 +6,8 @@ each id the smallest label of its usernames, and each id then jumps to the label
 of its label.  Labels only decrease and always name an id of the same component,
 so at the fixed point every node carries the smallest id of its component.  Each
 round is a few joins and partial aggregates over the edge list; labels are
-checkpointed every round so the plan does not grow with the number of rounds.
+written to the checkpoint folder every round, so the plan does not grow with the
+number of rounds.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pluvio.session import materialize
+
 
 def connected_components(edges: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Labels for a bipartite graph.
@@ -22,23 +25,23 @@ def connected_components(edges: DataFrame, ids: DataFrame) -> tuple[DataFrame, D
     Returns (id_labels(uid, label), name_labels(uname, label)).  Iterates until no
     label changes; there is no round limit.
     """
-    edges = edges.distinct().checkpoint(eager=True)
-    labels = ids.select("uid", F.col("uid").alias("label")).distinct().checkpoint(eager=True)
+    edges = materialize(edges.distinct(), "graph-edges")
+    labels = materialize(ids.select("uid", F.col("uid").alias("label")).distinct(), "graph-labels")
     while True:
         name_labels = edges.join(labels, "uid").groupBy("uname").agg(F.min("label").alias("label"))
         via_names = edges.join(name_labels, "uname").groupBy("uid").agg(F.min("label").alias("nlabel"))
         step = labels.join(via_names, "uid", "left").select(
-            "uid", F.least("label", F.coalesce("nlabel", "label")).alias("label")
+            "uid", F.col("label").alias("old"), F.least("label", F.coalesce("nlabel", "label")).alias("label")
         )
         parent = step.select(F.col("uid").alias("label"), F.col("label").alias("plabel"))
-        jumped = step.join(parent, "label", "left").select(
-            "uid", F.least("label", F.coalesce("plabel", "label")).alias("label")
-        ).checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "uid").where(
-            F.col("label") != F.col("old")
+        jumped = materialize(
+            step.join(parent, "label", "left").select(
+                "uid", "old", F.least("label", F.coalesce("plabel", "label")).alias("label")
+            ),
+            "graph-labels",
         )
-        labels = jumped
-        if changed.isEmpty():
+        labels = jumped.select("uid", "label")
+        if jumped.where(F.col("label") != F.col("old")).isEmpty():
             break
     name_labels = edges.join(labels, "uid").groupBy("uname").agg(F.min("label").alias("label"))
     return labels, name_labels

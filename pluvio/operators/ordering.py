@@ -4,7 +4,7 @@ A window with ``orderBy`` and no ``partitionBy`` moves every row to one task.
 Instead the rows are range-partitioned on the order, sorted within each
 partition, numbered locally, and shifted by the row counts of the partitions
 before them; only the per-partition counts (one row per partition) are
-combined centrally.  The numbered rows are checkpointed to the shared
+combined centrally.  The numbered rows are written once as a table in the shared
 checkpoint folder first, so the counts and the numbers come from the same
 materialised rows even if a task is recomputed.
 """
@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pluvio.session import materialize
+
 
 def with_positions(
     df: DataFrame, order: Sequence[Column | str], name: str = "position", start: int | Column = 1
@@ -26,12 +28,12 @@ def with_positions(
     ``start`` may be a literal or a one-row scalar subquery column.
     """
     order = [F.col(c) if isinstance(c, str) else c for c in order]
-    numbered = (
+    numbered = materialize(
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
-        .withColumn("_seq", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .withColumn("_seq", F.monotonically_increasing_id()),
+        "positions",
     )
     sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"), F.min("_seq").alias("_first"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pluvio.operators import conform, eventlog_upkeep, places, users, weather
 from pluvio.plans import queries
 from pluvio.operators.sizing import checked_broadcast
-from pluvio.session import build_session, path_has_files
+from pluvio.session import build_session, materialize, path_has_files
 from pluvio.sources import catalog, intake, tsv
 from pluvio.sources.tables import read_table
 
@@ -68,7 +68,7 @@ def enrich_users(spark: SparkSession, tables: str, out: str) -> str:
     accounts = read_table(spark, tables, "accounts")
     fetches = read_table(spark, tables, "profile_fetches")
     cands = users.first_candidates(read_table(spark, tables, "repo_events"), accounts)
-    classified = users.classify_profiles(cands, fetches).checkpoint(eager=True)
+    classified = materialize(users.classify_profiles(cands, fetches), "classified-profiles")
     merged, rejects = users.merge_accounts(accounts, users.profile_updates(classified))
     target = new_version_path(f"{out}/accounts")
     merged.write.parquet(target)
@@ -112,7 +112,7 @@ def enrich_weather(
     last_day: dt.date = queries.WEATHER_LAST_DAY,
 ) -> None:
     """Append first-page PRCP and TAVG for pending active place-days; a rerun adds nothing."""
-    stored = _stored_weather(spark, tables, out).checkpoint(eager=True)
+    stored = materialize(_stored_weather(spark, tables, out), "stored-weather")
     daily = queries.daily_geo_activity(spark, tables, first_day, last_day)
     pending = weather.pending_days(daily, stored)
     values = weather.first_page_values(read_table(spark, tables, "weather_pages"))
@@ -122,7 +122,7 @@ def enrich_weather(
 
 def insert_weather_if_absent(spark: SparkSession, tables: str, out: str) -> None:
     """Append first-page PRCP and TAVG of all recorded responses for keys not stored yet."""
-    stored = _stored_weather(spark, tables, out).checkpoint(eager=True)
+    stored = materialize(_stored_weather(spark, tables, out), "stored-weather")
     firsts = weather.first_measurements(read_table(spark, tables, "weather_pages"), 25).where(
         F.col("datatype").isin(*weather.MEASURES)
     )
@@ -141,7 +141,7 @@ def insert_weather_if_absent(spark: SparkSession, tables: str, out: str) -> None
 
 def conform_tables(spark: SparkSession, tables: str, out: str) -> None:
     """Split repositories into valid rows and a quarantine; quarantine violating events, accounts and weather."""
-    repos = conform.conform_repositories(read_table(spark, tables, "repositories")).checkpoint(eager=True)
+    repos = materialize(conform.conform_repositories(read_table(spark, tables, "repositories")), "conformed-repositories")
     repos.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(f"{out}/repositories")
     repos.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/quarantine/repositories")
     checks = {

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pluvio.functions.time import weekday_sunday0
 from pluvio.operators import activity, conform, eventlog, graph, places, users, weather
 from pluvio.operators.sizing import fits
+from pluvio.session import materialize
 from pluvio.sources import catalog, pages
 from pluvio.sources.tables import read_table
 
@@ -39,7 +40,7 @@ def _links(spark: SparkSession, tables: str, spellings: str = "one", catalog_sma
     links = places.profile_place_links(
         _t(spark, tables, "geocodes"), _t(spark, tables, "place_catalog"), spellings, catalog_small
     )
-    return links.checkpoint(eager=True)
+    return materialize(links, "place-links")
 
 
 # --- places -----------------------------------------------------------------------------

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the operators are planned for: adaptive execution (runtime re-planning,
 # skew-join splitting, partition coalescing) and a zone-less UTC wall clock.
@@ -64,3 +64,16 @@ def path_has_files(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath) and len(fs.listStatus(hpath)) > 0)
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once as a Parquet table below the checkpoint folder and read back.
+
+    This cuts lineage like a reliable checkpoint, but computes ``df`` a single time
+    (an eager RDD checkpoint of an unpersisted plan runs it twice), stores it
+    columnar and compressed, and gives the planner the real size of the result.
+    Every row, including values of non-deterministic columns, is fixed by the write.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

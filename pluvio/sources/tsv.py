@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from pluvio.operators.sizing import checked_broadcast
 from pluvio.schemas import EVENT_TSV_FIELDS
+from pluvio.session import materialize
 
 INTAKE_FILE_NAME = "parsed_events.tsv"
 
@@ -69,13 +70,16 @@ def numbered_records(raw: DataFrame, root: str) -> DataFrame:
     """Parsed records with ``path`` (below ``root``) and ``record_no`` (1-based within the file).
 
     ``raw`` must come from :func:`event_file_reader`.  The reader's order is frozen by a
-    checkpoint before numbering, so a recomputed task cannot renumber records.
+    table written before numbering, so a recomputed task cannot renumber records.
     """
-    tagged = raw.select(
-        "*",
-        F.col("_metadata.file_path").alias("_file"),
-        F.monotonically_increasing_id().alias("_seq"),
-    ).checkpoint(eager=True)
+    tagged = materialize(
+        raw.select(
+            "*",
+            F.col("_metadata.file_path").alias("_file"),
+            F.monotonically_increasing_id().alias("_seq"),
+        ),
+        "intake-records",
+    )
     return number_tagged(tagged, root)
 
 

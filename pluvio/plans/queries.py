@@ -10,13 +10,18 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pluvio.functions.numeric import measurement_decimal
+from pluvio.functions.text import exact_id_key, is_blank, prefer_non_empty
 from pluvio.functions.time import weekday_sunday0
 from pluvio.operators import activity, conform, eventlog, graph, places, users, weather
-from pluvio.operators.sizing import fits
-from pluvio.session import materialize
+from pluvio.operators.ordering import with_positions
+from pluvio.operators.sizing import checked_broadcast, fits
+from pluvio.session import materialize, scratch_path
+from pluvio.sources.catalog import catalog_place_names
+from pluvio.sources.snapshot import snapshot_roundtrip as roundtrip
 from pluvio.sources import catalog, pages
 from pluvio.sources.tables import read_table
 
@@ -34,9 +39,11 @@ def _catalog_small(spark: SparkSession, tables: str) -> bool:
 
 
 def _links(spark: SparkSession, tables: str, spellings: str = "one", catalog_small: bool | None = None) -> DataFrame:
-    """The place links, computed once and checkpointed: each query joins them twice (to keep
-    matched accounts and to fan counts out to places), and the checkpoint spares parsing the
-    geocoder cache a second time."""
+    """The place links, computed once and written to the checkpoint folder.
+
+    Each query joins them twice (to keep matched accounts and to fan counts out to
+    places); writing them once spares parsing the geocoder cache a second time.
+    """
     links = places.profile_place_links(
         _t(spark, tables, "geocodes"), _t(spark, tables, "place_catalog"), spellings, catalog_small
     )
@@ -134,8 +141,6 @@ def top_active_places(spark: SparkSession, tables: str, n: int = 20) -> DataFram
     Planned as a per-partition top-n merged once (``TakeOrderedAndProject``); the
     numbering window then runs over at most ``n`` rows.
     """
-    from pyspark.sql import Window
-
     per_place = daily_place_totals(spark, tables).groupBy("location_id").agg(
         F.min("location_name").alias("location_name"), F.sum("events").cast("bigint").alias("events")
     )
@@ -166,9 +171,6 @@ def approx_active_users_by_place(spark: SparkSession, tables: str, relative_sd:
 
     With ``relative_sd=0.01`` the estimate's standard error is about 1%.
     """
-    from pluvio.functions.text import prefer_non_empty
-    from pluvio.operators.sizing import checked_broadcast
-
     events = activity.with_day(
         activity.events_in_range(_t(spark, tables, "repo_events"), activity.DEFAULT_FIRST_DAY, activity.DEFAULT_LAST_DAY)
     )
@@ -266,8 +268,6 @@ def login_clashes(spark: SparkSession, tables: str) -> DataFrame:
 
 def account_places(spark: SparkSession, tables: str) -> DataFrame:
     """The catalogue places each stored account's profile location resolves to."""
-    from pluvio.operators.sizing import checked_broadcast
-
     small = _catalog_small(spark, tables)
     links = checked_broadcast(_links(spark, tables, catalog_small=small), bound=small)
     acc = _t(spark, tables, "accounts").select("id", "location").where(F.col("location").isNotNull())
@@ -284,8 +284,6 @@ def account_places(spark: SparkSession, tables: str) -> DataFrame:
 
 def account_status_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Stored accounts by status code and by the state of their location text."""
-    from pluvio.functions.text import is_blank
-
     loc = F.col("location")
     state = (
         F.when(loc.isNull(), "null")
@@ -302,8 +300,6 @@ def account_status_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 def pending_geocode_locations(spark: SparkSession, tables: str) -> DataFrame:
     """Profile location strings still to geocode, with how many accounts use each."""
-    from pluvio.functions.text import is_blank
-
     acc = _t(spark, tables, "accounts").where(F.col("location").isNotNull() & ~is_blank(F.col("location")))
     per_location = acc.groupBy("location").agg(F.count(F.lit(1)).alias("n_accounts"))
     done = _t(spark, tables, "geocodes").where(F.col("data").isNotNull()).select("location")
@@ -312,8 +308,6 @@ def pending_geocode_locations(spark: SparkSession, tables: str) -> DataFrame:
 
 def unmatched_locations(spark: SparkSession, tables: str) -> DataFrame:
     """Locations of active accounts that match no catalogue place, with their activity."""
-    from pluvio.functions.text import exact_id_key, is_blank
-
     per_actor = (
         _t(spark, tables, "repo_events")
         .select(exact_id_key(F.col("userid")).alias("id"))
@@ -409,10 +403,6 @@ def enrich_weather(
 
 def insert_weather_if_absent(spark: SparkSession, tables: str) -> DataFrame:
     """Stored weather after inserting first-page PRCP and TAVG of all recorded responses, never overwriting."""
-    from pluvio.functions.numeric import measurement_decimal
-    from pluvio.operators.sizing import checked_broadcast
-    from pluvio.sources.catalog import catalog_place_names
-
     firsts = first_measurements(spark, tables, 25).where(F.col("datatype").isin(*weather.MEASURES))
     cat = _t(spark, tables, "place_catalog")
     names = checked_broadcast(catalog_place_names(cat), bound=cat)
@@ -467,9 +457,6 @@ def precipitation_report(spark: SparkSession, tables: str) -> DataFrame:
     namesake cities are pooled.  position numbers the report order without moving
     the rows to one task.
     """
-    from pluvio.operators.ordering import with_positions
-    from pluvio.operators.sizing import checked_broadcast
-
     lw = _t(spark, tables, "location_weather")
     per_name = lw.where(F.col("location_name").isNotNull()).groupBy("location_name").agg(
         F.count(F.lit(1)).alias("location_count")
@@ -616,8 +603,6 @@ def namesake_city_names(spark: SparkSession, tables: str) -> DataFrame:
 
 def places_without_coverage(spark: SparkSession, tables: str) -> DataFrame:
     """Active place-days outside the catalogue's recorded data period for that place."""
-    from pluvio.operators.sizing import checked_broadcast
-
     cat = _t(spark, tables, "place_catalog")
     periods = checked_broadcast(
         catalog.typed_catalog(cat).select(F.col("id").alias("location_id"), "mindate", "maxdate").distinct(),
@@ -635,8 +620,6 @@ def geocode_result_frequency(spark: SparkSession, tables: str) -> DataFrame:
     Results are compared as parsed JSON: the variant form orders object keys and
     drops formatting, so its JSON text is a canonical grouping key.
     """
-    from pluvio.operators.ordering import with_positions
-
     canonical = F.to_json(F.try_parse_json("data"))
     key = F.when(F.col("data").isNull(), F.lit(None)).otherwise(F.coalesce(canonical, F.col("data")))
     groups = (
@@ -712,9 +695,6 @@ def snapshot_roundtrip(spark: SparkSession, tables: str, dest: str | None = None
 
     ``dest`` defaults to a new folder below the session's checkpoint folder.
     """
-    from pluvio.session import scratch_path
-    from pluvio.sources.snapshot import snapshot_roundtrip as roundtrip
-
     return roundtrip(spark, tables, dest or scratch_path(spark, "snapshot"))
 
 

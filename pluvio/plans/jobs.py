@@ -210,17 +210,25 @@ JOBS = {
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Run one pluvio job over a tables folder.")
-    parser.add_argument("job", choices=sorted(JOBS))
-    parser.add_argument("--tables", required=True, help="folder holding one Parquet dataset per table")
-    parser.add_argument("--out", required=True, help="folder receiving the job's tables")
+    parser.add_argument("job", choices=sorted([*JOBS, "load_new_files", "replace_event_days"]))
+    parser.add_argument("--tables", help="folder holding one Parquet dataset per table")
+    parser.add_argument("--out", help="folder receiving the job's tables")
     parser.add_argument("--first-day", type=dt.date.fromisoformat)
     parser.add_argument("--last-day", type=dt.date.fromisoformat)
+    parser.add_argument("--root", help="archive root holding intake files (load_new_files, replace_event_days)")
+    parser.add_argument("--log", help="day-partitioned event log to reload days of (replace_event_days)")
+    parser.add_argument("--days", nargs="*", type=dt.date.fromisoformat, default=[], help="days to reload")
     args = parser.parse_args(argv)
     spark = build_session(f"pluvio-{args.job}")
-    kwargs = {}
-    if args.job == "enrich_weather":
-        kwargs = {k: v for k, v in {"first_day": args.first_day, "last_day": args.last_day}.items() if v}
-    JOBS[args.job](spark, args.tables, args.out, **kwargs)
+    if args.job == "load_new_files":
+        load_new_files(spark, args.tables, args.root, args.out)
+    elif args.job == "replace_event_days":
+        replace_event_days(spark, args.log, args.root, args.days)
+    else:
+        kwargs = {}
+        if args.job == "enrich_weather":
+            kwargs = {k: v for k, v in {"first_day": args.first_day, "last_day": args.last_day}.items() if v}
+        JOBS[args.job](spark, args.tables, args.out, **kwargs)
 
 
 if __name__ == "__main__":

@@ -97,3 +97,39 @@ def test_snapshot_round_trip(spark, small, scratch):
         assert r["row_count"] == r["restored_count"] == read_table(spark, small, name).count()
     manifest = {r["table_name"]: r["row_count"] for r in spark.read.json(f"{scratch}/snap/_manifest").collect()}
     assert manifest == {n: rows[n]["row_count"] for n in SNAPSHOT_TABLES}
+
+
+def test_load_new_files_job(spark, scratch):
+    tables = f"{scratch}/tables"
+    schema = (
+        "id long, type string, repoid string, reponame string, userid string, username string, "
+        "repolanguage string, forkid string, forkname string, createdat timestamp_ntz"
+    )
+    spark.createDataFrame(
+        [(41, "PushEvent", None, None, "7", "someone", None, None, None, dt.datetime(2020, 1, 1))], schema
+    ).write.parquet(f"{tables}/repo_events.parquet")
+    root = f"{scratch}/archive"
+    # Made-up intake files: one good, one with a malformed record, one already loaded, one other name.
+    files = {
+        "2020-01-02/b00/parsed_events.tsv": 'PushEvent\t2020-01-02 01:00:00\t1\t"a/b"\t7\tsomeone\tGo\t\t\n'
+        'IssuesEvent\t2020-01-02 02:00:00.5\t1\ta/b\t7\t""\t\t\t',
+        "2020-01-03/b00/parsed_events.tsv": "PushEvent\t2020-01-03 01:00:00\t1\ta/b\t7\tsomeone\t\t\t\nPushEvent\t2020-01-03",
+        "2020-01-04/b00/parsed_events.done.tsv": "PushEvent\t2020-01-04 01:00:00\t1\ta/b\t7\tsomeone\t\t\t",
+        "2020-01-04/b00/notes.txt": "nothing to load",
+    }
+    for rel, text in files.items():
+        os.makedirs(os.path.dirname(f"{root}/{rel}"), exist_ok=True)
+        with open(f"{root}/{rel}", "w", encoding="utf-8") as out:
+            out.write(text)
+    out = f"{scratch}/out"
+    for _ in range(2):
+        jobs.load_new_files(spark, tables, root, out)
+    loaded = spark.read.parquet(f"{out}/repo_events_appended").orderBy("record_no").collect()
+    assert [(r["path"], r["record_no"], r["id"]) for r in loaded] == [
+        ("2020-01-02/b00/parsed_events.tsv", 1, 42),
+        ("2020-01-02/b00/parsed_events.tsv", 2, 43),
+    ]
+    assert loaded[0]["reponame"] == "a/b" and loaded[1]["username"] == "" and loaded[1]["repolanguage"] is None
+    assert loaded[1]["createdat"] == dt.datetime(2020, 1, 2, 2, 0, 0, 500000)
+    rejects = spark.read.parquet(f"{out}/intake_rejects").collect()
+    assert [(r["path"], r["record_no"], r["problem"]) for r in rejects] == [("2020-01-03/b00/parsed_events.tsv", 2, "field_count")]

@@ -9,8 +9,12 @@ are never read).  Each micro-batch:
 2. numbers records within their files and types them,
 3. rejects a whole file when any record has a wrong field count or time,
 4. gives the accepted records serial ids after the largest id of the log and of
-   earlier batches, increasing in (path, record_no), and
-5. writes accepted rows and rejects to batch-keyed folders (replays overwrite).
+   earlier batches, increasing in (path, record_no),
+5. writes accepted rows and rejects to batch-keyed folders (replays overwrite), and
+6. records its largest id in a one-row table per batch.
+
+The log's largest id is read once when the stream starts; later batches continue
+from the per-batch maxima, so no batch rescans the ids appended before it.
 """
 
 from __future__ import annotations
@@ -44,7 +48,7 @@ def intake_stream(spark: SparkSession, root: str, file_name: str = INTAKE_FILE_N
 
 
 def load_batch(
-    spark: SparkSession, batch: DataFrame, batch_id: int, root: str, event_log: DataFrame, sink: str, rejects: str
+    spark: SparkSession, batch: DataFrame, batch_id: int, root: str, log_max_id: int, sink: str, rejects: str
 ) -> None:
     """Load one micro-batch of parsed records (see the module description)."""
     staged_path = f"{sink}/_staged/batch={batch_id}"
@@ -52,10 +56,12 @@ def load_batch(
     typed = typed_records(number_tagged(spark.read.parquet(staged_path), root))
     bad_files = typed.where(F.col("problem").isNotNull()).select("path").distinct()
     good = typed.join(bad_files, "path", "left_anti").drop("problem")
-    earlier = read_batches(spark, sink, LOADED_SCHEMA, before=batch_id)
-    existing = event_log.select("id").unionByName(earlier.select("id"))
+    earlier = read_batches(spark, f"{sink}/_ids", "id bigint", before=batch_id).select("id")
+    existing = spark.createDataFrame([(log_max_id,)], "id bigint").unionByName(earlier)
     loaded = next_ids(good, existing, ["path", "record_no"])
     write_batch(loaded.select(*[c.split(" ")[0] for c in LOADED_SCHEMA.split(", ")]), sink, batch_id)
+    written = spark.read.parquet(f"{sink}/batch={batch_id}")
+    write_batch(written.agg(F.coalesce(F.max("id"), F.lit(log_max_id)).alias("id")), f"{sink}/_ids", batch_id)
     write_batch(typed.where(F.col("problem").isNotNull()).select("path", "record_no", "problem"), rejects, batch_id)
 
 
@@ -70,10 +76,11 @@ def start_intake(
     file_name: str = INTAKE_FILE_NAME,
 ) -> StreamingQuery:
     """Start loading new intake files below ``root``; appended rows go to ``sink``, rejects to ``rejects``."""
+    log_max_id = event_log.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
     writer = (
         intake_stream(spark, root, file_name)
         .writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: load_batch(spark, batch, batch_id, root, event_log, sink, rejects))
+        .foreachBatch(lambda batch, batch_id: load_batch(spark, batch, batch_id, root, log_max_id, sink, rejects))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)

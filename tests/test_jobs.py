@@ -133,3 +133,9 @@ def test_load_new_files_job(spark, scratch):
     assert loaded[1]["createdat"] == dt.datetime(2020, 1, 2, 2, 0, 0, 500000)
     rejects = spark.read.parquet(f"{out}/intake_rejects").collect()
     assert [(r["path"], r["record_no"], r["problem"]) for r in rejects] == [("2020-01-03/b00/parsed_events.tsv", 2, "field_count")]
+    os.makedirs(f"{root}/2020-01-05/b00")
+    with open(f"{root}/2020-01-05/b00/parsed_events.tsv", "w", encoding="utf-8") as out_file:
+        out_file.write("PushEvent\t2020-01-05 01:00:00\t1\ta/b\t7\tsomeone\t\t\t")
+    jobs.load_new_files(spark, tables, root, out)
+    ids = sorted(r["id"] for r in spark.read.parquet(f"{out}/repo_events_appended").collect())
+    assert ids == [42, 43, 44]

@@ -15,6 +15,7 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,14 +23,17 @@ from pyspark.sql import functions as F
 from pluvio.operators import conform, eventlog_upkeep, places, users, weather
 from pluvio.plans import queries
 from pluvio.operators.sizing import checked_broadcast
+from pluvio.schemas import GEOCODES
 from pluvio.session import build_session, materialize, path_has_files
 from pluvio.sources import catalog, intake, tsv
 from pluvio.sources.tables import read_table
 
 
 def new_version_path(base: str) -> str:
-    """A new version folder below ``base``, ordered by creation time."""
-    return f"{base}/version={time.strftime('%Y%m%d%H%M%S')}{int(time.time() * 1000) % 1000:03d}"
+    """A new, unique version folder below ``base``; names sort in creation order."""
+    now = time.time()
+    stamp = time.strftime("%Y%m%d%H%M%S", time.gmtime(now)) + f"{int(now * 1000) % 1000:03d}"
+    return f"{base}/version={stamp}-{uuid.uuid4().hex[:8]}"
 
 
 def refresh_place_catalog(spark: SparkSession, tables: str, out: str) -> None:
@@ -190,10 +194,20 @@ def load_new_files(spark: SparkSession, tables: str, root: str, out: str) -> Non
     query.awaitTermination()
 
 
-def append_geocodes(spark: SparkSession, cache: str, results: DataFrame) -> None:
-    """Append new geocoder results (location, fetched, data, city, state, country) for uncached locations."""
-    cached = spark.read.parquet(cache).select("location")
-    results.join(cached, "location", "left_anti").write.mode("append").parquet(cache)
+def merge_geocodes(spark: SparkSession, cache: str, results: DataFrame, out: str) -> str:
+    """Write a new version of the geocoder cache with new results merged in; returns its folder.
+
+    ``results`` has the cache's columns (location, fetched, data, city, state, country).
+    A result is taken for a location that is not cached or whose cached data is null
+    (not yet geocoded); a cached result with data is kept.  The location stays the key.
+    """
+    cached = spark.read.schema(GEOCODES).parquet(cache)
+    done = cached.where(F.col("data").isNotNull()).select("location")
+    fresh = results.select(*GEOCODES.fieldNames()).join(done, "location", "left_anti").dropDuplicates(["location"])
+    kept = cached.join(fresh.select("location"), "location", "left_anti")
+    target = new_version_path(f"{out}/geocodes")
+    kept.unionByName(fresh).write.parquet(target)
+    return target
 
 
 JOBS = {

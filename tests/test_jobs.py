@@ -139,3 +139,27 @@ def test_load_new_files_job(spark, scratch):
     jobs.load_new_files(spark, tables, root, out)
     ids = sorted(r["id"] for r in spark.read.parquet(f"{out}/repo_events_appended").collect())
     assert ids == [42, 43, 44]
+
+
+def test_merge_geocodes_fills_pending_locations(spark, scratch):
+    from pluvio.schemas import GEOCODES
+
+    cache = f"{scratch}/geocodes"
+    when = dt.datetime(2020, 5, 1)
+    # Made-up geocoder cache rows and results.
+    spark.createDataFrame(
+        [("Bern", when, "[]", None, None, None), ("Thun", when, None, None, None, None)], GEOCODES
+    ).write.parquet(cache)
+    results = spark.createDataFrame(
+        [
+            ("Bern", when, '[{"address_components": []}]', None, None, None),
+            ("Thun", when, "[]", None, None, None),
+            ("Basel", when, "[]", None, None, None),
+        ],
+        GEOCODES,
+    )
+    merged = jobs.merge_geocodes(spark, cache, results, scratch)
+    rows = sorted((r["location"], r["data"]) for r in spark.read.parquet(merged).collect())
+    assert rows == [("Basel", "[]"), ("Bern", "[]"), ("Thun", "[]")]
+    again = jobs.merge_geocodes(spark, merged, results, scratch)
+    assert sorted((r["location"], r["data"]) for r in spark.read.parquet(again).collect()) == rows

@@ -76,4 +76,5 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """
     path = scratch_path(df.sparkSession, purpose)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # The schema is known, so reading back needs no footer-reading inference job.
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -202,3 +202,23 @@ def test_row_comparison_is_a_multiset_comparison(spark):
     assert compare_rows(a, list_order)[2] is False
     assert compare_rows(a, micros)[2] is False
     assert compare_rows(a, a.withColumn("id", F.col("id").cast("int")))[2] is False
+
+
+@pytest.mark.parametrize(
+    "name", ["daily_geo_activity", "late_event_profile", "write_catalog_jsonl", "refresh_place_catalog", "flatten_weather_pages"]
+)
+def test_results_do_not_depend_on_the_session_time_zone(spark, small, name):
+    from pluvio.plans import queries as q
+
+    def rows():
+        df = getattr(q, name)(spark, small)
+        return sorted(tuple(str(v) for v in r) for r in df.collect())
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        in_utc = rows()
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        assert rows() == in_utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -502,20 +502,25 @@ def rain_activity_fit(spark: SparkSession, tables: str) -> DataFrame:
     rows = _t(spark, tables, "location_weather").where(
         (F.col("datatype") == "PRCP") & F.col("value").isNotNull()
     ).select("location_id", F.col("value").cast("double").alias("x"), F.col("count").cast("double").alias("y"))
+    # Population moments never divide; slope and r2 divide only where the filter below keeps
+    # places with two or more distinct values, and try_divide keeps other places error-free.
     stats = rows.groupBy("location_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_distinct("x").alias("distinct_x"),
-        F.regr_slope("y", "x").alias("slope"),
-        F.regr_intercept("y", "x").alias("intercept"),
+        F.covar_pop("y", "x").alias("cov"),
+        F.var_pop("x").alias("var_x"),
         F.var_pop("y").alias("var_y"),
-        F.corr("y", "x").alias("r"),
+        F.avg("x").alias("mean_x"),
+        F.avg("y").alias("mean_y"),
     )
+    slope = F.try_divide(F.col("cov"), F.col("var_x"))
+    r2 = F.when(F.col("var_y") > 0, F.try_divide(F.col("cov") * F.col("cov"), F.col("var_x") * F.col("var_y")))
     return stats.where((F.col("n") >= 5) & (F.col("distinct_x") >= 2)).select(
         "location_id",
         F.col("n").cast("bigint").alias("n"),
-        "slope",
-        "intercept",
-        F.when(F.col("var_y") > 0, F.col("r") * F.col("r")).alias("r2"),
+        slope.alias("slope"),
+        (F.col("mean_y") - slope * F.col("mean_x")).alias("intercept"),
+        r2.alias("r2"),
     )
 
 

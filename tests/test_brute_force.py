@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import math
 from collections import defaultdict
+from decimal import Decimal
+
+import numpy as np
 
 from pyspark.sql import functions as F
 
 from pluvio.plans import queries as q
+from pluvio.schemas import LOCATION_WEATHER
 
 
 def test_approx_active_users_within_five_percent(spark, odd):
@@ -111,3 +116,31 @@ def test_catalog_lines_round_trip(spark, odd):
         assert " " not in line["line"].replace(obj["name"] or "", "")
         if obj["mindate"] is not None:
             assert obj["mindate"].endswith("+00:00") and len(obj["mindate"]) == 29
+
+
+def test_rain_activity_fit_equals_least_squares(spark, scratch):
+    # Made-up stored weather: a fitted place, one with constant rain, one with constant
+    # activity, and one with too few days.
+    values = {
+        "FIT": [(0.0, 10), (1.5, 14), (2.25, 13), (4.0, 20), (0.5, 9), (3.0, 18)],
+        "SAME_RAIN": [(1.0, 3), (1.0, 5), (1.0, 8), (1.0, 1), (1.0, 2)],
+        "SAME_COUNT": [(0.0, 7), (1.0, 7), (2.0, 7), (3.0, 7), (4.0, 7)],
+        "FEW": [(0.0, 1), (1.0, 2), (2.0, 4)],
+    }
+    rows = []
+    for place, pairs in values.items():
+        for i, (x, y) in enumerate(pairs):
+            day = dt.datetime(2020, 1, 1) + dt.timedelta(days=i)
+            rows.append((len(rows) + 1, "PRCP", day, Decimal(str(x)), place, place, y))
+            rows.append((len(rows) + 1, "TAVG", day, Decimal("9.99"), place, place, y))
+    spark.createDataFrame(rows, LOCATION_WEATHER).write.parquet(f"{scratch}/location_weather.parquet")
+    got = {r["location_id"]: r for r in q.rain_activity_fit(spark, scratch).collect()}
+    assert set(got) == {"FIT", "SAME_COUNT"}
+    x, y = (np.array(v, dtype=float) for v in zip(*values["FIT"]))
+    slope, intercept = np.polyfit(x, y, 1)
+    r2 = 1 - np.sum((y - (intercept + slope * x)) ** 2) / np.sum((y - y.mean()) ** 2)
+    assert got["FIT"]["n"] == 6
+    assert math.isclose(got["FIT"]["slope"], slope, rel_tol=1e-9)
+    assert math.isclose(got["FIT"]["intercept"], intercept, rel_tol=1e-9)
+    assert math.isclose(got["FIT"]["r2"], r2, rel_tol=1e-9)
+    assert got["SAME_COUNT"]["slope"] == 0 and got["SAME_COUNT"]["intercept"] == 7 and got["SAME_COUNT"]["r2"] is None

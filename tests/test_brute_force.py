@@ -9,7 +9,6 @@ from collections import defaultdict
 from decimal import Decimal
 
 import numpy as np
-
 from pyspark.sql import functions as F
 
 from pluvio.plans import queries as q

@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from pluvio.session import materialize
 
 
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node of the edges (a, b) either has one edge as ``a`` or only edges as ``b``."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        edges.select("b", F.lit(0), F.lit(1))
+    )
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1").isEmpty()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node reachable, for every node of an edge.
 
@@ -18,8 +26,8 @@ def components(edges: DataFrame) -> DataFrame:
     """
     a, b = edges.columns
     edges = edges.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
-    edges, before = materialize(edges.distinct(), "edges"), None
-    while before != (before := edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38)"))).first()):
+    edges = materialize(edges.distinct(), "edges")
+    while not _all_stars(edges):
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         up = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))

@@ -184,7 +184,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     members = families.join(sizes, "component").select(
         F.col("node").alias("doc_id"), F.col("component").alias("family"), "size"
     )
-    texts = materialize(docs.select("doc_id", "text").join(members, "doc_id"), "family-texts")
+    # Members grow with the corpus, so they are merged in and never broadcast, at any size.
+    texts = materialize(docs.select("doc_id", "text").join(members.hint("merge"), "doc_id"), "family-texts")
 
     found = components(copies.union(_family_links(texts, percent, words)))
     component = F.coalesce("component", "doc_id")

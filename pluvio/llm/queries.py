@@ -11,7 +11,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pluvio.llm import line_alignment, minhash, mixing, personal_data, quality_rules, sentencepieces, weak_labels
+from pluvio.llm import (
+    line_alignment,
+    minhash,
+    mixing,
+    neighbours,
+    personal_data,
+    quality_rules,
+    repeated_passages,
+    sentencepieces,
+    token_counts,
+    weak_labels,
+)
 from pluvio.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -33,6 +44,12 @@ def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     return minhash.near_duplicates(read_table(spark, tables, "documents"), words=2, percent=80)
 
 
+def unigram_token_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Number of tokens of every document under the unigram vocabulary."""
+    counted = token_counts.count_tokens(F.col("text"), token_counts.vocabulary(sentencepiece_model()))
+    return read_table(spark, tables, "documents").select("doc_id", counted.alias("n_tokens"))
+
+
 def source_mixture(spark: SparkSession, tables: str) -> DataFrame:
     """Place of every document in a mixture that holds each source at its target weight."""
     docs = read_table(spark, tables, "documents").select("doc_id", "source", "text")
@@ -54,6 +71,25 @@ def sentencepiece_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def documents_without_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Bytes of every document, how many lie in 200-byte strings found elsewhere too, and a digest of the rest."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    cut = repeated_passages.repeated_passages(docs, length=200).withColumn("left_sha256", F.sha2("remaining", 256))
+    whole = docs.select(
+        "doc_id",
+        repeated_passages.tag().alias("tag"),
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        sha256(F.col("text")).alias("whole_sha256"),
+    )
+    return whole.join(cut.drop("remaining"), ["doc_id", "tag"], "left").select(
+        "doc_id",
+        "n_bytes",
+        F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
+        F.coalesce("n_spans", F.lit(0)).alias("n_spans"),
+        F.coalesce("left_sha256", "whole_sha256").alias("kept_sha256"),
+    )
+
+
 def classified_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Chance that each document is of good quality, learned from disagreeing heuristics, and whether it stays."""
     docs = read_table(spark, tables, "documents")
@@ -61,6 +97,12 @@ def classified_documents(spark: SparkSession, tables: str) -> DataFrame:
     return docs.select("doc_id", chance.alias("good_chance")).withColumn("kept", F.col("good_chance") >= 0.5)
 
 
+def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The 5 nearest vectors by cosine for every 50th vector, found among all."""
+    vectors = read_table(spark, tables, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
 def documents_personal_data(spark: SparkSession, tables: str) -> DataFrame:
     """Personal data in every document: counts and digest of the plain ones, and the places of all."""
     found = read_table(spark, tables, "documents").select(

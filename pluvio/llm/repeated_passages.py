@@ -14,7 +14,8 @@ of all documents is split over many tasks.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -159,6 +160,23 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return runs
 
 
+def _rows(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
+    return chain.from_iterable(batch.itertuples(index=False, name=None) for batch in batches)
+
+
+def _portions(items: Iterable, size: Callable[..., int], least: int = 20_000) -> Iterator[list]:
+    """Lists of consecutive items whose sizes add up to ``least`` or more; the last may be smaller."""
+    portion, total = [], 0
+    for item in items:
+        portion.append(item)
+        total += size(item)
+        if total >= least:
+            yield portion
+            portion, total = [], 0
+    if portion:
+        yield portion
+
+
 def repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
     """doc_id, tag, ``n_removed``, ``n_spans`` and ``remaining`` of documents that hold repeated passages.
 
@@ -172,31 +190,36 @@ def repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", tag().alias("tag"), "text")
 
     def name(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for doc_id, mark, text in batch.itertuples(index=False):
-                gram, place, _, _ = anchors(text.encode(), length)
-                yield pd.DataFrame({"gram": gram, "doc_id": doc_id, "tag": mark, "place": place})
+        found = ((doc_id, mark, *anchors(text.encode(), length)[:2]) for doc_id, mark, text in _rows(batches))
+        for some in _portions(found, lambda row: len(row[2])):
+            ids, tags, grams, places = zip(*some)
+            each = [len(gram) for gram in grams]
+            yield pd.DataFrame(
+                {
+                    "gram": np.concatenate(grams), "doc_id": np.repeat(ids, each), "tag": np.repeat(tags, each),
+                    "place": np.concatenate(places),
+                }
+            )
 
     named = materialize(texts.mapInPandas(name, "gram long, doc_id long, tag int, place int"), "anchors")
     again = named.groupBy("gram").count().where("count > 1").select("gram")
     places = named.join(again, "gram").groupBy("doc_id", "tag").agg(F.collect_set("place").alias("places"))
     # These grow with the corpus, so they are merged in and never broadcast, at any size.
-    suspects = materialize(texts.join(places.hint("merge"), ["doc_id", "tag"]), "suspects")
+    suspects = texts.join(places.hint("merge"), ["doc_id", "tag"]).select("doc_id", "tag", "text", "places")
+    suspects = materialize(suspects, "suspects")
+
+    def suffixes_of(doc_id: int, mark: int, text: str, wanted: np.ndarray) -> list[tuple]:
+        text = text.encode()
+        _, *found = anchors(text, length)
+        place, first, last = (x[np.isin(found[0], wanted)].tolist() for x in found)
+        return [
+            (doc_id, mark, p, a, z, text[p : z + length], text[a:p][::-1]) for p, a, z in zip(place, first, last)
+        ]
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for doc_id, mark, text, wanted in batch[["doc_id", "tag", "text", "places"]].itertuples(index=False):
-                text = text.encode()
-                _, *found = anchors(text, length)
-                place, first, last = (x[np.isin(found[0], wanted)] for x in found)
-                spots = list(zip(place.tolist(), first.tolist(), last.tolist()))
-                yield pd.DataFrame(
-                    {
-                        "doc_id": doc_id, "tag": mark, "place": place, "first": first, "last": last,
-                        "right": [text[p : z + length] for p, _, z in spots],
-                        "left": [text[a:p][::-1] for p, a, _ in spots],
-                    }
-                )
+        for some in _portions((suffixes_of(*row) for row in _rows(batches)), len):
+            columns = ["doc_id", "tag", "place", "first", "last", "right", "left"]
+            yield pd.DataFrame([suffix for suffixes in some for suffix in suffixes], columns=columns)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting: list[pd.DataFrame] = []

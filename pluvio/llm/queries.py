@@ -117,7 +117,7 @@ def documents_personal_data(spark: SparkSession, tables: str) -> DataFrame:
     return found.select(
         "doc_id",
         *(
-            F.size(F.filter(plain, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+            F.expr(f"size(filter(found.plain, s -> s.kind = '{kind}'))").cast("long").alias(f"n_{kind}")
             for kind in personal_data.KINDS
         ),
         sha256(written(plain)).alias("base_sha256"),

@@ -23,8 +23,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MARKER = "▁"
-#: Entries after which a task starts a new table, which bounds its memory to some 150 MB.
-TABLE_LIMIT = 600_000
+#: Entries after which a task starts a new table, which bounds its memory to some 100 MB.
+TABLE_LIMIT = 400_000
 
 
 class ChunkEncoder:
@@ -74,13 +74,20 @@ def _encoder(model: bytes) -> ChunkEncoder:
     return ChunkEncoder(model)
 
 
+def _slices(batches: Iterator[pd.Series], rows: int = 500) -> Iterator[pd.Series]:
+    """The batches in pieces: ids take several times the room of their texts."""
+    for texts in batches:
+        for start in range(0, len(texts), rows):
+            yield texts.iloc[start : start + rows]
+
+
 def encode(text: Column, model: bytes) -> Column:
     """Piece ids (array of int) of ``text`` under the serialized SentencePiece ``model``."""
 
     @F.pandas_udf("array<int>")
     def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = _encoder(model)
-        for texts in batches:
+        for texts in _slices(batches):
             yield texts.map(encoder.encode)
 
     return pieces(text)
@@ -96,7 +103,7 @@ def encode_and_decode(text: Column, model: bytes) -> Column:
     @F.pandas_udf("ids array<int>, decoded string")
     def round_trip(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(model)
-        for texts in batches:
+        for texts in _slices(batches):
             ids = [encoder.encode(text) for text in texts]
             yield pd.DataFrame({"ids": ids, "decoded": [encoder.decode(x) for x in ids]})
 

@@ -71,11 +71,11 @@ def learn_rules(
 ) -> list[Rule]:
     """Ordered rules that single out ``bad`` rows by the columns of ``values``.
 
-    Every third row is kept for pruning.  Learning ends when no bad row is left or the next
+    A third of the rows is kept for pruning.  Learning ends when no bad row is left or the next
     rule is not precise enough on the pruning rows; with one class only there are no rules.
     """
     bad = np.asarray(bad, bool)
-    held_out = np.arange(len(values)) % 3 == 2
+    held_out = np.random.default_rng(1).random(len(values)) < 1 / 3
     grow, grow_bad = values[~held_out], bad[~held_out]
     prune, prune_bad = values[held_out], bad[held_out]
     rules: list[Rule] = []

@@ -7,7 +7,7 @@ partial aggregate; lengths count Unicode code points.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,24 +53,19 @@ def conform_repositories(repositories: DataFrame) -> DataFrame:
 
 def conform_events(events: DataFrame) -> DataFrame:
     """Violations of the event log: too-long columns, null ids and repeated ids."""
-    too_long = [
-        events.where(code_points(F.col(c)) > limit).select(
-            "id", F.lit(c).alias("field"), F.lit("too_long").alias("problem"), code_points(F.col(c)).cast("int").alias("length")
-        )
-        for c, limit in EVENT_LENGTHS.items()
-    ]
-    null_ids = events.where(F.col("id").isNull()).select(
-        "id", F.lit("id").alias("field"), F.lit("id_null").alias("problem"), F.lit(None).cast("int").alias("length")
+    def problem(holds: Column, field: str, name: str, length: Column) -> Column:
+        return F.when(holds, F.struct(F.lit(field).alias("field"), F.lit(name).alias("problem"), length.cast("int").alias("length")))
+
+    no_length = F.lit(None)
+    found = F.array(
+        problem(F.col("id").isNull(), "id", "id_null", no_length),
+        *(problem(code_points(F.col(c)) > limit, c, "too_long", code_points(F.col(c))) for c, limit in EVENT_LENGTHS.items()),
     )
-    dup_ids = (
-        _key_counts(events.where(F.col("id").isNotNull()), ["id"])
-        .where(F.col("_key_rows") > 1)
-        .select("id", F.lit("id").alias("field"), F.lit("duplicate_id").alias("problem"), F.lit(None).cast("int").alias("length"))
+    in_rows = events.select("id", F.inline(F.filter(found, lambda x: x.isNotNull())))
+    repeated = _key_counts(events.where(F.col("id").isNotNull()), ["id"]).where(F.col("_key_rows") > 1)
+    return in_rows.union(
+        repeated.select("id", F.lit("id"), F.lit("duplicate_id"), no_length.cast("int"))
     )
-    out = null_ids.unionByName(dup_ids)
-    for part in too_long:
-        out = out.unionByName(part)
-    return out
 
 
 def conform_accounts(accounts: DataFrame) -> DataFrame:

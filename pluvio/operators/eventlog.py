@@ -81,8 +81,9 @@ def lateness_profile(events: DataFrame, bucket_rows: int = LATENESS_BUCKET_ROWS)
             F.greatest("prior_max", "carried_max").alias("before"),
         )
         .where(F.col("before") > F.col("createdat"))
-        .select(F.expr("timestampdiff(MICROSECOND, createdat, before)").alias("micros"))
+        # A difference of zone-less times: no session time zone comes into it.
+        .select(F.expr("CAST(CAST(before - createdat AS INTERVAL SECOND) AS DECIMAL(20, 6))").alias("seconds"))
     )
-    return late.groupBy(F.floor(F.col("micros") / F.lit(3_600_000_000)).cast("bigint").alias("lateness_hours")).agg(
+    return late.groupBy(F.floor(F.col("seconds") / F.lit(3_600)).cast("bigint").alias("lateness_hours")).agg(
         F.count(F.lit(1)).alias("events")
     )

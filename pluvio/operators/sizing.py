@@ -17,8 +17,8 @@ BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def fits(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counts at most ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows (each task counts its own rows)."""
+    return df.count() <= max_rows
 
 
 def checked_broadcast(

@@ -157,8 +157,8 @@ def conform_tables(spark: SparkSession, tables: str, out: str) -> None:
         table = read_table(spark, tables, name)
         violations = check(table)
         violations.write.mode("overwrite").parquet(f"{out}/violations/{name}")
-        bad_ids = violations.where(F.col("id").isNotNull()).select("id").distinct()
-        table.join(bad_ids, "id", "left_semi").write.mode("overwrite").parquet(f"{out}/quarantine/{name}")
+        bad_ids = violations.select("id").distinct()
+        table.join(bad_ids, table["id"].eqNullSafe(bad_ids["id"]), "left_semi").write.mode("overwrite").parquet(f"{out}/quarantine/{name}")
 
 
 def replace_event_days(spark: SparkSession, log: str, intake_root: str, days: list[dt.date]) -> None:

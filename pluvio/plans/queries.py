@@ -670,7 +670,7 @@ def geocode_coverage(spark: SparkSession, tables: str) -> DataFrame:
         "city_level",
         "matched_country",
         "matched_city",
-        (F.col("geocoded") / F.col("strings")).alias("geocoded_share"),
+        F.try_divide("geocoded", "strings").alias("geocoded_share"),
         F.when(F.col("geocoded") > 0, F.col("matched") / F.col("geocoded")).alias("matched_share"),
     )
 

@@ -113,6 +113,7 @@ def fetch_weather_pages(
                     "locationid": row.location_id,
                     "startdate": day.isoformat(),
                     "enddate": day.isoformat(),
+                    "units": "metric",
                     "limit": limit,
                     "offset": int(row.page_offset),
                 }

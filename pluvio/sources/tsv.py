@@ -11,7 +11,7 @@ record numbers follow the reader's order within a file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,6 +34,7 @@ TSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
+    "lineSep": "\n",  # so a carriage return within quotes stays one
     "nullValue": _NULL_MARKER,
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "_corrupt",
@@ -54,16 +55,21 @@ def event_file_reader(spark: SparkSession, file_name: str = INTAKE_FILE_NAME):
     )
 
 
-def relative_path(file_uri: F.Column, root: str) -> F.Column:
-    """The part of a file URI below ``root`` (scheme and root removed)."""
-    tail = root.split(":", 1)[1] if root.startswith("file:") else root
-    tail = "/" + tail.strip("/")
-    pattern = "^.*?" + _regex_escape(tail) + "/(.*)$"
-    return F.regexp_extract(file_uri, pattern, 1)
+def root_path(spark: SparkSession, root: str) -> str:
+    """The path of ``root`` as file URIs write it: absolute, without scheme and authority."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    if not path.isAbsolute():
+        path = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path)
+    return path.toUri().getRawPath().rstrip("/")
 
 
-def _regex_escape(text: str) -> str:
-    return "".join("\\" + c if c in r".^$*+?{}[]\|()" else c for c in text)
+def relative_path(file_uri: Column, root: str) -> Column:
+    """The part of a file URI below ``root``, a path by :func:`root_path`; fails for a file elsewhere."""
+    path = F.regexp_replace(file_uri, "^[^:/]+:(//[^/]*)?(?=/)", "")
+    below = F.substring(path, len(root) + 2, 1_000_000)
+    decoded = F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
+    outside = F.raise_error(F.concat(F.lit("not below the archive root: "), file_uri)).cast("string")
+    return F.when(F.startswith(path, F.lit(root + "/")), decoded).otherwise(outside)
 
 
 def numbered_records(raw: DataFrame, root: str) -> DataFrame:
@@ -87,7 +93,7 @@ def number_tagged(tagged: DataFrame, root: str) -> DataFrame:
     """Number materialised records tagged with their file (``_file``) and reader order (``_seq``)."""
     first = checked_broadcast(tagged.groupBy("_file").agg(F.min("_seq").alias("_first")))
     return tagged.join(first, "_file").select(
-        relative_path(F.col("_file"), root).alias("path"),
+        relative_path(F.col("_file"), root_path(tagged.sparkSession, root)).alias("path"),
         (F.col("_seq") - F.col("_first") + 1).cast("bigint").alias("record_no"),
         *EVENT_TSV_FIELDS,
         "_corrupt",

@@ -31,7 +31,7 @@ def daily_count_updates(event_stream: DataFrame, accounts: DataFrame, links: Dat
     """A streaming aggregate of event rows per day and matched place (update output mode)."""
     acc = checked_broadcast(located_accounts(accounts, links))
     fan_out = checked_broadcast(links)
-    ev = event_stream.select(F.to_date("createdat").alias("day"), exact_id_key(F.col("userid")).alias("uid"))
+    ev = event_stream.where(F.col("createdat").isNotNull()).select(F.to_date("createdat").alias("day"), exact_id_key(F.col("userid")).alias("uid"))
     placed = ev.join(acc, ev["uid"] == acc["id"]).join(fan_out, F.col("location") == fan_out["profile_location"])
     return placed.groupBy(*KEY).agg(F.count(F.lit(1)).alias("count"))
 

@@ -195,7 +195,7 @@ def test_text_stats_match_plain_counting():
 def labelled(spark):
     """Clean prose, and prose with a sign after every word or one line over and over."""
     rows = []
-    for at in range(1500):
+    for at in range(3000):  # rules need some 35 held-out rows each to count as precise
         text = prose(at, 60 + at % 90)
         text = text if at % 3 else text.replace(" ", "*** ") if at % 2 else "\n".join([text[:150]] * 20)
         rows.append((at, text, int(at % 3 > 0)))

@@ -77,9 +77,11 @@ def user_candidates(
     )
 
 
-def first_candidates(events: DataFrame, accounts: DataFrame) -> DataFrame:
+def first_candidates(
+    events: DataFrame, accounts: DataFrame, first_day=DEFAULT_FIRST_DAY, last_day=DEFAULT_LAST_DAY
+) -> DataFrame:
     """One candidate per non-null username over the whole span, at its earliest day: username, event_userid, day."""
-    cands = user_candidates(events, accounts, include_unknown=True).where(F.col("username").isNotNull())
+    cands = user_candidates(events, accounts, first_day, last_day, include_unknown=True).where(F.col("username").isNotNull())
     first = F.min(F.struct("day", "userid")).alias("f")
     return cands.groupBy("username").agg(first).select(
         "username", F.col("f.userid").alias("event_userid"), F.col("f.day").alias("day")

@@ -17,6 +17,7 @@ from pluvio.operators.ordering import next_ids
 from pluvio.sources.pages import decoded_pages, explode_readings
 
 MEASURES = ("PRCP", "TAVG")
+WEATHER_COLUMNS = ["id", "datatype", "day", "value", "location_name", "location_id", "count"]
 REQUEST = ("location_id", "day")
 
 
@@ -131,23 +132,24 @@ def densify(pending: DataFrame, firsts: DataFrame) -> DataFrame:
     )
 
 
-def append_absent(location_weather: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Stored weather plus new rows for keys (day, location_id, datatype) not stored yet.
+def absent_rows(location_weather: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """The new rows, in the stored columns, whose key (day, location_id, datatype) is not stored yet.
 
-    Competing new rows for one key are reduced to one (the largest count); stored rows
-    are never changed.  New ids continue after the stored maximum, contiguous.
+    Competing new rows for one key are reduced to one (the largest count).  Ids continue
+    after the stored maximum, contiguous.
     """
     key = ["day", "location_id", "datatype"]
     one_per_key = new_rows.groupBy(*key).agg(
         F.max(F.struct("count", "value", "location_name")).alias("w")
     ).select(*key, "w.value", "w.location_name", "w.count")
-    stored_keys = location_weather.select(*key)
-    fresh = one_per_key.join(stored_keys, key, "left_anti")
+    fresh = one_per_key.join(location_weather.select(*key), key, "left_anti")
     with_ids = next_ids(fresh, location_weather, key)
-    cols = ["id", "datatype", "day", "value", "location_name", "location_id", "count"]
-    return location_weather.select(*cols).unionByName(
-        with_ids.select(*[F.col(c).cast(location_weather.schema[c].dataType) for c in cols])
-    )
+    return with_ids.select(*[F.col(c).cast(location_weather.schema[c].dataType) for c in WEATHER_COLUMNS])
+
+
+def append_absent(location_weather: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """Stored weather, never changed, plus :func:`absent_rows`."""
+    return location_weather.select(*WEATHER_COLUMNS).unionByName(absent_rows(location_weather, new_rows))
 
 
 def weather_rows(pending: DataFrame, values: DataFrame) -> DataFrame:

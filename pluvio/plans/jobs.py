@@ -2,11 +2,13 @@
 
 Stored tables are never overwritten in place while a plan reads them: keyed merges
 write a new version folder (``<out>/<table>/version=<n>``), appends add a batch
-folder, and refreshes replace a derived table that no input reads.
+folder, and refreshes replace a derived table that no input reads.  Jobs go on from what
+earlier runs stored below ``out``.  With the tables folder as ``out``, the default, every
+query sees the results too.
 
 Run one from the command line::
 
-    python -m pluvio.plans.jobs enrich_weather --tables /data/tables --out /data/out \
+    python -m pluvio.plans.jobs enrich_weather --tables /data/tables \
         --first-day 2020-01-06 --last-day 2020-01-31
 """
 
@@ -16,16 +18,19 @@ import argparse
 import datetime as dt
 import time
 import uuid
+from collections.abc import Callable, Sequence
+from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio.operators import conform, eventlog_upkeep, places, users, weather
 from pluvio.plans import queries
+from pluvio.operators.ordering import next_ids, with_positions
 from pluvio.operators.sizing import checked_broadcast
-from pluvio.schemas import GEOCODES
-from pluvio.session import build_session, materialize, path_has_files
-from pluvio.sources import catalog, intake, tsv
+from pluvio.schemas import GEOCODES, PLACE_CATALOG
+from pluvio.session import build_session, materialize
+from pluvio.sources import catalog, fetch, intake, tsv
 from pluvio.sources.tables import read_table
 
 
@@ -36,11 +41,16 @@ def new_version_path(base: str) -> str:
     return f"{base}/version={stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def refresh_place_catalog(spark: SparkSession, tables: str, out: str) -> None:
-    """Reload the typed country and city catalogues from the downloaded lines, replacing earlier versions."""
+CATALOG_FOLDERS = {"CNTRY": "countries", "CITY": "cities"}
+
+
+def refresh_place_catalog(
+    spark: SparkSession, tables: str, out: str, categories: Sequence[str] = tuple(CATALOG_FOLDERS)
+) -> None:
+    """Reload the typed catalogues of ``categories`` from the downloaded lines, replacing earlier versions."""
     typed = catalog.typed_catalog(read_table(spark, tables, "place_catalog"))
-    typed.where(F.col("kind") == "CNTRY").write.mode("overwrite").parquet(f"{out}/countries")
-    typed.where(F.col("kind") == "CITY").write.mode("overwrite").parquet(f"{out}/cities")
+    for kind in categories:
+        typed.where(F.col("kind") == kind).write.mode("overwrite").parquet(f"{out}/{CATALOG_FOLDERS[kind]}")
 
 
 def refresh_place_matches(spark: SparkSession, tables: str, out: str) -> None:
@@ -62,16 +72,22 @@ def write_catalog_jsonl(spark: SparkSession, tables: str, out: str) -> None:
     )
 
 
-def enrich_users(spark: SparkSession, tables: str, out: str) -> str:
+def enrich_users(
+    spark: SparkSession,
+    tables: str,
+    out: str,
+    first_day: dt.date = users.DEFAULT_FIRST_DAY,
+    last_day: dt.date = users.DEFAULT_LAST_DAY,
+) -> str:
     """Classify recorded profiles of candidate actors and write a new accounts version.
 
     Rejects (non-integer ids, login clashes) and candidates whose fetches all failed are
     written beside it.  Merging the same responses again gives the same accounts, so a
     rerun against the new version refetches no resolved user.
     """
-    accounts = read_table(spark, tables, "accounts")
+    accounts = read_table(spark, tables, "accounts", out)
     fetches = read_table(spark, tables, "profile_fetches")
-    cands = users.first_candidates(read_table(spark, tables, "repo_events"), accounts)
+    cands = users.first_candidates(read_table(spark, tables, "repo_events"), accounts, first_day, last_day)
     classified = materialize(users.classify_profiles(cands, fetches), "classified-profiles")
     merged, rejects = users.merge_accounts(accounts, users.profile_updates(classified))
     target = new_version_path(f"{out}/accounts")
@@ -84,7 +100,7 @@ def enrich_users(spark: SparkSession, tables: str, out: str) -> str:
 
 def upsert_accounts(spark: SparkSession, tables: str, out: str) -> str:
     """Merge the latest successful recorded profile of every fetched login; write a new accounts version."""
-    accounts = read_table(spark, tables, "accounts")
+    accounts = read_table(spark, tables, "accounts", out)
     merged, rejects = users.merge_accounts(
         accounts, users.fetched_profile_updates(read_table(spark, tables, "profile_fetches"))
     )
@@ -94,20 +110,6 @@ def upsert_accounts(spark: SparkSession, tables: str, out: str) -> str:
     return target
 
 
-def _append_new_weather(spark: SparkSession, stored: DataFrame, combined: DataFrame, out: str) -> None:
-    new_rows = combined.join(stored.select("id"), "id", "left_anti")
-    new_rows.write.mode("append").parquet(f"{out}/location_weather_appended")
-
-
-def _stored_weather(spark: SparkSession, tables: str, out: str) -> DataFrame:
-    """location_weather plus rows earlier runs appended below ``out``."""
-    stored = read_table(spark, tables, "location_weather")
-    appended = f"{out}/location_weather_appended"
-    if not path_has_files(spark, appended):
-        return stored
-    return stored.unionByName(spark.read.schema(stored.schema).parquet(appended))
-
-
 def enrich_weather(
     spark: SparkSession,
     tables: str,
@@ -116,17 +118,17 @@ def enrich_weather(
     last_day: dt.date = queries.WEATHER_LAST_DAY,
 ) -> None:
     """Append first-page PRCP and TAVG for pending active place-days; a rerun adds nothing."""
-    stored = materialize(_stored_weather(spark, tables, out), "stored-weather")
+    stored = read_table(spark, tables, "location_weather", out)
     daily = queries.daily_geo_activity(spark, tables, first_day, last_day)
     pending = weather.pending_days(daily, stored)
     values = weather.first_page_values(read_table(spark, tables, "weather_pages"))
-    combined = weather.append_absent(stored, weather.weather_rows(pending, values))
-    _append_new_weather(spark, stored, combined, out)
+    new_rows = weather.absent_rows(stored, weather.weather_rows(pending, values))
+    new_rows.write.mode("append").parquet(f"{out}/location_weather_appended")
 
 
 def insert_weather_if_absent(spark: SparkSession, tables: str, out: str) -> None:
     """Append first-page PRCP and TAVG of all recorded responses for keys not stored yet."""
-    stored = materialize(_stored_weather(spark, tables, out), "stored-weather")
+    stored = read_table(spark, tables, "location_weather", out)
     firsts = weather.first_measurements(read_table(spark, tables, "weather_pages"), 25).where(
         F.col("datatype").isin(*weather.MEASURES)
     )
@@ -140,7 +142,7 @@ def insert_weather_if_absent(spark: SparkSession, tables: str, out: str) -> None
         "location_id",
         F.lit(0).cast("bigint").alias("count"),
     )
-    _append_new_weather(spark, stored, weather.append_absent(stored, rows), out)
+    weather.absent_rows(stored, rows).write.mode("append").parquet(f"{out}/location_weather_appended")
 
 
 def conform_tables(spark: SparkSession, tables: str, out: str) -> None:
@@ -161,14 +163,16 @@ def conform_tables(spark: SparkSession, tables: str, out: str) -> None:
         table.join(bad_ids, table["id"].eqNullSafe(bad_ids["id"]), "left_semi").write.mode("overwrite").parquet(f"{out}/quarantine/{name}")
 
 
-def replace_event_days(spark: SparkSession, log: str, intake_root: str, days: list[dt.date]) -> None:
+def replace_event_days(spark: SparkSession, log: str, intake_root: str, days: list[dt.date], out: str) -> None:
     """Reload ``days`` of a day-partitioned event log from intake files, overwriting only those days.
 
     The log at ``log`` is partitioned by ``day``; with dynamic partition overwrite only
-    the partitions present in the written rows are replaced.
+    the partitions present in the written rows are replaced: a day without intake rows
+    keeps what it has.  Malformed records are stored below ``out``.
     """
     events = spark.read.parquet(log).drop("day")
-    rows, _ = tsv.load_events_tsv(spark, intake_root)
+    rows, rejects = tsv.load_events_tsv(spark, intake_root)
+    rejects.write.mode("append").parquet(f"{out}/reload_rejects")
     day_values = [F.lit(str(d)).cast("date") for d in days]
     fresh = eventlog_upkeep.assign_row_ids(rows.where(F.to_date("createdat").isin(*day_values)), events)
     (
@@ -199,17 +203,53 @@ def merge_geocodes(spark: SparkSession, cache: str, results: DataFrame, out: str
 
     ``results`` has the cache's columns (location, fetched, data, city, state, country).
     A result is taken for a location that is not cached or whose cached data is null
-    (not yet geocoded); a cached result with data is kept.  The location stays the key.
+    (not yet geocoded); a cached result with data is kept.  The location stays the key; of
+    several results for one, the latest counts.
     """
     cached = spark.read.schema(GEOCODES).parquet(cache)
     done = cached.where(F.col("data").isNotNull()).select("location")
-    fresh = results.select(*GEOCODES.fieldNames()).join(done, "location", "left_anti").dropDuplicates(["location"])
+    latest = results.groupBy("location").agg(F.max(F.struct(*GEOCODES.fieldNames()[1:])).alias("result"))
+    fresh = latest.select("location", "result.*").join(done, "location", "left_anti")
     kept = cached.join(fresh.select("location"), "location", "left_anti")
     target = new_version_path(f"{out}/geocodes")
     kept.unionByName(fresh).write.parquet(target)
     return target
 
 
+def _record(spark: SparkSession, tables: str, name: str, answers: DataFrame, id_col: str, order: list[str]) -> None:
+    """Append fetched answers to the recorded table ``name`` with ids that continue its own."""
+    stored = read_table(spark, tables, name)
+    new_rows = next_ids(answers, stored, order, id_col).select(*stored.columns)
+    new_rows.write.mode("append").parquet(f"{tables}/{name}_appended")
+
+
+def fetch_weather(spark: SparkSession, tables: str, make_transport: Callable[[], fetch.Transport], **options) -> None:
+    """Request every page of the place-days whose weather is missing and record the answers below ``tables``."""
+    requests = queries.weather_requests_needed(spark, tables).select("location_id", "day")
+    pages = fetch.fetch_all_pages(requests, make_transport, lambda df: materialize(df, "fetched-pages"), **options)
+    _record(spark, tables, "weather_pages", pages, "page_id", ["fetched_at", "location_id", "day", "page_offset"])
+
+
+def fetch_users(spark: SparkSession, tables: str, make_transport: Callable[[], fetch.Transport], **options) -> None:
+    """Request the profiles that candidates lack and record the answers below ``tables``."""
+    logins = queries.profile_requests_needed(spark, tables).select(F.col("username").alias("login")).distinct()
+    answers = materialize(fetch.fetch_profiles(logins, make_transport, **options), "fetched-profiles")
+    _record(spark, tables, "profile_fetches", answers, "fetch_id", ["fetched_at", "login"])
+
+
+def fetch_places(spark: SparkSession, tables: str, make_transport: Callable[[], fetch.Transport], **options) -> str:
+    """Download the place catalogue as a new version below ``tables``; raises if a page is missing."""
+    save = lambda df: materialize(df, "fetched-places")
+    lines, failures = fetch.fetch_place_catalog(spark, make_transport, save, **options)
+    if missing := failures.count():
+        raise RuntimeError(f"{missing} pages of the place catalogue could not be fetched; the stored one stays")
+    target = new_version_path(f"{tables}/place_catalog")
+    with_positions(lines, ["category", "record"], "line_no").select(*PLACE_CATALOG.names).write.parquet(target)
+    return target
+
+
+FETCH_JOBS = {"fetch_weather": fetch_weather, "fetch_users": fetch_users, "fetch_places": fetch_places}
+
 JOBS = {
     "refresh_place_catalog": refresh_place_catalog,
     "refresh_place_matches": refresh_place_matches,
@@ -224,23 +264,28 @@ JOBS = {
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Run one pluvio job over a tables folder.")
-    parser.add_argument("job", choices=sorted([*JOBS, "load_new_files", "replace_event_days"]))
+    parser.add_argument("job", choices=sorted([*JOBS, *FETCH_JOBS, "load_new_files", "replace_event_days"]))
     parser.add_argument("--tables", help="folder holding one Parquet dataset per table")
-    parser.add_argument("--out", help="folder receiving the job's tables")
+    parser.add_argument("--out", help="folder receiving the job's tables; by default the tables folder")
+    parser.add_argument("--transport", help="package.module:factory of the service client (fetch jobs)")
     parser.add_argument("--first-day", type=dt.date.fromisoformat)
     parser.add_argument("--last-day", type=dt.date.fromisoformat)
     parser.add_argument("--root", help="archive root holding intake files (load_new_files, replace_event_days)")
     parser.add_argument("--log", help="day-partitioned event log to reload days of (replace_event_days)")
     parser.add_argument("--days", nargs="*", type=dt.date.fromisoformat, default=[], help="days to reload")
     args = parser.parse_args(argv)
+    args.out = args.out or args.tables
     spark = build_session(f"pluvio-{args.job}")
     if args.job == "load_new_files":
         load_new_files(spark, args.tables, args.root, args.out)
     elif args.job == "replace_event_days":
-        replace_event_days(spark, args.log, args.root, args.days)
+        replace_event_days(spark, args.log, args.root, args.days, args.out)
+    elif args.job in FETCH_JOBS:
+        module, factory = args.transport.split(":")
+        FETCH_JOBS[args.job](spark, args.tables, getattr(import_module(module), factory))
     else:
         kwargs = {}
-        if args.job == "enrich_weather":
+        if args.job in ("enrich_weather", "enrich_users"):
             kwargs = {k: v for k, v in {"first_day": args.first_day, "last_day": args.last_day}.items() if v}
         JOBS[args.job](spark, args.tables, args.out, **kwargs)
 

@@ -10,9 +10,10 @@ the pipeline reads fetched and recorded responses alike; the caller saves them
 before use, since Spark may run a task twice.
 
 Pacing: a request budget per second is divided evenly among the partitions, and each
-task waits between its own requests.  I/O errors are retried with a doubling
-backoff (100 ms, capped at 1 s, three attempts by default); an HTTP error status is
-recorded as a row, not retried.
+task waits between its own requests, retries included.  I/O errors are retried with a
+doubling backoff (100 ms, capped at 1 s, three attempts by default).  An HTTP error status
+is recorded as a row, not retried.  So is a request whose last attempt failed: its status
+is null and its body is the error, and the other answers of the task are kept.
 """
 
 from __future__ import annotations
@@ -32,10 +33,7 @@ WEATHER_DATASET = "GHCND"
 WEATHER_PAGE_LIMIT = 25
 PLACE_PAGE_LIMIT = 1000
 
-PAGE_SCHEMA = (
-    "location_id string, day date, page_offset int, fetched_at timestamp_ntz, status int, body string, attempts int"
-)
-PROFILE_SCHEMA = "login string, fetched_at timestamp_ntz, status int, body string, attempts int"
+ANSWER = "fetched_at timestamp_ntz, status int, body string, attempts int"
 
 
 class Transport(Protocol):
@@ -53,19 +51,21 @@ class RetryPolicy:
         self.first_delay = first_delay
         self.max_delay = max_delay
 
-    def call(self, transport: Transport, path: str, params: dict, sleep: Callable[[float], None]) -> tuple[int, str, int]:
-        """(status, body, attempts used); re-raises the last I/O error after the final attempt."""
-        delay = self.first_delay
+    def call(
+        self, transport: Transport, path: str, params: dict, wait: Callable[[], None], sleep: Callable[[float], None]
+    ) -> tuple[int | None, str, int]:
+        """(status, body, attempts used); ``wait`` runs before every attempt."""
+        delay, error = self.first_delay, ""
         for attempt in range(1, self.attempts + 1):
+            wait()
             try:
-                status, body = transport.get(path, params)
-                return status, body, attempt
-            except OSError:
-                if attempt == self.attempts:
-                    raise
+                return *transport.get(path, params), attempt
+            except OSError as failure:
+                error = str(failure)
+            if attempt < self.attempts:
                 sleep(delay)
                 delay = min(delay * 2, self.max_delay)
-        raise RuntimeError("unreachable")
+        return None, error, self.attempts
 
 
 def _paced(interval: float, sleep: Callable[[float], None]) -> Callable[[], None]:
@@ -85,48 +85,58 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
-def fetch_weather_pages(
+def _fetch(
     requests: DataFrame,
+    address: Callable[[tuple], tuple[str, dict]],
     make_transport: Callable[[], Transport],
     partitions: int = 8,
     requests_per_second: float = 4.0,
     retry: RetryPolicy | None = None,
-    limit: int = WEATHER_PAGE_LIMIT,
     sleep: Callable[[float], None] = time.sleep,
 ) -> DataFrame:
-    """Fetch one page per request row (location_id, day, page_offset) of daily readings.
-
-    Returns rows in ``weather_pages``' shape without page_id, plus the attempts used.
-    """
+    """``requests`` with the columns of ANSWER; ``address`` gives the path and parameters for a row."""
     retry = retry or RetryPolicy()
     interval = partitions / requests_per_second if requests_per_second > 0 else 0.0
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        transport = make_transport()
-        wait = _paced(interval, sleep)
+        transport, wait = make_transport(), _paced(interval, sleep)
         for batch in batches:
-            out = []
+            answers = []
             for row in batch.itertuples(index=False):
-                day = pd.Timestamp(row.day).date()
-                params = {
-                    "datasetid": WEATHER_DATASET,
-                    "locationid": row.location_id,
-                    "startdate": day.isoformat(),
-                    "enddate": day.isoformat(),
-                    "units": "metric",
-                    "limit": limit,
-                    "offset": int(row.page_offset),
-                }
-                wait()
-                status, body, attempts = retry.call(transport, "data", params, sleep)
-                out.append((row.location_id, day, int(row.page_offset), _now(), int(status), body, attempts))
-            yield pd.DataFrame(out, columns=["location_id", "day", "page_offset", "fetched_at", "status", "body", "attempts"])
-
-    return (
-        requests.select("location_id", "day", F.col("page_offset").cast("int"))
-        .repartition(partitions)
-        .mapInPandas(run, PAGE_SCHEMA)
-    )
+                status, body, attempts = retry.call(transport, *address(row), wait, sleep)
+                answers.append((_now(), status, body, attempts))
+            fetched_at, status, body, attempts = zip(*answers) if answers else ((),) * 4
+            yield batch.assign(
+                fetched_at=list(fetched_at), status=pd.array(status, "Int32"), body=list(body), attempts=list(attempts)
+            )
+
+    columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in requests.schema)
+    return requests.repartition(partitions).mapInPandas(run, f"{columns}, {ANSWER}")
+
+
+def fetch_weather_pages(
+    requests: DataFrame, make_transport: Callable[[], Transport], limit: int = WEATHER_PAGE_LIMIT, **options
+) -> DataFrame:
+    """Fetch one page per request row (location_id, day, page_offset) of daily readings.
+
+    Returns rows in ``weather_pages``' shape without page_id, plus the attempts used.
+    ``options`` are partitions, requests_per_second, retry and sleep.
+    """
+
+    def address(row: tuple) -> tuple[str, dict]:
+        day = pd.Timestamp(row.day).date().isoformat()
+        return "data", {
+            "datasetid": WEATHER_DATASET,
+            "locationid": row.location_id,
+            "startdate": day,
+            "enddate": day,
+            "units": "metric",
+            "limit": limit,
+            "offset": int(row.page_offset),
+        }
+
+    wanted = requests.select("location_id", "day", F.col("page_offset").cast("int").alias("page_offset"))
+    return _fetch(wanted, address, make_transport, **options)
 
 
 def fetch_all_pages(
@@ -147,51 +157,11 @@ def fetch_all_pages(
 
 
 def fetch_profiles(
-    logins: DataFrame,
-    make_transport: Callable[[], Transport],
-    partitions: int = 8,
-    requests_per_second: float = 1.0,
-    retry: RetryPolicy | None = None,
-    sleep: Callable[[float], None] = time.sleep,
+    logins: DataFrame, make_transport: Callable[[], Transport], requests_per_second: float = 1.0, **options
 ) -> DataFrame:
     """Fetch the profile of each login (column ``login``); rows in ``profile_fetches``' shape without fetch_id."""
-    retry = retry or RetryPolicy()
-    interval = partitions / requests_per_second if requests_per_second > 0 else 0.0
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        transport = make_transport()
-        wait = _paced(interval, sleep)
-        for batch in batches:
-            out = []
-            for login in batch["login"]:
-                wait()
-                status, body, attempts = retry.call(transport, f"users/{login}", {}, sleep)
-                out.append((login, _now(), int(status), body, attempts))
-            yield pd.DataFrame(out, columns=["login", "fetched_at", "status", "body", "attempts"])
-
-    return logins.select("login").repartition(partitions).mapInPandas(run, PROFILE_SCHEMA)
-
-
-def _fetch_place_pages(
-    requests: DataFrame, make_transport: Callable[[], Transport], limit: int, retry: RetryPolicy, sleep
-) -> DataFrame:
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        transport = make_transport()
-        for batch in batches:
-            out = []
-            for row in batch.itertuples(index=False):
-                params = {
-                    "datasetid": WEATHER_DATASET,
-                    "locationcategoryid": row.category,
-                    "limit": limit,
-                    "offset": int(row.page_offset),
-                }
-                status, body, attempts = retry.call(transport, "locations", params, sleep)
-                out.append((row.category, int(row.page_offset), _now(), int(status), body, attempts))
-            yield pd.DataFrame(out, columns=["category", "page_offset", "fetched_at", "status", "body", "attempts"])
-
-    schema = "category string, page_offset int, fetched_at timestamp_ntz, status int, body string, attempts int"
-    return requests.mapInPandas(run, schema)
+    address = lambda row: (f"users/{row.login}", {})
+    return _fetch(logins.select("login"), address, make_transport, requests_per_second=requests_per_second, **options)
 
 
 def fetch_place_catalog(
@@ -200,8 +170,7 @@ def fetch_place_catalog(
     save: Callable[[DataFrame], DataFrame],
     categories: tuple[str, ...] = ("CNTRY", "CITY"),
     limit: int = PLACE_PAGE_LIMIT,
-    retry: RetryPolicy | None = None,
-    sleep: Callable[[float], None] = time.sleep,
+    **options,
 ) -> tuple[DataFrame, DataFrame]:
     """Download every page of the place lists of ``categories``.
 
@@ -211,9 +180,15 @@ def fetch_place_catalog(
     text, ready for :func:`pluvio.sources.catalog.typed_catalog`; failures are pages
     whose status was not 200.
     """
-    retry = retry or RetryPolicy()
+
+    def address(row: tuple) -> tuple[str, dict]:
+        offset = int(row.page_offset)
+        return "locations", {
+            "datasetid": WEATHER_DATASET, "locationcategoryid": row.category, "limit": limit, "offset": offset
+        }
+
     firsts = spark.createDataFrame([(c, 1) for c in categories], "category string, page_offset int")
-    first_pages = save(_fetch_place_pages(firsts, make_transport, limit, retry, sleep))
+    first_pages = save(_fetch(firsts, address, make_transport, **options))
     count = F.from_json("body", "metadata struct<resultset: struct<count: int>>").getField("metadata").getField(
         "resultset"
     ).getField("count")
@@ -225,8 +200,8 @@ def fetch_place_catalog(
             )
         ).alias("page_offset"),
     )
-    pages = first_pages.unionByName(save(_fetch_place_pages(later, make_transport, limit, retry, sleep)))
+    pages = first_pages.unionByName(save(_fetch(later, address, make_transport, **options)))
     records = F.from_json("body", "results array<string>").getField("results")
     lines = pages.where(F.col("status") == 200).select("category", F.explode(records).alias("record"))
-    failures = pages.where(F.col("status") != 200).select("category", "page_offset", "status")
+    failures = pages.where("NOT status <=> 200").select("category", "page_offset", "status")
     return lines, failures

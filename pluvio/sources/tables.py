@@ -3,6 +3,10 @@
 Every table is one Parquet dataset named after the table below a tables folder.
 Reading goes through the DataFrame reader, so Catalyst prunes columns and pushes
 filters into the Parquet scan.
+
+Jobs never change that dataset.  They store a merged table as a new version beside it
+(``<name>/version=*``) and new rows in a folder of their own (``<name>_appended``).
+Readers take the newest complete version and all appended rows.
 """
 
 from __future__ import annotations
@@ -10,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pluvio.schemas import TABLE_SCHEMAS
+from pluvio.session import path_has_files
 
 TABLES = (
     "repo_events",
@@ -23,6 +28,9 @@ TABLES = (
     "repositories",
     "org_members",
 )
+#: Tables that jobs store new versions of, and those that jobs append rows to.
+VERSIONED = ("accounts", "geocodes", "place_catalog")
+APPENDED = ("repo_events", "location_weather", "weather_pages", "profile_fetches")
 
 
 def table_path(tables: str, name: str) -> str:
@@ -30,13 +38,31 @@ def table_path(tables: str, name: str) -> str:
     return f"{tables.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    """The stored table ``name`` from the folder ``tables``, read under its declared schema.
+def newest_version(spark: SparkSession, base: str) -> str | None:
+    """The latest version folder below ``base`` that was written to its end, if there is one."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{base}/version=*/_SUCCESS")
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(folder)
+    return max((file.getPath().getParent().toString() for file in files or ()), default=None)
+
+
+def read_table(spark: SparkSession, tables: str, name: str, results: str | None = None) -> DataFrame:
+    """The table ``name`` from the folder ``tables`` as it stands, read under its declared schema.
 
-    A declared schema spares the footer-reading job that schema inference would start
-    and pins the column types; tables without a declaration are read as stored.
+    Results that jobs stored below ``tables`` count, and so do those below ``results``, whose
+    versions go first.  A declared schema spares the footer-reading job that schema inference
+    would start and pins the column types; tables without a declaration are read as stored.
     """
-    reader = spark.read
-    if name in TABLE_SCHEMAS:
-        reader = reader.schema(TABLE_SCHEMAS[name])
-    return reader.parquet(table_path(tables, name))
+    if name not in TABLE_SCHEMAS:
+        return spark.read.parquet(table_path(tables, name))
+    schema = TABLE_SCHEMAS[name]
+    folders = list(dict.fromkeys(folder.rstrip("/") for folder in (tables, results or tables)))
+    path = table_path(tables, name)
+    if name in VERSIONED:
+        for folder in folders:
+            path = newest_version(spark, f"{folder}/{name}") or path
+    table = spark.read.schema(schema).parquet(path)
+    if name in APPENDED:
+        for appended in (f"{folder}/{name}_appended" for folder in folders):
+            if path_has_files(spark, appended):
+                table = table.union(spark.read.schema(schema).parquet(appended).select(*schema.names))
+    return table

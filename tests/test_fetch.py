@@ -93,21 +93,46 @@ def test_weather_pages_follow_counts_and_retry(spark, scratch):
     assert weather.pages_to_fetch(recorded).where("location_id <> 'DOWN'").count() == 0
 
 
-def test_retries_give_up_after_three_attempts(spark):
+def test_a_request_given_up_leaves_the_other_answers(spark):
     def factory():
         class Broken:
             def get(self, path, params):
+                if path == "users/other":
+                    return 200, "{}"
                 raise OSError("no route to host")
 
         return Broken()
 
-    logins = spark.createDataFrame([("someone",)], "login string")
-    try:
-        fetch.fetch_profiles(logins, factory, partitions=1, requests_per_second=0, sleep=lambda s: None).collect()
-    except Exception as err:
-        assert "no route to host" in str(err)
-    else:
-        raise AssertionError("an exhausted retry must fail the job")
+    logins = spark.createDataFrame([("someone",), ("other",)], "login string")
+    rows = fetch.fetch_profiles(logins, factory, partitions=1, requests_per_second=0, sleep=lambda s: None).collect()
+    assert sorted((r["login"], r["status"], r["body"], r["attempts"]) for r in rows) == [
+        ("other", 200, "{}", 1),
+        ("someone", None, "no route to host", 3),
+    ]
+
+
+def test_every_attempt_is_paced():
+    waits = []
+
+    class Broken:
+        def get(self, path, params):
+            raise OSError("no route to host")
+
+    answer = fetch.RetryPolicy().call(Broken(), "data", {}, lambda: waits.append(1), lambda s: None)
+    assert answer == (None, "no route to host", 3) and len(waits) == 3
+
+
+def test_weather_is_asked_in_metric_units(spark):
+    def factory():
+        class Echo:
+            def get(self, path, params):
+                return 200, json.dumps(params)
+
+        return Echo()
+
+    requests = spark.createDataFrame([("A", dt.date(2020, 1, 6), 1)], "location_id string, day date, page_offset int")
+    asked = json.loads(fetch.fetch_weather_pages(requests, factory, requests_per_second=0).first()["body"])
+    assert (asked["units"], asked["startdate"], asked["enddate"]) == ("metric", "2020-01-06", "2020-01-06")
 
 
 def test_place_catalog_pages(spark, scratch):

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
+import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from pluvio.plans import jobs
@@ -25,6 +28,60 @@ def test_enrich_weather_rerun_adds_nothing(spark, small, scratch):
     assert ids.distinct().count() == ids.count()
 
 
+@pytest.fixture()
+def own_tables(small, scratch):
+    """A copy of the smallest tables that jobs may add results to."""
+    return shutil.copytree(small, f"{scratch}/own", copy_function=shutil.copyfile)
+
+
+def test_queries_see_stored_weather_and_events(spark, own_tables):
+    before = q.precipitation_report(spark, own_tables).count()
+    pending = q.pending_weather_days(spark, own_tables).count()
+    jobs.enrich_weather(spark, own_tables, own_tables)
+    assert q.precipitation_report(spark, own_tables).count() > before
+    assert q.pending_weather_days(spark, own_tables).count() < pending
+    events = read_table(spark, own_tables, "repo_events")
+    n = events.count()
+    events.limit(3).write.parquet(f"{own_tables}/repo_events_appended/batch=0")
+    assert read_table(spark, own_tables, "repo_events").count() == n + 3
+
+
+def test_resolved_users_are_no_candidates_again(spark, own_tables):
+    """Apart from actors whose answer names another id: theirs stays without an account."""
+    answered = q.classify_profiles(spark, own_tables).where("code IS NOT NULL AND id = try_cast(event_userid AS bigint)")
+    answered = {r["username"] for r in answered.collect()}
+    version = jobs.enrich_users(spark, own_tables, own_tables)
+    stored = {r["id"] for r in spark.read.parquet(version).where("statuscode IS NOT NULL").collect()}
+    again = q.classify_profiles(spark, own_tables).where("code IS NOT NULL").collect()
+    again = {r["username"] for r in again if r["event_userid"].isdigit() and int(r["event_userid"]) in stored}
+    assert answered and not answered & again
+
+
+def test_fetched_answers_are_recorded(spark, own_tables):
+    def service():
+        class Service:  # a made-up service that knows nobody and no weather
+            def get(self, path, params):
+                if path == "locations":
+                    place = {"id": f"{params['locationcategoryid']}:1", "name": "Town"}
+                    return 200, json.dumps({"metadata": {"resultset": {"count": 1}}, "results": [place]})
+                return (200, "{}") if path == "data" else (404, "")
+
+        return Service()
+
+    assert q.weather_requests_needed(spark, own_tables).count() > 0
+    jobs.fetch_weather(spark, own_tables, service, requests_per_second=0)
+    assert q.weather_requests_needed(spark, own_tables).count() == 0
+    assert q.profile_requests_needed(spark, own_tables).count() > 0
+    jobs.fetch_users(spark, own_tables, service, requests_per_second=0)
+    assert q.profile_requests_needed(spark, own_tables).count() == 0
+    for name, key in (("weather_pages", "page_id"), ("profile_fetches", "fetch_id")):
+        table = read_table(spark, own_tables, name)
+        assert table.count() == table.select(key).distinct().count()
+    jobs.fetch_places(spark, own_tables, service, requests_per_second=0)
+    places = read_table(spark, own_tables, "place_catalog").orderBy("line_no").collect()
+    assert [(r["line_no"], r["category"]) for r in places] == [(1, "CITY"), (2, "CNTRY")]
+
+
 def test_enrich_users_writes_a_new_version(spark, small, scratch):
     first = jobs.enrich_users(spark, small, scratch)
     merged = spark.read.parquet(first)
@@ -76,8 +133,11 @@ def test_replace_event_days_overwrites_only_those_days(spark, scratch):
         # Made-up intake records: two for the reloaded day, one for a day that is not reloaded.
         out.write("ForkEvent\t2020-01-02 08:00:00\t1\ta/b\t7\tsomeone\t\t\t\n")
         out.write("WatchEvent\t2020-01-02 09:00:00\t1\ta/b\t7\tsomeone\t\t\t\n")
-        out.write("WatchEvent\t2020-01-03 09:00:00\t1\ta/b\t7\tsomeone\t\t\t")
-    jobs.replace_event_days(spark, log_path, f"{scratch}/intake", [dt.date(2020, 1, 2)])
+        out.write("WatchEvent\t2020-01-03 09:00:00\t1\ta/b\t7\tsomeone\t\t\t\n")
+        out.write("WatchEvent\t2020-01-02")
+    jobs.replace_event_days(spark, log_path, f"{scratch}/intake", [dt.date(2020, 1, 2)], scratch)
+    rejects = spark.read.parquet(f"{scratch}/reload_rejects").collect()
+    assert [(r["record_no"], r["problem"]) for r in rejects] == [(4, "field_count")]
     after = spark.read.parquet(log_path).collect()
     by_day = {}
     for r in after:
@@ -155,6 +215,7 @@ def test_merge_geocodes_fills_pending_locations(spark, scratch):
             ("Bern", when, '[{"address_components": []}]', None, None, None),
             ("Thun", when, "[]", None, None, None),
             ("Basel", when, "[]", None, None, None),
+            ("Basel", dt.datetime(2020, 4, 1), '["older"]', None, None, None),
         ],
         GEOCODES,
     )

@@ -12,6 +12,8 @@ a size check; geocodes and accounts are never broadcast.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,15 +66,26 @@ def location_level(comp: F.Column) -> F.Column:
     )
 
 
-def country_matches(geocodes: DataFrame, place_catalog: DataFrame, catalog_small: bool | None = None) -> DataFrame:
+def country_matches(
+    geocodes: DataFrame,
+    place_catalog: DataFrame,
+    catalog_small: bool | None = None,
+    crosswalk: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Every (geocodes row, country record) pair: a single-country result whose code is the record's.
 
-    ``catalog_small`` is the outcome of a size check of the catalogue already taken.
+    ``catalog_small`` is the outcome of a size check of the catalogue already taken.  The
+    geocoder and the catalogue use different country codes; ``crosswalk`` gives the
+    catalogue's code for a geocoder's.  Codes that it lacks, all by default, count as they are.
     """
     addr = address_projection(geocodes).where(is_country_level(F.col("comp")))
     bound = place_catalog if catalog_small is None else catalog_small
     countries = checked_broadcast(catalog_countries(place_catalog), bound=bound)
-    return addr.join(countries, addr["shortname"] == countries["n_shortname"]).select(
+    code = addr["shortname"]
+    if crosswalk:
+        codes = F.create_map(*(F.lit(code) for pair in crosswalk.items() for code in pair))
+        code = F.coalesce(F.try_element_at(codes, code), code)
+    return addr.join(countries, code == countries["n_shortname"]).select(
         "shortname", "profile_location", F.col("comp_json").alias("comp"), "n_shortname", "n_id"
     )
 
@@ -90,7 +103,12 @@ def city_matches(geocodes: DataFrame, place_catalog: DataFrame, catalog_small: b
     )
 
 
-def countries_in_profiles(geocodes: DataFrame, place_catalog: DataFrame, catalog_small: bool | None = None) -> DataFrame:
+def countries_in_profiles(
+    geocodes: DataFrame,
+    place_catalog: DataFrame,
+    catalog_small: bool | None = None,
+    crosswalk: Mapping[str, str] | None = None,
+) -> DataFrame:
     """One profile spelling per country code: the smallest location in binary order, then n_id.
 
     Planned as a partial and final aggregate (``min`` over a struct whose leading
@@ -98,7 +116,7 @@ def countries_in_profiles(geocodes: DataFrame, place_catalog: DataFrame, catalog
     """
     best = F.min(F.struct("profile_location", "n_id", "comp", "n_shortname")).alias("best")
     return (
-        country_matches(geocodes, place_catalog, catalog_small)
+        country_matches(geocodes, place_catalog, catalog_small, crosswalk)
         .groupBy("shortname")
         .agg(best)
         .select(
@@ -148,19 +166,24 @@ def links_bound(catalog_small: bool, spellings: str = "one") -> bool | None:
 
 
 def profile_place_links(
-    geocodes: DataFrame, place_catalog: DataFrame, spellings: str = "one", catalog_small: bool | None = None
+    geocodes: DataFrame,
+    place_catalog: DataFrame,
+    spellings: str = "one",
+    catalog_small: bool | None = None,
+    crosswalk: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """:func:`place_links` over one spelling per place (``'one'``) or every spelling (``'all'``)."""
     if catalog_small is None:
         catalog_small = fits(place_catalog)
     if spellings == "one":
         return place_links(
-            countries_in_profiles(geocodes, place_catalog, catalog_small),
+            countries_in_profiles(geocodes, place_catalog, catalog_small, crosswalk),
             cities_in_profiles(geocodes, place_catalog, catalog_small),
         )
     if spellings == "all":
         return place_links(
-            country_matches(geocodes, place_catalog, catalog_small), city_matches(geocodes, place_catalog, catalog_small)
+            country_matches(geocodes, place_catalog, catalog_small, crosswalk),
+            city_matches(geocodes, place_catalog, catalog_small),
         )
     raise ValueError(f"spellings must be 'one' or 'all', not {spellings!r}")
 

@@ -9,6 +9,7 @@ query promises.  Nothing is collected to the driver.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -38,14 +39,20 @@ def _catalog_small(spark: SparkSession, tables: str) -> bool:
     return fits(_t(spark, tables, "place_catalog"))
 
 
-def _links(spark: SparkSession, tables: str, spellings: str = "one", catalog_small: bool | None = None) -> DataFrame:
+def _links(
+    spark: SparkSession,
+    tables: str,
+    spellings: str = "one",
+    catalog_small: bool | None = None,
+    crosswalk: Mapping[str, str] | None = None,
+) -> DataFrame:
     """The place links, computed once and written to the checkpoint folder.
 
     Each query joins them twice (to keep matched accounts and to fan counts out to
     places); writing them once spares parsing the geocoder cache a second time.
     """
     links = places.profile_place_links(
-        _t(spark, tables, "geocodes"), _t(spark, tables, "place_catalog"), spellings, catalog_small
+        _t(spark, tables, "geocodes"), _t(spark, tables, "place_catalog"), spellings, catalog_small, crosswalk
     )
     return materialize(links, "place-links")
 
@@ -70,9 +77,12 @@ def classify_location_level(spark: SparkSession, tables: str) -> DataFrame:
     return addr.select(F.col("profile_location").alias("location"), places.location_level(F.col("comp")).alias("level"))
 
 
-def countries_in_profiles(spark: SparkSession, tables: str) -> DataFrame:
+def countries_in_profiles(
+    spark: SparkSession, tables: str, crosswalk: Mapping[str, str] | None = None
+) -> DataFrame:
     """Profile spellings naming a catalogue country, one per country code."""
-    return places.countries_in_profiles(_t(spark, tables, "geocodes"), _t(spark, tables, "place_catalog"))
+    catalogue = _t(spark, tables, "place_catalog")
+    return places.countries_in_profiles(_t(spark, tables, "geocodes"), catalogue, crosswalk=crosswalk)
 
 
 def cities_in_profiles(spark: SparkSession, tables: str) -> DataFrame:
@@ -89,13 +99,17 @@ def daily_geo_activity(
     first_day=activity.DEFAULT_FIRST_DAY,
     last_day=activity.DEFAULT_LAST_DAY,
     spellings: str = "one",
+    crosswalk: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Events per day and matched place, through the actor's stored profile location."""
+    """Events per day and matched place, through the actor's stored profile location.
+
+    ``crosswalk`` maps the geocoder's country codes to the catalogue's, such as CH to SZ.
+    """
     small = _catalog_small(spark, tables)
     return activity.daily_geo_activity(
         _t(spark, tables, "repo_events"),
         _t(spark, tables, "accounts"),
-        _links(spark, tables, spellings, small),
+        _links(spark, tables, spellings, small, crosswalk),
         first_day,
         last_day,
         places.links_bound(small, spellings),

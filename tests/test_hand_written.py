@@ -99,3 +99,16 @@ def test_files_below_a_relative_root_keep_their_path_and_text(spark, scratch, mo
     rows, rejects = tsv.load_events_tsv(spark, f"./{root}")
     assert [(r["path"], r["reponame"]) for r in rows.collect()] == [("day/parsed_events.tsv", "a\rb")]
     assert rejects.count() == 0
+
+
+def test_country_codes_follow_a_crosswalk(spark, scratch):
+    """The catalogue calls Switzerland SZ and China CH; the geocoder calls Switzerland CH."""
+    _write(spark, scratch, "geocodes", ["location", "data"], [("Schweiz", _geocode("CH", "country")), ("France", _geocode("FR", "country"))])
+    countries = [("FIPS:SZ", "Switzerland"), ("FIPS:CH", "China"), ("FIPS:FR", "France")]
+    lines = [(i, "CNTRY", json.dumps({"id": code, "name": name})) for i, (code, name) in enumerate(countries)]
+    _write(spark, scratch, "place_catalog", ["line_no", "category", "record"], lines)
+    found = lambda **options: {
+        r["profile_location"]: r["n_id"] for r in queries.countries_in_profiles(spark, scratch, **options).collect()
+    }
+    assert found() == {"Schweiz": "FIPS:CH", "France": "FIPS:FR"}
+    assert found(crosswalk={"CH": "SZ"}) == {"Schweiz": "FIPS:SZ", "France": "FIPS:FR"}

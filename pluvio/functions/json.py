@@ -8,8 +8,12 @@ null, never an error.
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # The parts of a geocoder result that the place matching reads.
 GEOCODE_SCHEMA = (
@@ -46,3 +50,23 @@ def component_has_type(components: Column, type_name: str) -> Column:
         ),
         F.lit(False),
     )
+
+
+@F.pandas_udf(T.BooleanType())
+def is_json(texts: pd.Series) -> pd.Series:
+    """Whether a text is exactly one JSON value, with nothing but white space around it; false for null.
+
+    Spark's own parsers stop after the first value, so they accept anything behind it.
+    """
+
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is no JSON value")
+
+    def holds(text: str | None) -> bool:
+        try:  # numbers stay text, so none is too long to convert
+            json.loads(text or "", parse_constant=refuse, parse_int=str, parse_float=str)
+        except ValueError:
+            return False
+        return True
+
+    return texts.map(holds).astype("bool")

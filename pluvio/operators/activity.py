@@ -152,3 +152,24 @@ def resolved_actor_rows(
     return per_location.join(fan_out, per_location["location"] == fan_out["profile_location"]).drop(
         "profile_location"
     )
+
+
+def best_place_activity(events: DataFrame, accounts: DataFrame, best_places: DataFrame) -> DataFrame:
+    """Events per day and best place (location, location_id) of the actor's profile location, over the whole log."""
+    per_actor = actor_counts(with_day(events.where(F.col("createdat").isNotNull())), ["day"])
+    placed = accounts.select("id", "location").join(best_places, "location").select("id", "location_id").distinct()
+    joined = per_actor.join(placed, per_actor["uid"] == placed["id"])
+    return joined.groupBy("day", "location_id").agg(F.sum("n").cast("bigint").alias("events"))
+
+
+def organization_activity(events: DataFrame, org_members: DataFrame) -> DataFrame:
+    """Events and active members per organization and day, over the whole log.
+
+    Events are counted per actor first, so neither a busy member nor a long list moves
+    single events to the join.
+    """
+    per_actor = actor_counts(with_day(events.where(F.col("createdat").isNotNull())), ["day"])
+    members = org_members.select("organization", F.explode("members").alias("uid")).where(F.col("uid").isNotNull()).distinct()
+    return per_actor.join(members, "uid").groupBy("organization", "day").agg(
+        F.sum("n").cast("bigint").alias("events"), F.count(F.lit(1)).alias("active_members")
+    )

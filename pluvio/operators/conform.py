@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pluvio.functions.json import is_json
 from pluvio.schemas import (
     ACCOUNT_LOGIN_LENGTH,
     EVENT_LENGTHS,
@@ -104,6 +105,24 @@ def conform_location_weather(location_weather: DataFrame) -> DataFrame:
     return w.select("id", F.explode(F.filter(arr, lambda x: x.isNotNull())).alias("problem"))
 
 
+def conform_lookup_tables(geocodes: DataFrame, org_members: DataFrame) -> DataFrame:
+    """Violations of the geocoder cache and the membership lists: null and repeated keys, data that is not JSON.
+
+    One row for each table_name, row_key (as text) and problem.
+    """
+    def key_problems(table: DataFrame, name: str, key: str) -> DataFrame:
+        problem = F.when(F.col(key).isNull(), "key_null").when(F.col("_key_rows") > 1, "key_duplicate")
+        rows = _key_counts(table, [key]).select(F.lit(name).alias("table_name"), F.col(key).cast("string").alias("row_key"), problem.alias("problem"))
+        return rows.where("problem IS NOT NULL")
+
+    broken = geocodes.where(F.col("data").isNotNull()).where(~is_json(F.col("data"))).select("location").distinct()
+    return (
+        key_problems(geocodes, "geocodes", "location")
+        .union(key_problems(org_members, "org_members", "organization"))
+        .union(broken.select(F.lit("geocodes"), "location", F.lit("data_not_json")))
+    )
+
+
 def conform_schema(df: DataFrame, schema: T.StructType, defaults: dict | None = None) -> DataFrame:
     """``df`` in the declared column order and types.
 

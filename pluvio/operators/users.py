@@ -116,6 +116,14 @@ def classify_profiles(candidates: DataFrame, profile_fetches: DataFrame) -> Data
     )
 
 
+def refetch_queue(events: DataFrame, candidates: DataFrame, profile_fetches: DataFrame, before) -> DataFrame:
+    """Candidates last answered earlier than ``before``: username, event_userid, last_answer and all their events."""
+    answers = latest_answers(profile_fetches).where(F.col("fetched_at") < F.lit(before).cast("timestamp_ntz"))
+    stale = candidates.withColumn("login_key", F.lower("username")).join(answers, "login_key")
+    active = events.groupBy("username").agg(F.count(F.lit(1)).alias("events"))
+    return stale.join(active, "username").select("username", "event_userid", F.col("fetched_at").alias("last_answer"), "events")
+
+
 def failed_attempts(candidates: DataFrame, profile_fetches: DataFrame) -> DataFrame:
     """Per candidate username, the number of recorded fetches of that login (any status)."""
     fetches = decoded_fetches(profile_fetches).groupBy("login_key").agg(F.count(F.lit(1)).alias("failed_attempts"))

@@ -8,6 +8,7 @@ all run on that partitioning, so no further exchange is planned.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,6 +54,41 @@ def first_measurements(weather_pages: DataFrame, max_readings: int | None = 25)
     )
 
 
+def effect_on_activity(observations: DataFrame) -> DataFrame:
+    """``effect`` of PRCP and of TAVG on ln(events), with a constant for every place and every weekday.
+
+    ``observations`` has location_id, weekday (0 to 6), events, prcp and tavg.  Differences
+    from the place's own means leave the place constants out, so least squares needs only the
+    products of nine columns, summed by Spark.  An effect that the observations leave open is null.
+    """
+    columns = [f"on_{day}" for day in range(7)] + ["PRCP", "TAVG", "activity"]
+    values = [(F.col("weekday") == day).cast("double") for day in range(7)]
+    values += [F.col("prcp").cast("double"), F.col("tavg").cast("double"), F.ln("events")]
+    place = Window.partitionBy("location_id")
+    apart = observations.select("location_id", *(v.alias(c) for v, c in zip(values, columns))).select(
+        "location_id", *((F.col(c) - F.avg(c).over(place)).alias(c) for c in columns)
+    )
+    pairs = [(a, b) for a in range(10) for b in range(a, 10)]
+    sums = apart.agg(
+        F.count(F.lit(1)).alias("observations"),
+        F.count_distinct("location_id").alias("places"),
+        *(F.coalesce(F.sum(F.col(columns[a]) * F.col(columns[b])), F.lit(0.0)).alias(f"s{a}_{b}") for a, b in pairs),
+    ).first()
+    products = np.zeros((10, 10))
+    for a, b in pairs:
+        products[a, b] = products[b, a] = sums[f"s{a}_{b}"]
+    scale = np.sqrt(np.diag(products)[:9])
+    scale[scale < 1e-9] = np.inf  # a column that never varies within a place
+    strengths, axes = np.linalg.eigh(products[:9, :9] / np.outer(scale, scale))
+    solid = strengths > 1e-10
+    solved = axes[:, solid] @ ((axes[:, solid].T @ (products[:9, 9] / scale)) / strengths[solid]) / scale
+    is_open = (np.abs(axes[:, ~solid]) > 1e-6).any(axis=1)
+    rows = [
+        (columns[at], None if is_open[at] else float(solved[at]), sums["observations"], sums["places"]) for at in (7, 8)
+    ]
+    return observations.sparkSession.createDataFrame(rows, "datatype string, effect double, observations long, places long")
+
+
 def preview_readings(weather_pages: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` ranked readings of every request."""
     return ranked_readings(weather_pages).where(F.col("rank") <= n).select(

@@ -24,13 +24,13 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pluvio.operators import conform, eventlog_upkeep, places, users, weather
+from pluvio.operators import conform, eventlog_upkeep, geocoding, places, users, weather
 from pluvio.plans import queries
 from pluvio.operators.ordering import next_ids, with_positions
 from pluvio.operators.sizing import checked_broadcast
 from pluvio.schemas import GEOCODES, PLACE_CATALOG
 from pluvio.session import build_session, materialize
-from pluvio.sources import catalog, fetch, intake, tsv
+from pluvio.sources import archive, catalog, fetch, intake, tsv
 from pluvio.sources.tables import read_table
 
 
@@ -161,6 +161,14 @@ def conform_tables(spark: SparkSession, tables: str, out: str) -> None:
         violations.write.mode("overwrite").parquet(f"{out}/violations/{name}")
         bad_ids = violations.select("id").distinct()
         table.join(bad_ids, table["id"].eqNullSafe(bad_ids["id"]), "left_semi").write.mode("overwrite").parquet(f"{out}/quarantine/{name}")
+    lookups = {"geocodes": "location", "org_members": "organization"}
+    found = materialize(conform.conform_lookup_tables(*(read_table(spark, tables, name) for name in lookups)), "lookup-violations")
+    found.write.mode("overwrite").parquet(f"{out}/violations/lookup_tables")
+    for name, key in lookups.items():
+        table = read_table(spark, tables, name)
+        bad = found.where(F.col("table_name") == name).select("row_key").distinct()
+        held = table.join(bad, table[key].cast("string").eqNullSafe(bad["row_key"]), "left_semi")
+        held.write.mode("overwrite").parquet(f"{out}/quarantine/{name}")
 
 
 def replace_event_days(spark: SparkSession, log: str, intake_root: str, days: list[dt.date], out: str) -> None:
@@ -206,16 +214,43 @@ def merge_geocodes(spark: SparkSession, cache: str, results: DataFrame, out: str
     (not yet geocoded); a cached result with data is kept.  The location stays the key; of
     several results for one, the latest counts.
     """
-    cached = spark.read.schema(GEOCODES).parquet(cache)
-    done = cached.where(F.col("data").isNotNull()).select("location")
     latest = results.groupBy("location").agg(F.max(F.struct(*GEOCODES.fieldNames()[1:])).alias("result"))
-    fresh = latest.select("location", "result.*").join(done, "location", "left_anti")
-    kept = cached.join(fresh.select("location"), "location", "left_anti")
     target = new_version_path(f"{out}/geocodes")
-    kept.unionByName(fresh).write.parquet(target)
+    geocoding.merged(spark.read.schema(GEOCODES).parquet(cache), latest.select("location", "result.*")).write.parquet(target)
     return target
 
 
+def geocode_locations(spark: SparkSession, tables: str, out: str) -> str:
+    """Write a new version of the geocoder cache with the recorded answers merged in.
+
+    Locations still without an answer are listed beside it.
+    """
+    target = new_version_path(f"{out}/geocodes")
+    merged = materialize(queries.geocode_locations(spark, tables), "geocodes")
+    merged.write.parquet(target)
+    pending = queries.pending_geocode_locations(spark, tables)
+    left = pending.join(merged.where("data IS NOT NULL"), "location", "left_anti")
+    materialize(left, "unanswered").write.mode("overwrite").parquet(f"{out}/geocode_unanswered")
+    return target
+
+
+def refresh_best_places(spark: SparkSession, tables: str, out: str) -> None:
+    """Replace the best place of each profile location and the crosswalk of country codes that follows from them."""
+    best = materialize(
+        geocoding.best_places(read_table(spark, tables, "geocodes"), read_table(spark, tables, "place_catalog")), "best-places"
+    )
+    best.select("location", "location_id").write.mode("overwrite").parquet(f"{out}/best_places")
+    codes = best.select("geocoder_code", "catalog_code").distinct()
+    codes.write.mode("overwrite").parquet(f"{out}/country_codes")
+
+
+def compact_push_events(spark: SparkSession, tables: str, out: str) -> None:
+    """Write the archive's push events as one intake file a day below ``out``/push_events, and the rejects beside them."""
+    rows, rejects = archive.push_events(read_table(spark, tables, "archive_events"))
+    archive.write_day_files(rows, f"{out}/push_events")
+    rejects.write.mode("overwrite").parquet(f"{out}/archive_rejects")
+
+
 def _record(spark: SparkSession, tables: str, name: str, answers: DataFrame, id_col: str, order: list[str]) -> None:
     """Append fetched answers to the recorded table ``name`` with ids that continue its own."""
     stored = read_table(spark, tables, name)
@@ -259,6 +294,9 @@ JOBS = {
     "enrich_weather": enrich_weather,
     "insert_weather_if_absent": insert_weather_if_absent,
     "conform_tables": conform_tables,
+    "geocode_locations": geocode_locations,
+    "refresh_best_places": refresh_best_places,
+    "compact_push_events": compact_push_events,
 }
 
 

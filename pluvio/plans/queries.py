@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 from pluvio.functions.numeric import measurement_decimal
 from pluvio.functions.text import exact_id_key, is_blank, prefer_non_empty
 from pluvio.functions.time import weekday_sunday0
-from pluvio.operators import activity, conform, eventlog, graph, places, users, weather
+from pluvio.operators import activity, conform, eventlog, geocoding, graph, places, users, weather
 from pluvio.operators.ordering import with_positions
 from pluvio.operators.sizing import checked_broadcast, fits
 from pluvio.session import materialize, scratch_path
 from pluvio.sources.catalog import catalog_place_names
 from pluvio.sources.snapshot import snapshot_roundtrip as roundtrip
-from pluvio.sources import catalog, pages
+from pluvio.sources import archive, catalog, pages
 from pluvio.sources.tables import read_table
 
 WEATHER_FIRST_DAY = dt.date(2020, 1, 6)
@@ -135,6 +135,17 @@ def daily_place_totals(
     return activity.place_totals(daily).select("day", "location_id", "location_name", "events")
 
 
+def daily_best_place_activity(spark: SparkSession, tables: str) -> DataFrame:
+    """Events per day and best-fitting place, with countries found by name instead of by clashing codes."""
+    best = geocoding.best_places(_t(spark, tables, "geocodes"), _t(spark, tables, "place_catalog"))
+    return activity.best_place_activity(_t(spark, tables, "repo_events"), _t(spark, tables, "accounts"), best)
+
+
+def organization_daily_activity(spark: SparkSession, tables: str) -> DataFrame:
+    """Daily events and active members of each organisation, through its stored membership list."""
+    return activity.organization_activity(_t(spark, tables, "repo_events"), _t(spark, tables, "org_members"))
+
+
 def weekday_activity_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Events per weekday and resolved place, with the number of active days behind each figure."""
     totals = daily_place_totals(spark, tables)
@@ -262,6 +273,19 @@ def profile_requests_needed(spark: SparkSession, tables: str) -> DataFrame:
     return users.failed_attempts(pending, _t(spark, tables, "profile_fetches"))
 
 
+def profile_refetch_queue(
+    spark: SparkSession, tables: str, as_of: dt.datetime = dt.datetime(2020, 5, 1), age_days: int = 14
+) -> DataFrame:
+    """Candidates whose latest profile answer is over ``age_days`` old at ``as_of``, most active first."""
+    events = _t(spark, tables, "repo_events")
+    candidates = users.first_candidates(events, _t(spark, tables, "accounts"))
+    before = as_of - dt.timedelta(days=age_days)
+    queue = users.refetch_queue(events, candidates, _t(spark, tables, "profile_fetches"), before)
+    return with_positions(queue, [F.desc("events"), F.asc("username")]).select(
+        "position", "username", "event_userid", "last_answer", "events"
+    )
+
+
 def enrich_users(spark: SparkSession, tables: str) -> DataFrame:
     """Stored accounts after merging every candidate's classified profile response."""
     merged, _ = users.merge_accounts(_t(spark, tables, "accounts"), users.profile_updates(_classified(spark, tables)))
@@ -320,6 +344,13 @@ def pending_geocode_locations(spark: SparkSession, tables: str) -> DataFrame:
     return per_location.join(done, "location", "left_anti")
 
 
+def geocode_locations(spark: SparkSession, tables: str) -> DataFrame:
+    """The geocoder cache after merging the latest recorded answer of every location still to geocode."""
+    pending = pending_geocode_locations(spark, tables).select("location")
+    answers = geocoding.answered(_t(spark, tables, "geocoder_answers")).join(pending, "location", "left_semi")
+    return geocoding.merged(_t(spark, tables, "geocodes"), answers)
+
+
 def unmatched_locations(spark: SparkSession, tables: str) -> DataFrame:
     """Locations of active accounts that match no catalogue place, with their activity."""
     per_actor = (
@@ -538,6 +569,19 @@ def rain_activity_fit(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def weather_effect_on_activity(spark: SparkSession, tables: str) -> DataFrame:
+    """How precipitation and mean temperature move daily activity over all places, place and weekday accounted for."""
+    value = lambda measure: F.max(F.when(F.col("datatype") == measure, F.col("value")))
+    measured = (
+        first_measurements(spark, tables, 25)
+        .groupBy("location_id", "day")
+        .agg(value("PRCP").alias("prcp"), value("TAVG").alias("tavg"))
+        .where("prcp IS NOT NULL AND tavg IS NOT NULL")
+    )
+    observed = daily_place_totals(spark, tables, "all").join(measured, ["location_id", "day"])
+    return weather.effect_on_activity(observed.withColumn("weekday", weekday_sunday0(F.col("day"))))
+
+
 # --- event log profiles -----------------------------------------------------------------
 
 
@@ -551,6 +595,11 @@ def event_type_daily_counts(spark: SparkSession, tables: str) -> DataFrame:
     return eventlog.event_type_daily_counts(_t(spark, tables, "repo_events"))
 
 
+def compact_push_events(spark: SparkSession, tables: str) -> DataFrame:
+    """The raw archive's push events with the fields that the event log keeps."""
+    return archive.push_events(_t(spark, tables, "archive_events"))[0]
+
+
 def duplicate_event_loads(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of event rows identical in everything but their id."""
     return eventlog.duplicate_loads(_t(spark, tables, "repo_events"))
@@ -589,6 +638,11 @@ def conform_location_weather(spark: SparkSession, tables: str) -> DataFrame:
     return conform.conform_location_weather(_t(spark, tables, "location_weather"))
 
 
+def conform_lookup_tables(spark: SparkSession, tables: str) -> DataFrame:
+    """Every violation of the geocoder cache's and the membership table's keys and JSON column."""
+    return conform.conform_lookup_tables(_t(spark, tables, "geocodes"), _t(spark, tables, "org_members"))
+
+
 # --- catalogue and geocoder cache -------------------------------------------------------
 
 

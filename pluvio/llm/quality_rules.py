@@ -1,8 +1,8 @@
 """Quality rules learned as a decision list from labelled documents.
 
 Sequential covering: grow a conjunction of thresholds that picks out low-quality documents,
-prune it on rows it was not grown on, keep it if it is precise there, set aside what it
-covers, and repeat.  The rules read as plain Spark conditions and run in their learned order.
+prune it on rows it was not grown on, keep it if it is precise and no product of chance, set
+aside what it covers, and repeat.  The rules read as plain Spark conditions and run in their learned order.
 """
 
 from __future__ import annotations
@@ -62,6 +62,23 @@ def _precision(rule: Rule, values: pd.DataFrame, bad: np.ndarray) -> float:
     return ((bad & covered).sum() + 1) / (covered.sum() + 2)
 
 
+def _counts(rule: Rule, values: pd.DataFrame, bad: np.ndarray, min_precision: float, n_tried: int) -> bool:
+    """Whether the rule is precise on the rows, and more so than the best of ``n_tried`` random rules.
+
+    The chance that random rows are bad as often as those covered is bounded by Chernoff's
+    inequality.  So a faultless rule needs few rows where bad ones are rare.
+    """
+    covered = _covered(rule, values)
+    n, share = covered.sum(), bad.mean()
+    precision = (bad & covered).sum() / max(n, 1)
+    if precision < min_precision or precision <= share:
+        return False
+    surprise = precision * np.log(precision / share)
+    if precision < 1:
+        surprise += (1 - precision) * np.log((1 - precision) / (1 - share))
+    return n * surprise > np.log(n_tried / 0.01)
+
+
 def learn_rules(
     values: pd.DataFrame,
     bad: np.ndarray,
@@ -71,29 +88,38 @@ def learn_rules(
 ) -> list[Rule]:
     """Ordered rules that single out ``bad`` rows by the columns of ``values``.
 
-    A third of the rows is kept for pruning.  Learning ends when no bad row is left or the next
-    rule is not precise enough on the pruning rows; with one class only there are no rules.
+    A third of the rows is kept for pruning.  A rule has to count on all rows together; if
+    it doesn't, the next one is grown without its first measure.  Learning ends when
+    no bad row or no measure is left; with one class only there are no rules.
     """
     bad = np.asarray(bad, bool)
     held_out = np.random.default_rng(1).random(len(values)) < 1 / 3
     grow, grow_bad = values[~held_out], bad[~held_out]
     prune, prune_bad = values[held_out], bad[held_out]
     rules: list[Rule] = []
-    while grow_bad.any() and not grow_bad.all():
+    usable = list(values)
+    while usable and grow_bad.any() and not grow_bad.all():
         rule: Rule = ()
         covered = np.ones(len(grow), bool)
         while len(rule) < max_conditions and not grow_bad[covered].all():
-            condition = _best_condition(grow[covered], grow_bad[covered], n_thresholds)
+            condition = _best_condition(grow.loc[covered, usable], grow_bad[covered], n_thresholds)
             if condition is None:
                 break
             # A stricter threshold replaces an earlier one on the same side.
             rule = (*(c for c in rule if c[:2] != condition[:2]), condition)
             covered = _covered(rule, grow)
-        while len(rule) > 1 and _precision(rule[:-1], prune, prune_bad) >= _precision(rule, prune, prune_bad):
-            rule = rule[:-1]
-        if not rule or _precision(rule, prune, prune_bad) < min_precision:
+        if not rule:
             break
+        left, left_bad = pd.concat([grow, prune]), np.append(grow_bad, prune_bad)
+        shorter = sorted((rule[:n] for n in range(1, len(rule) + 1)), key=lambda r: -_precision(r, prune, prune_bad))
+        n_tried = 2 * n_thresholds * values.shape[1]
+        first = rule[0].measure
+        rule = next((r for r in shorter if _counts(r, left, left_bad, min_precision, n_tried ** len(r))), ())
+        if not rule:
+            usable.remove(first)
+            continue
         rules.append(rule)
+        usable = list(values)
         grow_bad, grow = (x[~_covered(rule, grow)] for x in (grow_bad, grow))
         prune_bad, prune = (x[~_covered(rule, prune)] for x in (prune_bad, prune))
     return rules

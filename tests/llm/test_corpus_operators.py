@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -195,7 +196,7 @@ def test_text_stats_match_plain_counting():
 def labelled(spark):
     """Clean prose, and prose with a sign after every word or one line over and over."""
     rows = []
-    for at in range(3000):  # rules need some 35 held-out rows each to count as precise
+    for at in range(3000):
         text = prose(at, 60 + at % 90)
         text = text if at % 3 else text.replace(" ", "*** ") if at % 2 else "\n".join([text[:150]] * 20)
         rows.append((at, text, int(at % 3 > 0)))
@@ -212,6 +213,17 @@ def test_quality_rules_hold_on_documents_not_learned_from(labelled, docs, no_doc
     assert quality_rules.judge(docs.where("text IS NULL"), [], "doc_id").first().base_failed
 
 
+def test_quality_rules_are_learned_from_few_bad_labels():
+    pick = np.random.default_rng(4)
+    values = pd.DataFrame(pick.random((400, 3)), columns=["signs", "repeats", "length"])
+    bad = np.arange(400) < 60
+    values.loc[:29, "signs"] += 2
+    values.loc[30:59, "repeats"] += 2
+    rules = quality_rules.learn_rules(values, bad)
+    assert (np.any([quality_rules._covered(rule, values) for rule in rules], axis=0) == bad).all()
+    assert quality_rules.learn_rules(values[["length"]], bad) == []
+
+
 def test_weak_labels_find_quality_without_labels(labelled, docs, no_docs):
     scorer = weak_labels.fit_scorer(labelled.drop("quality"))
     scored = labelled.where("text IS NOT NULL").select("quality", weak_labels.good_chance(F.col("text"), scorer).alias("p"))

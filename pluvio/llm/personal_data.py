@@ -176,7 +176,7 @@ class Rewritten:
 
 
 def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
-    """Identifiers that show only once disguises are undone and that overlap none of ``plain``."""
+    """Identifiers that show only once disguises are undone: no span of ``plain`` of their kind covers them."""
     foreign = not text.isascii() and _FOREIGN.search(text)
     if not foreign and not _may_hide(text):
         return []
@@ -188,11 +188,12 @@ def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
     view.rewrite(_SPOKEN, lambda m: "@" if m[1] else ".")
     if view.text == text:
         return []
-    found, taken = [], sorted((start, end) for _, start, end in plain)
+    found, known = [], sorted(plain)
     for kind, start, end in plain_spans(view.text):
         start, end = view.source(start)[0], view.source(end - 1)[1]
-        before = bisect_right(taken, (end - 1, len(text) + 1))
-        if all(other_end <= start for _, other_end in taken[max(0, before - len(KINDS)) : before]):
+        # Spans of one kind don't overlap, so only the last one to start by here can cover this one.
+        before = bisect_right(known, (kind, start, len(text) + 1))
+        if not before or known[before - 1][0] != kind or known[before - 1][2] < end:
             found.append((kind, start, end))
     return found
 

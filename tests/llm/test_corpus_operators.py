@@ -180,6 +180,19 @@ def test_personal_data_in_plain_and_disguised_form(docs):
         assert row.f.plain == [] and row.f.disguised == []
 
 
+def test_disguised_identifiers_are_whole_where_a_part_is_plain():
+    for text, part, whole in [  # made up, with Cyrillic letters and a full-width digit
+        ("to jоhn@example.com now", "hn@example.com", "jоhn@example.com"),
+        ("to john@example.cоm now", "john@example.c", "john@example.cоm"),
+        ("at 192.168.1.1５ now", "192.168.1.1", "192.168.1.1５"),
+    ]:
+        plain = personal_data.plain_spans(text)
+        assert [text[a:b] for _, a, b in plain] == [part]
+        assert [text[a:b] for _, a, b in personal_data.disguised_spans(text, plain)] == [whole]
+    text = "ann@example.com, аnd 10.0.0.1"  # made up; the Cyrillic letter is in neither
+    assert personal_data.disguised_spans(text, personal_data.plain_spans(text)) == []
+
+
 def test_text_stats_match_plain_counting():
     for text in [*ODD_TEXTS, "a b c a b c d\na b\na b\n\n\n#$ A1.", prose(3, 50)]:
         words = [w for w in "".join(" " if c in " \t\n\v\f\r" else c for c in text or "").split(" ") if w]

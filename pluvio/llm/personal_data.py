@@ -95,7 +95,11 @@ _BRACKETED = re.compile(r"(?i) *[\[({<] *(at|dot) *[\])}>] *")
 _SPOKEN = re.compile(
     r"(?i)(?<=[a-z0-9])( +at +)(?=[a-z0-9-]{1,63}(?: +dot +[a-z0-9-]{1,63})+)|(?<=[a-z0-9])( +dot +)(?=[a-z0-9])"
 )
-_SPELLED = re.compile(rf"(?i)\b(?:plus[ -]+)?{_WORD}(?:[ ,-]+{_WORD}){{3,}}\b")
+_SPELLED = re.compile(rf"(?i)\b(?:plus[ -]+)?{_WORD}(?:[ ,-]+{_WORD})*+\b")
+# Between a short run of spelled digits and what shows that it is part of a number.
+_BETWEEN = r"[][(){}<> ,.-]{0,4}"
+_NUMBER_BEFORE = re.compile(rf"(?i)(?:[0-9]|\bdot|\b{_WORD}){_BETWEEN}\Z")
+_NUMBER_AFTER = re.compile(rf"(?i){_BETWEEN}(?:[0-9]|dot\b|{_WORD}\b)")
 
 
 def _may_hide(text: str) -> bool:
@@ -103,7 +107,9 @@ def _may_hide(text: str) -> bool:
     text = text.lower()
     if " dot " in text or _OPENED.search(text):
         return True
-    return not _DIGITS.keys().isdisjoint(text.replace("-", " ").replace(",", " ").split())
+    for mark in "-,.()[]{}<>":
+        text = text.replace(mark, " ")
+    return not _DIGITS.keys().isdisjoint(text.split())
 
 
 def _normal_character(char: str) -> str:
@@ -119,7 +125,12 @@ def _normal_character(char: str) -> str:
 
 
 def _spelled_digits(match: re.Match) -> str:
+    """Figures for a run of spelled digits; up to three count only beside a figure, a "dot" or another run."""
     words = re.split("[ ,-]+", match.group().lower())
+    if len(words) - (words[0] == "plus") < 4:
+        text, start, end = match.string, match.start(), match.end()
+        if not _NUMBER_AFTER.match(text, end) and not _NUMBER_BEFORE.search(text[max(0, start - 10) : start]):
+            return match.group()
     return "".join("+" if word == "plus" else _DIGITS[word] for word in words)
 
 

@@ -175,6 +175,13 @@ def test_personal_data_in_plain_and_disguised_form(docs):
         "call plus one two one two five five five zero one zero zero now": "plus one two one two five five five zero one zero zero",
     }.items():
         assert [text[a:b] for _, a, b in personal_data.disguised_spans(text, [])] == [hidden]
+    for text, hidden in {  # made up
+        "host one nine two dot one six eight dot one dot one is up": "one nine two dot one six eight dot one dot one",
+        "host 10.0.zero.seven is up": "10.0.zero.seven",
+        "call +1 555 one two three 4567 now": "+1 555 one two three 4567",
+        "call plus one (two one two) 555 0100 now": "plus one (two one two) 555 0100",
+    }.items():
+        assert [text[a:b] for _, a, b in personal_data.disguised_spans(text, personal_data.plain_spans(text))] == [hidden]
     assert personal_data.disguised_spans("We met at noon. The dot was one of three, at two.", []) == []
     for row in docs.select("text", personal_data.find_personal_data(F.col("text")).alias("f")).collect():
         assert row.f.plain == [] and row.f.disguised == []

@@ -153,13 +153,20 @@ def test_patience_alignment_keeps_order_and_deletes_from_the_later_document(docs
 
 
 def test_mixture_stays_within_a_block_of_its_targets(docs, no_docs):
-    counts = mixing.cycle_counts({"a": 0.55, "b": 0.3, "c": 0.1, "d": 0.05}, 97)
-    served = Counter()
-    for at, (source, _, slot) in enumerate(mixing.cycle_schedule(counts), 1):
-        served[source] += 1
-        assert slot == at - 1 and all(abs(served[s] - at * n / 97) < 1 for s, n in counts.items())
-    placed = mixing.mixed(docs, {"s0": 2, "s1": 1}, block_chars=500, cycle=10).select("document.*", "block", "slot").collect()
+    for weights in (
+        {"a": 0.55, "b": 0.3, "c": 0.1, "d": 0.05},
+        {"large": 0.5, **{f"s{at}": 0.5 / 19 for at in range(19)}},
+        {"large": 0.9, **{f"s{at}": 0.1 / 1200 for at in range(1200)}},
+    ):
+        total, length = sum(weights.values()), 3000
+        slots = mixing.schedule(weights, {source: int(length * w / total) + 2 for source, w in weights.items()})
+        assert set(range(length)) <= set(np.concatenate(list(slots.values())).tolist())
+        for source, weight in weights.items():
+            served = np.bincount(slots[source], minlength=length)[:length]
+            assert served.max() <= 1 and (abs(served.cumsum() - np.arange(1, length + 1) * weight / total) < 1 + 1e-9).all()
+    placed = mixing.mixed(docs, {"s0": 2, "s1": 1}, block_chars=500).select("document.*", "block", "slot", "position").collect()
     assert len(placed) == docs.count() and {r.slot for r in placed} != {0}
+    assert len({r.slot for r in placed}) == len({(r.source or "", r.block) for r in placed})
     assert mixing.mixed(no_docs).count() == 0
 
 

@@ -39,14 +39,19 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables: st
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """All documents, stored in an order that holds every source at its target weight."""
-    placed = mixing.mixed(docs).repartitionByRange("slot").sortWithinPartitions("slot")
+    placed = mixing.mixed(docs).repartitionByRange("slot").sortWithinPartitions("slot", "position")
     return placed.select("document.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """doc_id and source with the SentencePiece ids of every whole text."""
-    ids = sentencepieces.encode(F.col("text"), sentencepiece_model())
-    return docs.select("doc_id", "source", ids.alias("token_ids"))
+    """doc_id and source with the place in the mixture and the SentencePiece ids of every whole text.
+
+    Stored files are not read back in order, so the mixture, which is the same for the same
+    documents, is worked out again: ordering by slot, then position, gives it.
+    """
+    ids = sentencepieces.encode(F.col("document.text"), sentencepiece_model())
+    placed = mixing.mixed(docs.select("doc_id", "source", "text"))
+    return placed.select("document.doc_id", "document.source", "slot", "position", ids.alias("token_ids"))
 
 
 STAGES = [

@@ -283,3 +283,6 @@ def test_pipeline_keeps_clean_documents(spark, small):
         assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
     tokens = corpus_pipeline.tokenize(spark, docs, small).toPandas()
     assert 50 < len(tokens) and tokens.doc_id.is_unique and tokens.token_ids.map(len).min() > 0
+    placed = mixing.mixed(docs.repartition(3)).select("document.doc_id", "slot", "position").toPandas()
+    in_order = [table.sort_values(["slot", "position"]).doc_id.tolist() for table in (tokens, placed)]
+    assert in_order[0] == in_order[1] and not tokens.duplicated(["slot", "position"]).any()

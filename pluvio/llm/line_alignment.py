@@ -5,6 +5,10 @@ nearest earlier holder if the line is rare, the first holder if it is common.  S
 line is looked at, yet a line in a million documents makes a million pairs, not their square.
 Each pair is aligned with patience diff on line hashes, and the aligned common blocks go from
 the later document.  The first document to hold a block always keeps it.
+
+Alignment leaves passages that moved, that occur more than once or that consist of short
+lines.  So runs of lines are also looked up among those of all earlier documents, each run
+just long enough to count as a block; together they cover every common block.
 """
 
 from __future__ import annotations
@@ -87,17 +91,99 @@ def _aligned(min_size: int):
     return align
 
 
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 1 << 64)
+
+
+def block_runs(
+    hashes: np.ndarray, sizes: np.ndarray, min_size: int, min_line: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Keys, starts, ends (exclusive) and "is a short line" of the runs that decide what is repeated.
+
+    These are the shortest runs of at least ``min_size`` characters from and up to every line.
+    Any longer block is covered by those inside it.  Single lines of at least ``min_line``
+    characters that are shorter than a block come along as short lines.
+    """
+    n, places = len(sizes), np.arange(len(sizes))
+    reached = np.concatenate([[0], np.cumsum(sizes, dtype="int64")])
+    ends = np.searchsorted(reached, reached[:-1] + min_size)
+    ends = np.maximum(ends, places + 1)
+    starts = np.minimum(np.searchsorted(reached, reached[1:] - min_size, "right") - 1, places)
+    short = places[(sizes >= min_line) & (sizes < min_size)]
+    forward, backward = ends <= n, starts >= 0
+    spans = np.concatenate(
+        [
+            np.stack([places[forward], ends[forward]], 1),
+            np.stack([starts[backward], places[backward] + 1], 1),
+            np.stack([short, short + 1], 1),
+        ]
+    )
+    start, end = np.unique(spans, axis=0).T if len(spans) else spans.T
+    # Sums of hashes times rising powers of an odd number, shifted back to the start of the run.
+    with np.errstate(over="ignore"):
+        power, back = (np.cumprod(np.r_[np.uint64(1), np.full(n, x, "uint64")]) for x in (_BASE, _INVERSE))
+        sums = np.concatenate([np.zeros(1, "uint64"), np.cumsum(hashes.astype("uint64") * power[:n])])
+        keys = (sums[end] - sums[start]) * back[start] + (end - start).astype("uint64") * np.uint64(_INVERSE)
+    return keys.astype("int64"), start, end, reached[end] - reached[start] < min_size
+
+
+def _runs(min_size: int, min_line: int):
+    @F.pandas_udf("keys array<long>, starts array<int>, ends array<int>, short array<boolean>, again array<boolean>")
+    def find(hashes: pd.Series, sizes: pd.Series) -> pd.DataFrame:
+        rows = []
+        for of_lines, lengths in zip(hashes, sizes):
+            keys, start, end, short = block_runs(of_lines, lengths, min_size, min_line)
+            again = np.ones(len(keys), bool)
+            again[np.unique(keys, return_index=True)[1]] = False
+            rows.append((keys, start.astype("i4"), end.astype("i4"), short, again))
+        return pd.DataFrame(rows, columns=["keys", "starts", "ends", "short", "again"])
+
+    return find
+
+
+def _held_before(hashed: DataFrame, min_block: int, min_line: int, rare_at_most: int) -> DataFrame:
+    """doc_id and ``span`` of the runs that an earlier document holds; short lines only if common."""
+    found = hashed.select("doc_id", _runs(min_block, min_line)("hashes", "sizes").alias("runs"))
+    runs = found.select("doc_id", F.expr("inline(arrays_zip(runs.keys, runs.starts, runs.ends, runs.short, runs.again))"))
+    holders = runs.groupBy("keys").agg(F.min("doc_id").alias("first"), F.count_if(~F.col("again")).alias("holders"))
+    return (
+        runs.join(holders.where("holders > 1"), "keys")
+        .where(f"first < doc_id AND (NOT short OR holders > {rare_at_most})")
+        .select("doc_id", _span("starts", "ends"))
+    )
+
+
+def _span(start: str, end: str) -> Column:
+    return F.expr(f"shiftleft(bigint({start}), 32) + {end}").alias("span")
+
+
+def covered_places(spans: np.ndarray) -> np.ndarray:
+    """Numbers, rising, of the lines in any of the spans."""
+    starts, ends = spans >> 32, spans & 0xFFFFFFFF
+    opened = np.bincount(starts, minlength=ends.max() + 1) - np.bincount(ends)
+    return np.flatnonzero(opened.cumsum()).astype("i4")
+
+
+def _places(spans: str) -> Column:
+    @F.pandas_udf("array<int>")
+    def places(of_documents: pd.Series) -> pd.Series:
+        return of_documents.map(covered_places)
+
+    return places(spans)
+
+
 def lines(text: Column) -> Column:
     """Lines of ``text``, split at line feeds; a null text has none."""
     return F.coalesce(F.split(text, "\n"), F.array().cast("array<string>"))
 
 
 def repeated_lines(docs: DataFrame, min_block: int = 40, min_line: int = 20, rare_at_most: int = 8) -> DataFrame:
-    """doc_id and ``removed``: numbers (from 0) of lines in blocks aligned with an earlier document.
+    """doc_id and ``removed``: numbers (from 0) of lines in blocks that an earlier document has too.
 
     ``docs`` has doc_id and text; earlier means a smaller doc_id.  Only documents that lose
     lines are listed.  Lines of at least ``min_line`` characters propose partners; a block
-    counts from ``min_block`` characters on.  Rows without an id, and copies under one id,
+    counts from ``min_block`` characters on, and a single line from ``min_line`` on if more than
+    ``rare_at_most`` documents have it.  Rows without an id, and copies under one id,
     have no partner through each other.
     """
     hashed = docs.where("doc_id IS NOT NULL").select(
@@ -122,8 +208,11 @@ def repeated_lines(docs: DataFrame, min_block: int = 40, min_line: int = 20, rar
         pairs.join(one_each, "doc_id")
         .join(partners, "partner")
         .select("doc_id", F.explode(_aligned(min_block)("hashes", "earlier", "sizes")).alias("place"))
+        .select("doc_id", _span("place", "place + 1"))
+        .union(_held_before(one_each, min_block, min_line, rare_at_most))
         .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_set("place")).alias("removed"))
+        .agg(F.collect_set("span").alias("spans"))
+        .select("doc_id", _places("spans").alias("removed"))
     )
 
 

@@ -152,6 +152,37 @@ def test_patience_alignment_keeps_order_and_deletes_from_the_later_document(docs
     assert line_alignment.without_repeated_lines(no_docs).count() == 0
 
 
+def test_repeated_lines_go_wherever_and_however_often_they_occur(spark):
+    line, own = prose(20, 12), [prose(seed, 12) for seed in range(30, 50)]
+    menu = [f"item {at}" for at in range(12)]
+    texts = [
+        [line, own[0], line, *menu, "a common line of words"],
+        [line, own[1], line, own[2], line],
+        [own[3], *menu, own[4], *menu],
+        *([own[5 + at], "a common line of words", "short"] for at in range(9)),
+        [own[15], "a rare line of some words"],
+        [own[16], "a rare line of some words"],
+    ]
+    docs = spark.createDataFrame([(at, "\n".join(text)) for at, text in enumerate(texts)], "doc_id long, text string")
+    left = {r.document.doc_id: r.remaining.split("\n") for r in line_alignment.without_repeated_lines(docs).collect()}
+    assert left[0] == texts[0] and left[1] == own[1:3] and left[2] == own[3:5]
+    assert all(left[3 + at] == [own[5 + at], "short"] for at in range(9))
+    assert left[12] == texts[12] and left[13] == texts[13]
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_block_runs_cover_every_common_block(seed):
+    pick = np.random.default_rng(seed)
+    size_of = pick.integers(0, 30, 6)
+    earlier, later = pick.integers(0, 6, 40), pick.integers(0, 6, 40)
+    known = set(line_alignment.block_runs(earlier, size_of[earlier], 40, 40)[0].tolist())
+    runs = zip(*line_alignment.block_runs(later, size_of[later], 40, 40)[:3])
+    found = {at for key, start, end in runs if int(key) in known for at in range(start, end)}
+    parts = {tuple(earlier[a:b].tolist()) for a in range(40) for b in range(a + 1, 41)}
+    common = [(a, b) for a in range(40) for b in range(a + 1, 41) if tuple(later[a:b].tolist()) in parts]
+    assert found == {at for a, b in common if size_of[later[a:b]].sum() >= 40 for at in range(a, b)}
+
+
 def test_mixture_stays_within_a_block_of_its_targets(docs, no_docs):
     for weights in (
         {"a": 0.55, "b": 0.3, "c": 0.1, "d": 0.05},

@@ -6,13 +6,17 @@ reported by digest, so results can be compared without storing the corpus again.
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio.llm import (
+    byte_pairs,
     line_alignment,
+    merkle,
     minhash,
     mixing,
     neighbours,
@@ -21,11 +25,14 @@ from pluvio.llm import (
     repeated_passages,
     sentencepieces,
     token_counts,
+    vector_codes,
     weak_labels,
 )
+from pluvio.operators.skew import with_group_values
 from pluvio.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
+RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
 def sha256(text: Column) -> Column:
@@ -33,12 +40,17 @@ def sha256(text: Column) -> Column:
     return F.sha2(F.coalesce(text, F.lit("")), 256)
 
 
-def sentencepiece_model(folder: str | None = None) -> bytes:
-    """The serialized model from ``folder``, by default the one that TOKENIZER_DIR names."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], MODEL_FILE), "rb") as file:
+def tokenizer_file(name: str, folder: str | None = None) -> bytes:
+    """The contents of a file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
 
+def sentencepiece_model(folder: str | None = None) -> bytes:
+    """The serialized SentencePiece model."""
+    return tokenizer_file(MODEL_FILE, folder)
+
+
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents whose 2-word shingles agree to 80 %, and the document that each group keeps."""
     return minhash.near_duplicates(read_table(spark, tables, "documents"), words=2, percent=80)
@@ -143,3 +155,61 @@ def documents_by_quality_rules(spark: SparkSession, tables: str) -> DataFrame:
     return quality_rules.judge(docs, rules, "doc_id").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule"
     )
+
+
+def dataset_manifest(
+    spark: SparkSession, tables: str, tampered: Callable[[Column], Column] = lambda doc_id: F.crc32(doc_id.cast("string")) % 7 == 0
+) -> DataFrame:
+    """Merkle proof of every document, and whether its row still gives the dataset's root.
+
+    To show that a changed row is found out, the rows that ``tampered`` picks are verified with
+    one character more in n_chars than the manifest was built from.
+    """
+    docs = read_table(spark, tables, "documents")
+    digest = lambda n_chars: merkle.row_digest(*map(F.col, ("doc_id", "source", "lang")), n_chars, F.col("text"))
+    changed = F.when(tampered(F.col("doc_id")) & F.col("n_chars").isNotNull(), digest(F.col("n_chars") + 1))
+    rows = docs.select("doc_id", "lang", digest(F.col("n_chars")).alias("digest"), changed.alias("changed"))
+    seen = F.coalesce("row.changed", "leaf")
+    return (
+        merkle.manifest(rows, "digest", group="lang", order="doc_id")
+        .withColumn("folded_root", merkle.folded(seen, F.col("path")))
+        .select(
+            "row.doc_id",
+            "leaf",
+            "subroot",
+            "root",
+            merkle.proof_digest(F.col("path")).alias("proof_sha256"),
+            "folded_root",
+            (F.col("folded_root") == F.col("root")).alias("verified"),
+        )
+    )
+
+
+def byte_pair_round_trip(spark: SparkSession, tables: str) -> DataFrame:
+    """Number of byte-level BPE tokens of every document, with digests of the ids and of the bytes decoded from them."""
+    tokens = byte_pairs.encode_and_decode(F.col("text"), tokenizer_file(RANK_FILE))
+    return (
+        read_table(spark, tables, "documents")
+        .select("doc_id", tokens.alias("tokens"))
+        .select(
+            "doc_id",
+            F.size("tokens.ids").cast("long").alias("n_tokens"),
+            sha256(F.array_join("tokens.ids", ",")).alias("ids_sha256"),
+            F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
+        )
+    )
+
+
+def compressed_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Sixteen-byte code of every vector, its error and that of all vectors with its label, and a digest of the codebooks."""
+    vectors = read_table(spark, tables, "embeddings").select("vec_id", "embedding", "label")
+    coded, codebooks = vector_codes.compressed(vectors, parts=16, entries=64, rounds=2)
+    written = ",".join(str(component) for codebook in codebooks for entry in codebook for component in entry)
+    by_label = coded.groupBy("label").agg(F.sum("error").alias("label_error"), F.count(F.lit(1)).alias("size"))
+    return with_group_values(coded, by_label, "label", "size").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(written.encode()).hexdigest()).alias("codebooks_sha256"),
+    )

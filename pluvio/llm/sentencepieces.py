@@ -74,7 +74,7 @@ def _encoder(model: bytes) -> ChunkEncoder:
     return ChunkEncoder(model)
 
 
-def _slices(batches: Iterator[pd.Series], rows: int = 500) -> Iterator[pd.Series]:
+def in_slices(batches: Iterator[pd.Series], rows: int = 500) -> Iterator[pd.Series]:
     """The batches in pieces: ids take several times the room of their texts."""
     for texts in batches:
         for start in range(0, len(texts), rows):
@@ -87,7 +87,7 @@ def encode(text: Column, model: bytes) -> Column:
     @F.pandas_udf("array<int>")
     def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = _encoder(model)
-        for texts in _slices(batches):
+        for texts in in_slices(batches):
             yield texts.map(encoder.encode)
 
     return pieces(text)
@@ -103,7 +103,7 @@ def encode_and_decode(text: Column, model: bytes) -> Column:
     @F.pandas_udf("ids array<int>, decoded string")
     def round_trip(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(model)
-        for texts in _slices(batches):
+        for texts in in_slices(batches):
             ids = [encoder.encode(text) for text in texts]
             yield pd.DataFrame({"ids": ids, "decoded": [encoder.decode(x) for x in ids]})
 

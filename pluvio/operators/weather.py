@@ -9,7 +9,7 @@ all run on that partitioning, so no further exchange is planned.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pluvio.functions.numeric import measurement_decimal
@@ -107,16 +107,19 @@ def first_page_values(weather_pages: DataFrame) -> DataFrame:
     return readings.groupBy(*REQUEST, "datatype").agg(pick).select(*REQUEST, "datatype", F.col("f.value").alias("value"))
 
 
+def later_offsets() -> Column:
+    """Offsets of the pages that follow a decoded first page by its count: none without readings or a limit."""
+    return F.when(
+        (F.size("results") > 0) & (F.col("rs_limit") > 0) & (F.col("rs_count") > F.col("rs_limit")),
+        F.sequence(F.col("rs_limit") + 1, F.col("rs_count"), F.col("rs_limit")),
+    ).otherwise(F.array().cast("array<int>"))
+
+
 def pages_to_fetch(weather_pages: DataFrame) -> DataFrame:
     """Pages still to request per (location_id, day): a missing first page, or later pages its count implies."""
     requests = weather_pages.select(*REQUEST).distinct()
     firsts = latest_pages(weather_pages).where(F.col("page_offset") == 1)
-    has_rows = F.coalesce(F.size("results") > 0, F.lit(False))
-    later = F.when(
-        has_rows & (F.col("rs_limit") > 0) & (F.col("rs_count") >= F.col("rs_limit") + 1),
-        F.sequence(F.col("rs_limit") + 1, F.col("rs_count"), F.col("rs_limit")),
-    ).otherwise(F.array().cast("array<int>"))
-    planned = firsts.select(*REQUEST, later.alias("offsets"))
+    planned = firsts.select(*REQUEST, later_offsets().alias("offsets"))
     needed = requests.join(planned, list(REQUEST), "left").select(
         *REQUEST,
         F.explode(

@@ -258,9 +258,16 @@ def _record(spark: SparkSession, tables: str, name: str, answers: DataFrame, id_
     new_rows.write.mode("append").parquet(f"{tables}/{name}_appended")
 
 
-def fetch_weather(spark: SparkSession, tables: str, make_transport: Callable[[], fetch.Transport], **options) -> None:
-    """Request every page of the place-days whose weather is missing and record the answers below ``tables``."""
-    requests = queries.weather_requests_needed(spark, tables).select("location_id", "day")
+def fetch_weather(
+    spark: SparkSession,
+    tables: str,
+    make_transport: Callable[[], fetch.Transport],
+    first_day: dt.date = queries.WEATHER_FIRST_DAY,
+    last_day: dt.date = queries.WEATHER_LAST_DAY,
+    **options,
+) -> None:
+    """Request every page of the place-days whose weather is missing and record all answers below ``tables``."""
+    requests = queries.weather_requests_needed(spark, tables, first_day, last_day).select("location_id", "day")
     pages = fetch.fetch_all_pages(requests, make_transport, lambda df: materialize(df, "fetched-pages"), **options)
     _record(spark, tables, "weather_pages", pages, "page_id", ["fetched_at", "location_id", "day", "page_offset"])
 
@@ -314,18 +321,18 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     args.out = args.out or args.tables
     spark = build_session(f"pluvio-{args.job}")
+    span = {name: day for name, day in {"first_day": args.first_day, "last_day": args.last_day}.items() if day}
     if args.job == "load_new_files":
         load_new_files(spark, args.tables, args.root, args.out)
     elif args.job == "replace_event_days":
         replace_event_days(spark, args.log, args.root, args.days, args.out)
     elif args.job in FETCH_JOBS:
         module, factory = args.transport.split(":")
-        FETCH_JOBS[args.job](spark, args.tables, getattr(import_module(module), factory))
+        span = span if args.job == "fetch_weather" else {}
+        FETCH_JOBS[args.job](spark, args.tables, getattr(import_module(module), factory), **span)
     else:
-        kwargs = {}
-        if args.job in ("enrich_weather", "enrich_users"):
-            kwargs = {k: v for k, v in {"first_day": args.first_day, "last_day": args.last_day}.items() if v}
-        JOBS[args.job](spark, args.tables, args.out, **kwargs)
+        span = span if args.job in ("enrich_weather", "enrich_users") else {}
+        JOBS[args.job](spark, args.tables, args.out, **span)
 
 
 if __name__ == "__main__":

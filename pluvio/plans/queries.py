@@ -9,7 +9,7 @@ query promises.  Nothing is collected to the driver.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from pluvio.operators.sizing import checked_broadcast, fits
 from pluvio.session import materialize, scratch_path
 from pluvio.sources.catalog import catalog_place_names
 from pluvio.sources.snapshot import snapshot_roundtrip as roundtrip
-from pluvio.sources import archive, catalog, pages
+from pluvio.sources import archive, catalog, fetch, pages
 from pluvio.sources.tables import read_table
 
 WEATHER_FIRST_DAY = dt.date(2020, 1, 6)
@@ -419,9 +419,11 @@ def pending_weather_days(
     return weather.pending_days(daily, _t(spark, tables, "location_weather"))
 
 
-def weather_requests_needed(spark: SparkSession, tables: str) -> DataFrame:
+def weather_requests_needed(
+    spark: SparkSession, tables: str, first_day=WEATHER_FIRST_DAY, last_day=WEATHER_LAST_DAY
+) -> DataFrame:
     """Pending place-days without a recorded successful first page: the weather fetch's request list."""
-    pending = pending_weather_days(spark, tables)
+    pending = pending_weather_days(spark, tables, first_day, last_day)
     per_request = pending.groupBy("location_id", "day").agg(F.sum("count").cast("bigint").alias("events"))
     have = (
         _t(spark, tables, "weather_pages")
@@ -431,6 +433,28 @@ def weather_requests_needed(spark: SparkSession, tables: str) -> DataFrame:
     return per_request.join(have, ["location_id", "day"], "left_anti")
 
 
+def fetch_weather_pages(
+    spark: SparkSession,
+    tables: str,
+    first_day=WEATHER_FIRST_DAY,
+    last_day=WEATHER_LAST_DAY,
+    service: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Outcome of requesting every response page of the place-days that still need weather.
+
+    ``service`` answers page requests (see :func:`pluvio.sources.fetch.all_weather_pages`); by
+    default the recorded answers do, in the order in which they came.
+    """
+    place_days = pending_weather_days(spark, tables, first_day, last_day).select("location_id", "day").distinct()
+    recorded = _t(spark, tables, "weather_pages")
+    answers = fetch.all_weather_pages(
+        materialize(place_days, "place-days"),
+        service or (lambda requests: fetch.recorded_weather_pages(requests, recorded)),
+        lambda answers: materialize(answers, "page-answers"),
+    )
+    return fetch.page_outcomes(answers)
+
+
 def densify_measurements(spark: SparkSession, tables: str) -> DataFrame:
     """One PRCP and one TAVG row per pending place-day, gaps filled with empty markers."""
     return weather.densify(pending_weather_days(spark, tables), first_measurements(spark, tables, 25))

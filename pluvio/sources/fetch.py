@@ -9,11 +9,12 @@ shape of the recorded tables (``weather_pages``, ``profile_fetches``), so the re
 the pipeline reads fetched and recorded responses alike; the caller saves them
 before use, since Spark may run a task twice.
 
-Pacing: a request budget per second is divided evenly among the partitions, and each
-task waits between its own requests, retries included.  I/O errors are retried with a
-doubling backoff (100 ms, capped at 1 s, three attempts by default).  An HTTP error status
-is recorded as a row, not retried.  So is a request whose last attempt failed: its status
-is null and its body is the error, and the other answers of the task are kept.
+Pacing: each task waits between its requests, retries included, and there are no more tasks
+than requests allowed per second, so all of them together stay within the budget.  A request is
+repeated after an I/O error, and where the caller says so after a status that is no success, with a
+doubling wait (100 ms, capped at 1 s, three attempts by default).  Every answer is a row.  A request
+whose last attempt got none has one more row, with a null status and the error as its body, and
+the other answers of the task are kept.
 """
 
 from __future__ import annotations
@@ -24,10 +25,11 @@ from collections.abc import Callable, Iterator
 from typing import Protocol
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pluvio.operators.weather import pages_to_fetch
+from pluvio.operators.weather import later_offsets
+from pluvio.sources.pages import decoded_pages
 
 WEATHER_DATASET = "GHCND"
 WEATHER_PAGE_LIMIT = 25
@@ -44,37 +46,43 @@ class Transport(Protocol):
 
 
 class RetryPolicy:
-    """Attempts and backoff for I/O errors."""
+    """Attempts, waits between them, and the statuses that end a request; by default any does."""
 
-    def __init__(self, attempts: int = 3, first_delay: float = 0.1, max_delay: float = 1.0):
+    def __init__(
+        self, attempts: int = 3, first_delay: float = 0.1, max_delay: float = 1.0, until: tuple[int, ...] | None = None
+    ):
         self.attempts = attempts
         self.first_delay = first_delay
         self.max_delay = max_delay
+        self.until = until
 
-    def call(
+    def answers(
         self, transport: Transport, path: str, params: dict, wait: Callable[[], None], sleep: Callable[[float], None]
-    ) -> tuple[int | None, str, int]:
-        """(status, body, attempts used); ``wait`` runs before every attempt."""
-        delay, error = self.first_delay, ""
+    ) -> Iterator[tuple[int | None, str, int]]:
+        """(status, body, attempts so far) of each answer; ``wait`` runs before every attempt."""
+        delay = self.first_delay
         for attempt in range(1, self.attempts + 1):
             wait()
             try:
-                return *transport.get(path, params), attempt
+                status, body = transport.get(path, params)
+                yield status, body, attempt
+                if self.until is None or status in self.until:
+                    return
             except OSError as failure:
-                error = str(failure)
+                if attempt == self.attempts:
+                    yield None, str(failure), attempt
             if attempt < self.attempts:
                 sleep(delay)
                 delay = min(delay * 2, self.max_delay)
-        return None, error, self.attempts
 
 
 def _paced(interval: float, sleep: Callable[[float], None]) -> Callable[[], None]:
-    last = [0.0]
+    """Waits until ``interval`` seconds after the last call; the first call counts from now on."""
+    last = [time.monotonic()]
 
     def wait() -> None:
-        now = time.monotonic()
-        gap = last[0] + interval - now
-        if last[0] and gap > 0:
+        gap = last[0] + interval - time.monotonic()
+        if gap > 0:
             sleep(gap)
         last[0] = time.monotonic()
 
@@ -89,24 +97,31 @@ def _fetch(
     requests: DataFrame,
     address: Callable[[tuple], tuple[str, dict]],
     make_transport: Callable[[], Transport],
-    partitions: int = 8,
+    partitions: int | None = None,
     requests_per_second: float = 4.0,
     retry: RetryPolicy | None = None,
     sleep: Callable[[float], None] = time.sleep,
 ) -> DataFrame:
-    """``requests`` with the columns of ANSWER; ``address`` gives the path and parameters for a row."""
+    """``requests`` with the columns of ANSWER; ``address`` gives the path and parameters for a row.
+
+    A rate of 0 sets no limit.
+    """
     retry = retry or RetryPolicy()
+    if requests_per_second > 0:
+        partitions = min(partitions or 1_000, max(1, int(requests_per_second)))
+    partitions = partitions or 8
     interval = partitions / requests_per_second if requests_per_second > 0 else 0.0
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport, wait = make_transport(), _paced(interval, sleep)
         for batch in batches:
-            answers = []
-            for row in batch.itertuples(index=False):
-                status, body, attempts = retry.call(transport, *address(row), wait, sleep)
-                answers.append((_now(), status, body, attempts))
+            rows, answers = [], []
+            for at, row in enumerate(batch.itertuples(index=False)):
+                for answer in retry.answers(transport, *address(row), wait, sleep):
+                    rows.append(at)
+                    answers.append((_now(), *answer))
             fetched_at, status, body, attempts = zip(*answers) if answers else ((),) * 4
-            yield batch.assign(
+            yield batch.iloc[rows].assign(
                 fetched_at=list(fetched_at), status=pd.array(status, "Int32"), body=list(body), attempts=list(attempts)
             )
 
@@ -117,11 +132,12 @@ def _fetch(
 def fetch_weather_pages(
     requests: DataFrame, make_transport: Callable[[], Transport], limit: int = WEATHER_PAGE_LIMIT, **options
 ) -> DataFrame:
-    """Fetch one page per request row (location_id, day, page_offset) of daily readings.
+    """Fetch one page per request row (location_id, day, page_offset) of daily readings, until its status is 200.
 
-    Returns rows in ``weather_pages``' shape without page_id, plus the attempts used.
+    Returns every answer in ``weather_pages``' shape without page_id, plus the attempts so far.
     ``options`` are partitions, requests_per_second, retry and sleep.
     """
+    options.setdefault("retry", RetryPolicy(until=(200,)))
 
     def address(row: tuple) -> tuple[str, dict]:
         day = pd.Timestamp(row.day).date().isoformat()
@@ -139,21 +155,54 @@ def fetch_weather_pages(
     return _fetch(wanted, address, make_transport, **options)
 
 
+def recorded_weather_pages(requests: DataFrame, weather_pages: DataFrame, attempts: int = 3) -> DataFrame:
+    """What :func:`fetch_weather_pages` would return if ``weather_pages`` were the service.
+
+    The k-th attempt for a page gets its k-th recorded answer, by fetched_at, then page_id; an
+    attempt beyond the last one gets none.  Keeps the page_id of each answer.
+    """
+    page = ["location_id", "day", "page_offset"]
+    in_order = Window.partitionBy(*page).orderBy("fetched_at", "page_id")
+    answers = weather_pages.withColumn("attempts", F.row_number().over(in_order)).where(F.col("attempts") <= attempts)
+    tried = requests.select(*page, F.explode(F.sequence(F.lit(1), F.lit(attempts))).alias("attempts"))
+    answered = tried.join(answers, [*page, "attempts"], "left")
+    success = F.min(F.when(F.col("status") == 200, F.col("attempts"))).over(Window.partitionBy(*page))
+    return answered.withColumn("_success", success).where("_success IS NULL OR attempts <= _success").drop("_success")
+
+
+def all_weather_pages(
+    place_days: DataFrame, service: Callable[[DataFrame], DataFrame], save: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Every answer of ``service`` to requests for all pages of (location_id, day): first ones, then those their counts imply.
+
+    ``service`` answers requests (location_id, day, page_offset) as :func:`fetch_weather_pages`
+    does.  ``save`` stores answers and returns them read back; it runs after each round, so no
+    answer is used before it is stored and a recomputed task repeats no request.
+    """
+    firsts = save(service(place_days.select("location_id", "day", F.lit(1).alias("page_offset"))))
+    numbered = firsts if "page_id" in firsts.columns else firsts.withColumn("page_id", F.lit(None).cast("long"))
+    later = decoded_pages(numbered).select("location_id", "day", F.explode(later_offsets()).alias("page_offset"))
+    return firsts.unionByName(save(service(later)))
+
+
+def page_outcomes(answers: DataFrame) -> DataFrame:
+    """One row per requested page: requests sent, the last answer's status, and the page_id that succeeded."""
+    answered, success = F.col("status").isNotNull(), F.col("status") == 200
+    return answers.groupBy("location_id", "day", "page_offset").agg(
+        F.max("attempts").alias("attempts"),
+        F.max_by("status", F.when(answered, F.col("attempts"))).alias("status"),
+        F.max(F.when(success, F.col("page_id"))).alias("page_id"),
+    )
+
+
 def fetch_all_pages(
     first_requests: DataFrame,
     make_transport: Callable[[], Transport],
     save: Callable[[DataFrame], DataFrame],
     **options,
 ) -> DataFrame:
-    """First pages for (location_id, day) requests, then every later page their counts imply.
-
-    ``save`` stores a fetched DataFrame and returns it read back; it runs after each
-    round, so a recomputed task never repeats a request whose answer was used.
-    """
-    firsts = save(fetch_weather_pages(first_requests.withColumn("page_offset", F.lit(1)), make_transport, **options))
-    later = pages_to_fetch(firsts.withColumn("page_id", F.monotonically_increasing_id()))
-    rest = save(fetch_weather_pages(later, make_transport, **options))
-    return firsts.unionByName(rest)
+    """:func:`all_weather_pages` from the live service."""
+    return all_weather_pages(first_requests, lambda pages: fetch_weather_pages(pages, make_transport, **options), save)
 
 
 def fetch_profiles(

@@ -8,6 +8,7 @@ import json
 from pyspark.sql import functions as F
 
 from pluvio.operators import weather
+from pluvio.schemas import WEATHER_PAGES
 from pluvio.sources import fetch
 from pluvio.sources.catalog import typed_catalog
 
@@ -78,15 +79,15 @@ def test_weather_pages_follow_counts_and_retry(spark, scratch):
         requests_per_second=0,
         sleep=lambda s: None,
     )
-    got = {(r["location_id"], r["page_offset"]): (r["status"], r["attempts"]) for r in pages.collect()}
-    assert got == {
-        ("A", 1): (200, 2),
-        ("A", 26): (200, 2),
-        ("A", 51): (200, 2),
-        ("B", 1): (200, 1),
-        ("C", 1): (200, 1),
-        ("DOWN", 1): (503, 1),
-    }
+    got = sorted((r["location_id"], r["page_offset"], r["status"], r["attempts"]) for r in pages.collect())
+    assert got == [
+        ("A", 1, 200, 2),
+        ("A", 26, 200, 2),
+        ("A", 51, 200, 2),
+        ("B", 1, 200, 1),
+        ("C", 1, 200, 1),
+        *(("DOWN", 1, 503, attempt) for attempt in (1, 2, 3)),
+    ]
     recorded = pages.withColumn("page_id", F.monotonically_increasing_id())
     firsts = {r["location_id"]: r["rank"] for r in weather.first_measurements(recorded, None).where("datatype = 'PRCP'").collect()}
     assert firsts == {"A": 60, "B": 3}
@@ -118,8 +119,55 @@ def test_every_attempt_is_paced():
         def get(self, path, params):
             raise OSError("no route to host")
 
-    answer = fetch.RetryPolicy().call(Broken(), "data", {}, lambda: waits.append(1), lambda s: None)
-    assert answer == (None, "no route to host", 3) and len(waits) == 3
+    answers = list(fetch.RetryPolicy().answers(Broken(), "data", {}, lambda: waits.append(1), lambda s: None))
+    assert answers == [(None, "no route to host", 3)] and len(waits) == 3
+
+
+def test_tasks_together_keep_the_rate(spark):
+    logins = spark.createDataFrame([(f"user{n}",) for n in range(50)], "login string")
+    for rate, tasks in ((4.0, 4), (0.5, 1), (0, 8)):
+        assert fetch.fetch_profiles(logins, lambda: None, requests_per_second=rate).rdd.getNumPartitions() == tasks
+    slept = []
+    wait = fetch._paced(0.5, slept.append)
+    wait()
+    wait()
+    assert len(slept) == 2 and all(0.4 < gap <= 0.5 for gap in slept)  # a task's first request waits too
+
+
+def test_recorded_answers_play_the_service(spark):
+    page = lambda count, n: json.dumps({"metadata": {"resultset": {"offset": 1, "count": count, "limit": 2}}, "results": [{}] * n})
+    day = dt.date(2020, 1, 6)
+    # Made-up answers: (page_id, place, offset, minute, status, body), not in order.
+    recorded = [
+        (3, "A", 1, 5, 200, page(5, 2)), (1, "A", 1, 1, 503, ""), (9, "A", 1, 9, 200, page(99, 2)), (4, "A", 3, 6, 429, ""),
+        (5, "A", 5, 6, 200, "{}"), (6, "B", 1, 1, 503, ""), (7, "C", 1, 1, 500, ""), (8, "C", 1, 1, 500, ""), (10, "C", 1, 2, 500, ""),
+        (11, "C", 1, 3, 200, page(9, 2)), (12, "E", 1, 1, 200, page(9, 0)), (13, "F", 1, 1, 200, page(4, 2)), (14, "Z", 1, 1, 200, "{}"),
+    ]
+    pages = spark.createDataFrame(
+        [(i, place, day, offset, dt.datetime(2020, 5, 1, 0, minute), status, body) for i, place, offset, minute, status, body in recorded],
+        WEATHER_PAGES,
+    )
+    wanted = spark.createDataFrame([(place, day) for place in "ABCDEF"], "location_id string, day date")
+    stored = []
+
+    def save(answers):
+        stored.append(answers.count())
+        return answers
+
+    answers = fetch.all_weather_pages(wanted, lambda requests: fetch.recorded_weather_pages(requests, pages), save)
+    assert len(stored) == 2
+    got = sorted(tuple(r)[0:1] + tuple(r)[2:] for r in fetch.page_outcomes(answers).collect())
+    assert got == [
+        ("A", 1, 2, 200, 3),
+        ("A", 3, 3, 429, None),
+        ("A", 5, 1, 200, 5),
+        ("B", 1, 3, 503, None),
+        ("C", 1, 3, 500, None),
+        ("D", 1, 3, None, None),
+        ("E", 1, 1, 200, 12),
+        ("F", 1, 1, 200, 13),
+        ("F", 3, 3, None, None),
+    ]
 
 
 def test_weather_is_asked_in_metric_units(spark):

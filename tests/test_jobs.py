@@ -30,8 +30,12 @@ def test_enrich_weather_rerun_adds_nothing(spark, small, scratch):
 
 @pytest.fixture()
 def own_tables(small, scratch):
-    """A copy of the smallest tables that jobs may add results to."""
-    return shutil.copytree(small, f"{scratch}/own", copy_function=shutil.copyfile)
+    """A copy of the smallest tables that jobs may add results to, also where the tables are read-only."""
+    own = f"{scratch}/own"
+    os.makedirs(own)
+    for name in os.listdir(small):
+        shutil.copyfile(f"{small}/{name}", f"{own}/{name}")
+    return own
 
 
 def test_queries_see_stored_weather_and_events(spark, own_tables):

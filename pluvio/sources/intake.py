@@ -5,8 +5,8 @@ below it once; the stream's checkpoint records which files were taken, so a rest
 or a second run skips them (files renamed ``parsed_events.done.tsv`` and other names
 are never read).  Each micro-batch:
 
-1. stages its parsed records with their reader order in a batch folder,
-2. numbers records within their files and types them,
+1. puts the lines together to records and numbers them within their files,
+2. splits and types their fields,
 3. rejects a whole file when any record has a wrong field count or time,
 4. gives the accepted records serial ids after the largest id of the log and of
    earlier batches, increasing in (path, record_no),
@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pluvio.operators.ordering import next_ids
-from pluvio.sources.tsv import INTAKE_FILE_NAME, TSV_OPTIONS, TSV_SCHEMA, number_tagged, typed_records
+from pluvio.session import materialize
+from pluvio.sources.tsv import INTAKE_FILE_NAME, file_lines, numbered_records, typed_records
 from pluvio.streaming.batches import read_batches, write_batch
 
 LOADED_SCHEMA = (
@@ -34,26 +35,11 @@ LOADED_SCHEMA = (
 REJECT_SCHEMA = "path string, record_no bigint, problem string"
 
 
-def intake_stream(spark: SparkSession, root: str, file_name: str = INTAKE_FILE_NAME) -> DataFrame:
-    """A file stream of parsed records of every ``file_name`` below ``root``, tagged with their file."""
-    return (
-        spark.readStream.schema(TSV_SCHEMA)
-        .options(**TSV_OPTIONS)
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", file_name)
-        .format("csv")
-        .load(root)
-        .select("*", F.col("_metadata.file_path").alias("_file"))
-    )
-
-
 def load_batch(
     spark: SparkSession, batch: DataFrame, batch_id: int, root: str, log_max_id: int, sink: str, rejects: str
 ) -> None:
-    """Load one micro-batch of parsed records (see the module description)."""
-    staged_path = f"{sink}/_staged/batch={batch_id}"
-    batch.withColumn("_seq", F.monotonically_increasing_id()).write.mode("overwrite").parquet(staged_path)
-    typed = typed_records(number_tagged(spark.read.parquet(staged_path), root))
+    """Load one micro-batch of lines (see the module description)."""
+    typed = materialize(typed_records(numbered_records(batch, root)), "intake-records")
     bad_files = typed.where(F.col("problem").isNotNull()).select("path").distinct()
     good = typed.join(bad_files, "path", "left_anti").drop("problem")
     earlier = read_batches(spark, f"{sink}/_ids", "id bigint", before=batch_id).select("id")
@@ -78,7 +64,7 @@ def start_intake(
     """Start loading new intake files below ``root``; appended rows go to ``sink``, rejects to ``rejects``."""
     log_max_id = event_log.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
     writer = (
-        intake_stream(spark, root, file_name)
+        file_lines(spark.readStream, root, file_name)
         .writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(lambda batch, batch_id: load_batch(spark, batch, batch_id, root, log_max_id, sink, rejects))
     )

@@ -5,53 +5,39 @@ repolanguage, forkid, forkname.  An unquoted empty field is null, ``""`` is the
 empty string, a doubled quote inside quotes is one quote, and quoted fields may
 hold tabs and newlines.  ``createdat`` is a zone-less time with optional fraction.
 
-Files are read whole by one task each (quoted newlines make them unsplittable), so
-record numbers follow the reader's order within a file.
+Quotes may stand anywhere in a field and hold tabs and newlines, so whether a newline ends a
+record depends on the quotes before it.  Files are nevertheless read in blocks by many tasks: each
+block counts its quotes and the record starts it has in either case, a running sum over a file's
+few blocks then settles which case holds.  A blank line is a record, with one field.  A newline at
+the end of a file ends its last record.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from pluvio.operators.sizing import checked_broadcast
 from pluvio.schemas import EVENT_TSV_FIELDS
 from pluvio.session import materialize
 
 INTAKE_FILE_NAME = "parsed_events.tsv"
 
-# A never-occurring null marker keeps an unquoted empty field (null) apart from "" (empty).
-_NULL_MARKER = "\u0001"
 _TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
+# A field with the tab before it; possessive, so long fields need no deep recursion.
+_FIELD = r'\t((?:[^"\t]++|"(?:[^"]++|"")*+")*+)'
+_QUOTED = r'"((?:[^"]++|"")*+)"'
 
-TSV_SCHEMA = T.StructType(
-    [T.StructField(f, T.StringType()) for f in EVENT_TSV_FIELDS] + [T.StructField("_corrupt", T.StringType())]
-)
-
-TSV_OPTIONS = {
-    "sep": "\t",
-    "quote": '"',
-    "escape": '"',
-    "multiLine": "true",
-    "lineSep": "\n",  # so a carriage return within quotes stays one
-    "nullValue": _NULL_MARKER,
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt",
-    "encoding": "UTF-8",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
-
-def event_file_reader(spark: SparkSession, file_name: str = INTAKE_FILE_NAME):
-    """A DataFrame reader for intake files named exactly ``file_name`` anywhere below a root."""
-    return (
-        spark.read.schema(TSV_SCHEMA)
-        .options(**TSV_OPTIONS)
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", file_name)
-        .format("csv")
+_TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}  # a carriage return belongs to the text
+
+
+def file_lines(reader, root: str, file_name: str = INTAKE_FILE_NAME) -> DataFrame:
+    """Lines of the files named exactly ``file_name`` anywhere below ``root``, with their file and place.
+
+    ``reader`` is a session's ``read`` or ``readStream``.
+    """
+    lines = reader.format("text").options(**_TEXT_OPTIONS, pathGlobFilter=file_name).load(root)
+    return lines.select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line")
     )
 
 
@@ -72,55 +58,71 @@ def relative_path(file_uri: Column, root: str) -> Column:
     return F.when(F.startswith(path, F.lit(root + "/")), decoded).otherwise(outside)
 
 
-def numbered_records(raw: DataFrame, root: str) -> DataFrame:
-    """Parsed records with ``path`` (below ``root``) and ``record_no`` (1-based within the file).
-
-    ``raw`` must come from :func:`event_file_reader`.  The reader's order is frozen by a
-    table written before numbering, so a recomputed task cannot renumber records.
-    """
-    tagged = materialize(
-        raw.select(
-            "*",
-            F.col("_metadata.file_path").alias("_file"),
-            F.monotonically_increasing_id().alias("_seq"),
+def numbered_records(lines: DataFrame, root: str) -> DataFrame:
+    """``path`` (below ``root``), ``record_no`` (1-based within the file) and text of each ``record`` in ``lines``."""
+    placed = lines.withColumn("at", F.monotonically_increasing_id())
+    quotes = F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit("")))
+    before = Window.partitionBy("file", "block").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = Window.partitionBy("file", "block").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    counted = placed.withColumn("quotes", quotes).withColumn(
+        "closed", F.coalesce(F.sum("quotes").over(before), F.lit(0)) % 2 == 0  # if the block starts outside of quotes
+    )
+    in_block = materialize(
+        counted.withColumn("starts_closed", F.count_if("closed").over(so_far)).withColumn(
+            "starts_open", F.count_if(~F.col("closed")).over(so_far)
         ),
-        "intake-records",
+        "intake-lines",
     )
-    return number_tagged(tagged, root)
-
-
-def number_tagged(tagged: DataFrame, root: str) -> DataFrame:
-    """Number materialised records tagged with their file (``_file``) and reader order (``_seq``)."""
-    first = checked_broadcast(tagged.groupBy("_file").agg(F.min("_seq").alias("_first")))
-    return tagged.join(first, "_file").select(
-        relative_path(F.col("_file"), root_path(tagged.sparkSession, root)).alias("path"),
-        (F.col("_seq") - F.col("_first") + 1).cast("bigint").alias("record_no"),
-        *EVENT_TSV_FIELDS,
-        "_corrupt",
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (
+        in_block.groupBy("file", "block")
+        .agg(F.sum("quotes").alias("quotes"), F.max("starts_closed").alias("if_closed"), F.max("starts_open").alias("if_open"))
+        .withColumn("open", F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2 == 1)
+        .withColumn("starts", F.when(F.col("open"), F.col("if_open")).otherwise(F.col("if_closed")))
+        .select("file", "block", "open", F.coalesce(F.sum("starts").over(earlier), F.lit(0)).alias("records_before"))
     )
-
-
-def typed_records(numbered: DataFrame) -> DataFrame:
-    """Numbered records with a typed createdat and a ``problem`` (null for a well-formed record)."""
-    ts = F.col("createdat").try_cast("timestamp_ntz")
-    problem = (
-        F.when(F.col("_corrupt").isNotNull(), F.lit("field_count"))
-        .when(~F.coalesce(F.col("createdat").rlike(_TIME_PATTERN), F.lit(False)) | ts.isNull(), F.lit("bad_time"))
+    starts_here = F.when(F.col("open"), F.col("starts_open")).otherwise(F.col("starts_closed"))
+    numbered = in_block.join(blocks, ["file", "block"]).select(
+        "file",
+        (F.col("records_before") + starts_here).alias("record_no"),
+        ((F.col("closed") != F.col("open")) & (F.col("quotes") % 2 == 0)).alias("whole"),
+        "block",
+        "at",
+        "line",
+    )
+    # Only records of several lines have to be put together.
+    pieces = F.array_sort(F.collect_list(F.struct("block", "at", "line")))
+    joined = numbered.where("NOT whole").groupBy("file", "record_no").agg(
+        F.array_join(F.transform(pieces, lambda piece: piece["line"]), "\n").alias("record")
     )
-    return numbered.select(
+    records = numbered.where("whole").select("file", "record_no", F.col("line").alias("record")).union(joined)
+    path = relative_path(F.col("file"), root_path(lines.sparkSession, root))
+    return records.select(path.alias("path"), F.col("record_no").cast("bigint").alias("record_no"), "record")
+
+
+def _field(raw: Column) -> Column:
+    """The value of a field as written in the file."""
+    unquoted = F.replace(F.regexp_replace(raw, _QUOTED, "$1"), F.lit('""'), F.lit('"'))
+    return F.when(raw != "", F.when(F.contains(raw, F.lit('"')), unquoted).otherwise(raw))
+
+
+def typed_records(records: DataFrame) -> DataFrame:
+    """Event fields of numbered records, with createdat as a time, and a ``problem`` (null for a well-formed one)."""
+    with_tab = F.concat(F.lit("\t"), "record")
+    split = records.select("path", "record_no", with_tab.alias("text"), F.regexp_extract_all(with_tab, F.lit(_FIELD), F.lit(1)).alias("raw"))
+    # An unclosed quote leaves a part of the record in no field.
+    whole = F.length(F.array_join("raw", "\t")) + 1 == F.length("text")
+    fields = {name: _field(F.get("raw", F.lit(at))) for at, name in enumerate(EVENT_TSV_FIELDS)}
+    time = fields.pop("createdat")
+    found = split.select(
         "path",
         "record_no",
-        "type",
-        ts.alias("createdat"),
-        "repoid",
-        "reponame",
-        "userid",
-        "username",
-        "repolanguage",
-        "forkid",
-        "forkname",
-        problem.alias("problem"),
-    )
+        (whole & (F.size("raw") == len(EVENT_TSV_FIELDS))).alias("complete"),
+        time.alias("time"),
+        *(value.alias(name) for name, value in fields.items()),
+    ).withColumn("createdat", F.when(F.col("time").rlike(_TIME_PATTERN), F.col("time").try_cast("timestamp_ntz")))
+    problem = F.when(~F.col("complete"), "field_count").when(F.col("createdat").isNull(), "bad_time")
+    return found.select("path", "record_no", "type", "createdat", *EVENT_TSV_FIELDS[2:], problem.alias("problem"))
 
 
 def load_events_tsv(spark: SparkSession, root: str, file_name: str = INTAKE_FILE_NAME) -> tuple[DataFrame, DataFrame]:
@@ -129,7 +131,7 @@ def load_events_tsv(spark: SparkSession, root: str, file_name: str = INTAKE_FILE
     rows: path, record_no and the typed event fields of each well-formed record.
     rejects: path, record_no and problem ('field_count' or 'bad_time') of the others.
     """
-    typed = typed_records(numbered_records(event_file_reader(spark, file_name).load(root), root))
+    typed = typed_records(numbered_records(file_lines(spark.read, root, file_name), root))
     rows = typed.where(F.col("problem").isNull()).drop("problem")
     rejects = typed.where(F.col("problem").isNotNull()).select("path", "record_no", "problem")
     return rows, rejects

@@ -78,10 +78,20 @@ def user_candidates(
 
 
 def first_candidates(
-    events: DataFrame, accounts: DataFrame, first_day=DEFAULT_FIRST_DAY, last_day=DEFAULT_LAST_DAY
+    events: DataFrame,
+    accounts: DataFrame,
+    first_day=DEFAULT_FIRST_DAY,
+    last_day=DEFAULT_LAST_DAY,
+    answered: DataFrame | None = None,
 ) -> DataFrame:
-    """One candidate per non-null username over the whole span, at its earliest day: username, event_userid, day."""
+    """One candidate per non-null username over the whole span, at its earliest day: username, event_userid, day.
+
+    Usernames in ``answered`` are left out.  Their answer may have given no account for the
+    event's userid, so the accounts alone do not tell.
+    """
     cands = user_candidates(events, accounts, first_day, last_day, include_unknown=True).where(F.col("username").isNotNull())
+    if answered is not None:
+        cands = cands.join(answered.select("username"), "username", "left_anti")
     first = F.min(F.struct("day", "userid")).alias("f")
     return cands.groupBy("username").agg(first).select(
         "username", F.col("f.userid").alias("event_userid"), F.col("f.day").alias("day")

@@ -19,6 +19,7 @@ import datetime as dt
 import time
 import uuid
 from collections.abc import Callable, Sequence
+from functools import partial
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,7 @@ from pluvio.operators.ordering import next_ids, with_positions
 from pluvio.operators.sizing import checked_broadcast
 from pluvio.schemas import GEOCODES, PLACE_CATALOG
 from pluvio.session import build_session, materialize
-from pluvio.sources import archive, catalog, fetch, intake, tsv
+from pluvio.sources import archive, catalog, fetch, intake, runs, tsv
 from pluvio.sources.tables import read_table
 
 
@@ -82,12 +83,13 @@ def enrich_users(
     """Classify recorded profiles of candidate actors and write a new accounts version.
 
     Rejects (non-integer ids, login clashes) and candidates whose fetches all failed are
-    written beside it.  Merging the same responses again gives the same accounts, so a
-    rerun against the new version refetches no resolved user.
+    written beside it.  Answered usernames are recorded, so no later run has them as candidates,
+    even if their answer gave no account.
     """
     accounts = read_table(spark, tables, "accounts", out)
     fetches = read_table(spark, tables, "profile_fetches")
-    cands = users.first_candidates(read_table(spark, tables, "repo_events"), accounts, first_day, last_day)
+    answered = read_table(spark, tables, "answered_users", out)
+    cands = users.first_candidates(read_table(spark, tables, "repo_events"), accounts, first_day, last_day, answered)
     classified = materialize(users.classify_profiles(cands, fetches), "classified-profiles")
     merged, rejects = users.merge_accounts(accounts, users.profile_updates(classified))
     target = new_version_path(f"{out}/accounts")
@@ -95,6 +97,8 @@ def enrich_users(
     rejects.write.mode("overwrite").parquet(f"{out}/accounts_rejects")
     failed = users.failed_attempts(classified.where(F.col("code").isNull()).select("username", "event_userid", "day"), fetches)
     failed.write.mode("overwrite").parquet(f"{out}/profile_fetch_failures")
+    newly_answered = classified.where(F.col("code").isNotNull()).select("username", F.col("code").alias("statuscode"), "fetched_at")
+    newly_answered.write.mode("append").parquet(f"{out}/answered_users_appended")
     return target
 
 
@@ -193,19 +197,39 @@ def replace_event_days(spark: SparkSession, log: str, intake_root: str, days: li
     )
 
 
-def load_new_files(spark: SparkSession, tables: str, root: str, out: str) -> None:
-    """Load every not-yet-loaded intake file below ``root``; the checkpoint below ``out`` remembers files."""
+def load_new_files(spark: SparkSession, tables: str, root: str, out: str, checkpoint: str | None = None) -> None:
+    """Load every not-yet-loaded intake file below ``root``; the checkpoint, by default below ``out``, remembers files."""
     query = intake.start_intake(
         spark,
         root,
         read_table(spark, tables, "repo_events"),
         f"{out}/repo_events_appended",
         f"{out}/intake_rejects",
-        f"{out}/_intake_checkpoint",
+        checkpoint or f"{out}/_intake_checkpoint",
     )
     query.awaitTermination()
 
 
+def refresh_weather_report(spark: SparkSession, tables: str, root: str, store: str) -> DataFrame:
+    """Bring everything up to date, from new intake files below ``root`` to stored weather, and return the report.
+
+    ``tables`` is never changed: results go to ``store``, where they become visible together when
+    all jobs are done.  Another run goes on from there, or from the job where this one stopped.
+    """
+    run = runs.open_run(spark, store, tables)
+    steps: dict[str, Callable[[], object]] = {
+        "load_new_files": lambda: load_new_files(spark, run, root, run, f"{store}/_intake_checkpoint")
+    }
+    for job in (enrich_users, geocode_locations, refresh_place_catalog, refresh_place_matches, enrich_weather):
+        steps[job.__name__] = partial(job, spark, run, run)
+    for name, step in steps.items():
+        if not runs.is_done(spark, run, name):
+            step()
+            runs.mark_done(spark, run, name)
+    runs.finish(spark, run)
+    return queries.precipitation_report(spark, run)
+
+
 def merge_geocodes(spark: SparkSession, cache: str, results: DataFrame, out: str) -> str:
     """Write a new version of the geocoder cache with new results merged in; returns its folder.
 
@@ -309,29 +333,33 @@ JOBS = {
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Run one pluvio job over a tables folder.")
-    parser.add_argument("job", choices=sorted([*JOBS, *FETCH_JOBS, "load_new_files", "replace_event_days"]))
+    parser.add_argument("job", choices=sorted([*JOBS, *FETCH_JOBS, "load_new_files", "refresh_weather_report", "replace_event_days"]))
     parser.add_argument("--tables", help="folder holding one Parquet dataset per table")
     parser.add_argument("--out", help="folder receiving the job's tables; by default the tables folder")
     parser.add_argument("--transport", help="package.module:factory of the service client (fetch jobs)")
     parser.add_argument("--first-day", type=dt.date.fromisoformat)
     parser.add_argument("--last-day", type=dt.date.fromisoformat)
-    parser.add_argument("--root", help="archive root holding intake files (load_new_files, replace_event_days)")
+    parser.add_argument("--root", help="archive root holding intake files (load_new_files, refresh_weather_report, replace_event_days)")
+    parser.add_argument("--categories", nargs="+", choices=sorted(CATALOG_FOLDERS), help="kinds of places (refresh_place_catalog, fetch_places)")
     parser.add_argument("--log", help="day-partitioned event log to reload days of (replace_event_days)")
     parser.add_argument("--days", nargs="*", type=dt.date.fromisoformat, default=[], help="days to reload")
     args = parser.parse_args(argv)
     args.out = args.out or args.tables
     spark = build_session(f"pluvio-{args.job}")
     span = {name: day for name, day in {"first_day": args.first_day, "last_day": args.last_day}.items() if day}
+    kinds = {"categories": tuple(args.categories)} if args.categories else {}
     if args.job == "load_new_files":
         load_new_files(spark, args.tables, args.root, args.out)
+    elif args.job == "refresh_weather_report":
+        refresh_weather_report(spark, args.tables, args.root, args.out).write.mode("overwrite").parquet(f"{args.out}/precipitation_report")
     elif args.job == "replace_event_days":
         replace_event_days(spark, args.log, args.root, args.days, args.out)
     elif args.job in FETCH_JOBS:
         module, factory = args.transport.split(":")
-        span = span if args.job == "fetch_weather" else {}
+        span = {"fetch_weather": span, "fetch_places": kinds}.get(args.job, {})
         FETCH_JOBS[args.job](spark, args.tables, getattr(import_module(module), factory), **span)
     else:
-        span = span if args.job in ("enrich_weather", "enrich_users") else {}
+        span = {"enrich_weather": span, "enrich_users": span, "refresh_place_catalog": kinds}.get(args.job, {})
         JOBS[args.job](spark, args.tables, args.out, **span)
 
 

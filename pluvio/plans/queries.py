@@ -258,7 +258,9 @@ def user_candidates(
 
 
 def _classified(spark: SparkSession, tables: str) -> DataFrame:
-    cands = users.first_candidates(_t(spark, tables, "repo_events"), _t(spark, tables, "accounts"))
+    cands = users.first_candidates(
+        _t(spark, tables, "repo_events"), _t(spark, tables, "accounts"), answered=_t(spark, tables, "answered_users")
+    )
     return users.classify_profiles(cands, _t(spark, tables, "profile_fetches"))
 
 

@@ -166,6 +166,15 @@ ORG_MEMBERS = T.StructType(
     ]
 )
 
+# Usernames whose profile was answered, whatever became of the answer.
+ANSWERED_USERS = T.StructType(
+    [
+        T.StructField("username", T.StringType()),
+        T.StructField("statuscode", T.IntegerType()),
+        T.StructField("fetched_at", T.TimestampNTZType()),
+    ]
+)
+
 # Declared schema of every stored table, by table name.
 TABLE_SCHEMAS = {
     "repo_events": REPO_EVENTS,
@@ -178,4 +187,5 @@ TABLE_SCHEMAS = {
     "location_weather": LOCATION_WEATHER,
     "repositories": REPOSITORIES,
     "org_members": ORG_MEMBERS,
+    "answered_users": ANSWERED_USERS,
 }

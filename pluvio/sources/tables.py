@@ -6,11 +6,14 @@ filters into the Parquet scan.
 
 Jobs never change that dataset.  They store a merged table as a new version beside it
 (``<name>/version=*``) and new rows in a folder of their own (``<name>_appended``).
-Readers take the newest complete version and all appended rows.
+Readers take the newest complete version and all appended rows.  The folder of a run
+(:mod:`pluvio.sources.runs`) names the folders that its tables start from instead of holding them.
 """
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pluvio.schemas import TABLE_SCHEMAS
@@ -30,7 +33,11 @@ TABLES = (
 )
 #: Tables that jobs store new versions of, and those that jobs append rows to.
 VERSIONED = ("accounts", "geocodes", "place_catalog")
-APPENDED = ("repo_events", "location_weather", "weather_pages", "profile_fetches")
+APPENDED = ("repo_events", "location_weather", "weather_pages", "profile_fetches", "answered_users")
+#: Tables that only jobs write, so there are none at first.
+FROM_JOBS = ("answered_users",)
+#: Folder within a run's folder that lists where its tables start from.
+INPUTS = "_inputs"
 
 
 def table_path(tables: str, name: str) -> str:
@@ -45,6 +52,30 @@ def newest_version(spark: SparkSession, base: str) -> str | None:
     return max((file.getPath().getParent().toString() for file in files or ()), default=None)
 
 
+@functools.cache
+def _run_inputs(spark: SparkSession, run: str) -> dict[str, list[str]]:
+    """Folders by table name; those of all other tables lie in the folder under the empty name."""
+    found: dict[str, list[str]] = {}
+    for row in spark.read.schema("name string, folder string").json(f"{run}/{INPUTS}").collect():
+        found.setdefault(row["name"] or "", []).append(row["folder"])
+    return found
+
+
+def table_folders(spark: SparkSession, tables: str, name: str, results: str | None = None) -> list[str]:
+    """Folders that make up the table ``name`` as it stands, the oldest rows first."""
+    is_run = path_has_files(spark, f"{tables.rstrip('/')}/{INPUTS}")
+    inputs = _run_inputs(spark, tables.rstrip("/")) if is_run else {"": [tables]}
+    found = inputs.get(name) or [table_path(inputs[""][0], name)]
+    if name in FROM_JOBS and name not in inputs:
+        found = []
+    for folder in dict.fromkeys(folder.rstrip("/") for folder in (tables, results or tables)):
+        if name in VERSIONED and (version := newest_version(spark, f"{folder}/{name}")):
+            found = [version]
+        if name in APPENDED and path_has_files(spark, f"{folder}/{name}_appended"):
+            found = [*found, f"{folder}/{name}_appended"]
+    return found
+
+
 def read_table(spark: SparkSession, tables: str, name: str, results: str | None = None) -> DataFrame:
     """The table ``name`` from the folder ``tables`` as it stands, read under its declared schema.
 
@@ -52,17 +83,15 @@ def read_table(spark: SparkSession, tables: str, name: str, results: str | None
     versions go first.  A declared schema spares the footer-reading job that schema inference
     would start and pins the column types; tables without a declaration are read as stored.
     """
+    folders = table_folders(spark, tables, name, results)
     if name not in TABLE_SCHEMAS:
-        return spark.read.parquet(table_path(tables, name))
+        return spark.read.parquet(*folders)
     schema = TABLE_SCHEMAS[name]
-    folders = list(dict.fromkeys(folder.rstrip("/") for folder in (tables, results or tables)))
-    path = table_path(tables, name)
-    if name in VERSIONED:
-        for folder in folders:
-            path = newest_version(spark, f"{folder}/{name}") or path
-    table = spark.read.schema(schema).parquet(path)
-    if name in APPENDED:
-        for appended in (f"{folder}/{name}_appended" for folder in folders):
-            if path_has_files(spark, appended):
-                table = table.union(spark.read.schema(schema).parquet(appended).select(*schema.names))
+    if not folders:
+        return spark.createDataFrame([], schema)
+    table = spark.read.schema(schema).parquet(folders[0])
+    if len(folders) > 1:
+        # Appended folders may be divided by batch; one scan reads all of them.
+        added = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*folders[1:])
+        table = table.select(*schema.names).union(added)
     return table

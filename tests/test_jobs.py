@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pluvio.plans import jobs
 from pluvio.plans import queries as q
+from pluvio.sources import runs
 from pluvio.sources.tables import read_table
 
 
@@ -50,15 +51,47 @@ def test_queries_see_stored_weather_and_events(spark, own_tables):
     assert read_table(spark, own_tables, "repo_events").count() == n + 3
 
 
-def test_resolved_users_are_no_candidates_again(spark, own_tables):
-    """Apart from actors whose answer names another id: theirs stays without an account."""
-    answered = q.classify_profiles(spark, own_tables).where("code IS NOT NULL AND id = try_cast(event_userid AS bigint)")
-    answered = {r["username"] for r in answered.collect()}
-    version = jobs.enrich_users(spark, own_tables, own_tables)
-    stored = {r["id"] for r in spark.read.parquet(version).where("statuscode IS NOT NULL").collect()}
-    again = q.classify_profiles(spark, own_tables).where("code IS NOT NULL").collect()
-    again = {r["username"] for r in again if r["event_userid"].isdigit() and int(r["event_userid"]) in stored}
-    assert answered and not answered & again
+def test_answered_users_are_no_candidates_again(spark, own_tables):
+    answered = {r["username"] for r in q.classify_profiles(spark, own_tables).where("code IS NOT NULL").collect()}
+    jobs.enrich_users(spark, own_tables, own_tables)
+    recorded = {r["username"] for r in read_table(spark, own_tables, "answered_users").collect()}
+    again = {r["username"] for r in q.classify_profiles(spark, own_tables).collect()}
+    assert answered and answered == recorded and not answered & again
+
+
+def test_refresh_resumes_and_adds_nothing_again(spark, small, scratch, monkeypatch):
+    root, store = f"{scratch}/archive", f"{scratch}/store"
+    located = q.account_places(spark, small).join(read_table(spark, small, "accounts").select("id", "login"), "id").first()
+    os.makedirs(f"{root}/new")
+    with open(f"{root}/new/parsed_events.tsv", "w", encoding="utf-8") as out:  # made-up events of a stored account
+        for day in range(6, 26):
+            out.write(f"PushEvent\t2020-01-{day:02d} 01:00:00\t1\ta/b\t{located['id']}\t{located['login']}\t\t\t\n" * 5)
+
+    def sizes(folder):
+        names = ("repo_events", "accounts", "geocodes", "location_weather", "answered_users")
+        return {name: read_table(spark, folder, name).count() for name in names}
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(jobs.weather, "pending_days", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            jobs.refresh_weather_report(spark, small, root, store)
+    assert runs.current_tables(spark, store, small) == small  # nothing is visible yet
+    with monkeypatch.context() as patched:
+        patched.setattr(jobs.users, "merge_accounts", stop)  # done before, so not done again
+        report = jobs.refresh_weather_report(spark, small, root, store)
+    first = runs.current_tables(spark, store, small)
+    before, after = sizes(small), sizes(first)
+    assert after["repo_events"] == before["repo_events"] + 100
+    assert all(after[name] > before[name] for name in ("accounts", "geocodes", "location_weather", "answered_users"))
+    rows = sorted(map(tuple, report.collect()))
+    assert len(rows) > q.precipitation_report(spark, small).count()
+
+    assert sorted(map(tuple, jobs.refresh_weather_report(spark, small, root, store).collect())) == rows
+    second = runs.current_tables(spark, store, small)
+    assert second != first and sizes(second) == after
 
 
 def test_fetched_answers_are_recorded(spark, own_tables):

@@ -8,6 +8,7 @@ null, never an error.
 
 from __future__ import annotations
 
+import decimal
 import json
 
 import pandas as pd
@@ -52,21 +53,60 @@ def component_has_type(components: Column, type_name: str) -> Column:
     )
 
 
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is no JSON value")
+
+
 @F.pandas_udf(T.BooleanType())
 def is_json(texts: pd.Series) -> pd.Series:
     """Whether a text is exactly one JSON value, with nothing but white space around it; false for null.
 
-    Spark's own parsers stop after the first value, so they accept anything behind it.
+    Spark's own parsers stop after the first value, so they accept anything behind it.  A text
+    nested too deeply to read counts as none.
     """
 
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is no JSON value")
-
     def holds(text: str | None) -> bool:
         try:  # numbers stay text, so none is too long to convert
-            json.loads(text or "", parse_constant=refuse, parse_int=str, parse_float=str)
-        except ValueError:
+            json.loads(text or "", parse_constant=_refuse, parse_int=str, parse_float=str)
+        except (ValueError, RecursionError):
             return False
         return True
 
     return texts.map(holds).astype("bool")
+
+
+class _Number(str):
+    """A JSON number in the one way of writing its value: digits without zeros at the end, and an exponent."""
+
+    def __new__(cls, text: str):
+        sign, digits, exponent = decimal.Decimal(text).as_tuple()
+        written = "".join(map(str, digits)).lstrip("0")
+        kept = written.rstrip("0")
+        exponent += len(written) - len(kept)
+        return super().__new__(cls, f"{'-' * sign}{kept}{f'e{exponent}' if exponent else ''}" if kept else "0")
+
+
+def _written(value) -> str:
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{json.dumps(key)}:{_written(value[key])}" for key in sorted(value)) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_written, value)) + "]"
+    return value if isinstance(value, _Number) else json.dumps(value, ensure_ascii=False)
+
+
+@F.pandas_udf(T.StringType())
+def canonical_json(texts: pd.Series) -> pd.Series:
+    """JSON text that is the same for equal values and differs for others.
+
+    The order of keys and white space do not matter, numbers compare by their exact value, and
+    of a repeated key the last value counts.  A text that is no JSON value, or is nested too
+    deeply to read, stays as it is; null stays null.
+    """
+
+    def canonical(text: str | None) -> str | None:
+        try:
+            return text and _written(json.loads(text, parse_constant=_refuse, parse_int=_Number, parse_float=_Number))
+        except (ValueError, ArithmeticError, RecursionError):
+            return text
+
+    return texts.map(canonical)

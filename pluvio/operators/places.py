@@ -103,6 +103,42 @@ def city_matches(geocodes: DataFrame, place_catalog: DataFrame, catalog_small: b
     )
 
 
+def coverage(geocodes: DataFrame, place_catalog: DataFrame) -> DataFrame:
+    """One row: cached strings, how many are geocoded, of each level and matched to the catalogue, and shares.
+
+    Each string is read once and meets only the distinct codes and names of the catalogue.
+    """
+    comp = first_components(F.col("data"))
+    strings = geocodes.select(
+        F.coalesce(F.json_array_length("data") > 0, F.lit(False)).alias("geocoded"), comp.alias("comp")
+    ).select(
+        "geocoded",
+        is_country_level(F.col("comp")).alias("is_country"),
+        is_city_level(F.col("comp")).alias("is_city"),
+        first_short_name(F.col("comp")).alias("short_name"),
+    )
+    codes = catalog_countries(place_catalog).select(F.col("n_shortname").alias("code")).distinct()
+    names = catalog_cities(place_catalog).select(F.col("n_name").alias("name")).distinct()
+    found = strings.join(codes, F.col("is_country") & (F.col("short_name") == F.col("code")), "left").join(
+        names, F.col("is_city") & (F.col("short_name") == F.col("name")), "left"
+    )
+    counts = found.agg(
+        F.count(F.lit(1)).alias("strings"),
+        F.count_if("geocoded").alias("geocoded"),
+        F.count_if("is_country").alias("country_level"),
+        F.count_if(F.col("is_city") & ~F.col("is_country")).alias("city_level"),
+        F.count("code").alias("matched_country"),
+        F.count("name").alias("matched_city"),
+        F.count(F.coalesce("code", "name")).alias("matched"),
+    )
+    return counts.withColumns(
+        {
+            "geocoded_share": F.try_divide("geocoded", "strings"),
+            "matched_share": F.try_divide("matched", "geocoded"),
+        }
+    ).drop("matched")
+
+
 def countries_in_profiles(
     geocodes: DataFrame,
     place_catalog: DataFrame,

@@ -31,7 +31,7 @@ from pluvio.operators.ordering import next_ids, with_positions
 from pluvio.operators.sizing import checked_broadcast
 from pluvio.schemas import GEOCODES, PLACE_CATALOG
 from pluvio.session import build_session, materialize
-from pluvio.sources import archive, catalog, fetch, intake, runs, tsv
+from pluvio.sources import archive, catalog, day_log, fetch, intake, runs, tsv
 from pluvio.sources.tables import read_table
 
 
@@ -176,25 +176,16 @@ def conform_tables(spark: SparkSession, tables: str, out: str) -> None:
 
 
 def replace_event_days(spark: SparkSession, log: str, intake_root: str, days: list[dt.date], out: str) -> None:
-    """Reload ``days`` of a day-partitioned event log from intake files, overwriting only those days.
+    """Reload ``days`` of an event log stored by day from intake files; other days stay untouched.
 
-    The log at ``log`` is partitioned by ``day``; with dynamic partition overwrite only
-    the partitions present in the written rows are replaced: a day without intake rows
-    keeps what it has.  Malformed records are stored below ``out``.
+    A day without intake rows becomes empty.  Readers (:func:`pluvio.sources.day_log.read_days`)
+    see all days switch at once.  Malformed records are stored below ``out``.
     """
-    events = spark.read.parquet(log).drop("day")
     rows, rejects = tsv.load_events_tsv(spark, intake_root)
     rejects.write.mode("append").parquet(f"{out}/reload_rejects")
-    day_values = [F.lit(str(d)).cast("date") for d in days]
-    fresh = eventlog_upkeep.assign_row_ids(rows.where(F.to_date("createdat").isin(*day_values)), events)
-    (
-        tsv.event_log_rows(fresh)
-        .withColumn("day", F.to_date("createdat"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(log)
-    )
+    chosen = rows.where(F.to_date("createdat").isin(*(F.lit(str(day)).cast("date") for day in days)))
+    fresh = eventlog_upkeep.assign_row_ids(chosen, day_log.read_days(spark, log))
+    day_log.replace_days(spark, log, tsv.event_log_rows(fresh), days)
 
 
 def load_new_files(spark: SparkSession, tables: str, root: str, out: str, checkpoint: str | None = None) -> None:

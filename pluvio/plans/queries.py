@@ -14,6 +14,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pluvio.functions.json import canonical_json
 from pluvio.functions.numeric import measurement_decimal
 from pluvio.functions.text import exact_id_key, is_blank, prefer_non_empty
 from pluvio.functions.time import weekday_sunday0
@@ -716,11 +717,9 @@ def places_without_coverage(spark: SparkSession, tables: str) -> DataFrame:
 def geocode_result_frequency(spark: SparkSession, tables: str) -> DataFrame:
     """How many profile strings share each identical geocoder result, most common first.
 
-    Results are compared as parsed JSON: the variant form orders object keys and
-    drops formatting, so its JSON text is a canonical grouping key.
+    Results are compared as parsed JSON, with numbers by value.
     """
-    canonical = F.to_json(F.try_parse_json("data"))
-    key = F.when(F.col("data").isNull(), F.lit(None)).otherwise(F.coalesce(canonical, F.col("data")))
+    key = canonical_json("data")
     groups = (
         _t(spark, tables, "geocodes")
         .groupBy(key.alias("data"))
@@ -733,40 +732,8 @@ def geocode_result_frequency(spark: SparkSession, tables: str) -> DataFrame:
 
 def geocode_coverage(spark: SparkSession, tables: str) -> DataFrame:
     """One-row funnel from cached profile strings to catalogue matches, with shares."""
-    geocodes = _t(spark, tables, "geocodes")
-    cat = _t(spark, tables, "place_catalog")
-    addr = places.address_projection(geocodes)
-    co = places.country_matches(geocodes, cat).select("profile_location").distinct().withColumn("_co", F.lit(True))
-    ci = places.city_matches(geocodes, cat).select("profile_location").distinct().withColumn("_ci", F.lit(True))
-    parsed = F.from_json("data", "array<string>")
-    flags = geocodes.select(
-        F.col("location").alias("profile_location"),
-        F.coalesce(F.size(parsed) > 0, F.lit(False)).alias("geocoded"),
-    )
-    j = (
-        flags.join(addr.select("profile_location", places.location_level(F.col("comp")).alias("level")), "profile_location", "left")
-        .join(co, "profile_location", "left")
-        .join(ci, "profile_location", "left")
-    )
-    agg = j.agg(
-        F.count(F.lit(1)).alias("strings"),
-        F.count_if("geocoded").alias("geocoded"),
-        F.count_if(F.col("level") == "country").alias("country_level"),
-        F.count_if(F.col("level") == "city").alias("city_level"),
-        F.count_if(F.col("_co").isNotNull()).alias("matched_country"),
-        F.count_if(F.col("_ci").isNotNull()).alias("matched_city"),
-        F.count_if(F.col("_co").isNotNull() | F.col("_ci").isNotNull()).alias("matched"),
-    )
-    return agg.select(
-        "strings",
-        "geocoded",
-        "country_level",
-        "city_level",
-        "matched_country",
-        "matched_city",
-        F.try_divide("geocoded", "strings").alias("geocoded_share"),
-        F.when(F.col("geocoded") > 0, F.col("matched") / F.col("geocoded")).alias("matched_share"),
-    )
+    catalogue = _t(spark, tables, "place_catalog")
+    return places.coverage(_t(spark, tables, "geocodes"), catalogue)
 
 
 def fetch_failure_summary(spark: SparkSession, tables: str) -> DataFrame:

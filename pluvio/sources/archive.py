@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pluvio.functions.json import is_json
 from pluvio.schemas import EVENT_TSV_FIELDS
 from pluvio.session import scratch_path
 from pluvio.sources.tsv import INTAKE_FILE_NAME
@@ -24,7 +25,7 @@ def push_events(archive_events: DataFrame) -> tuple[DataFrame, DataFrame]:
     readable time ('bad_time').
     """
     document = F.from_json("record", _DOCUMENT, {"columnNameOfCorruptRecord": "_corrupt"})
-    whole = F.col("record").rlike(r"(?s)^\s*\{.*\}\s*$") & F.col("d").isNotNull() & F.col("d._corrupt").isNull()
+    whole = F.col("record").rlike(r"^\s*\{") & F.col("d").isNotNull() & F.col("d._corrupt").isNull() & is_json(F.col("record"))
     read = archive_events.select("archive_id", "record", document.alias("d")).select(
         "archive_id",
         F.coalesce(whole, F.lit(False)).alias("whole"),

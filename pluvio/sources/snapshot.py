@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from pluvio.sources.tables import read_table
+from pluvio.sources.tables import read_table, table_path
 
 SNAPSHOT_TABLES = (
     "repo_events",
@@ -38,36 +39,35 @@ def export_snapshot(
     return manifest
 
 
-def restore_snapshot(spark: SparkSession, src: str, name: str) -> DataFrame:
-    """The table ``name`` restored from the snapshot folder ``src``."""
-    return spark.read.parquet(f"{src}/{name}")
+def restore_snapshot(spark: SparkSession, src: str, dest: str, names: Sequence[str] = SNAPSHOT_TABLES) -> None:
+    """Write the tables of the snapshot ``src`` to the new tables folder ``dest``."""
+    for name in names:
+        spark.read.parquet(f"{src}/{name}").write.mode("errorifexists").parquet(table_path(dest, name))
 
 
-def compare_rows(original: DataFrame, restored: DataFrame) -> tuple[int, int, bool]:
-    """(rows of ``original``, rows of ``restored``, whether they are equal as multisets).
+def _exact(value: Column, kind: T.DataType) -> Column:
+    """``value`` in a form whose hash also tells where nulls are, which Spark's hash leaves out."""
+    if isinstance(kind, T.ArrayType):
+        parts = F.struct(F.size(value), F.transform(value, lambda x: _exact(x, kind.elementType)))
+    elif isinstance(kind, T.StructType):
+        parts = F.struct(*(_exact(value[field.name], field.dataType) for field in kind))
+    elif isinstance(kind, T.MapType):
+        return _exact(F.array_sort(F.map_entries(value)), T.ArrayType(T.StructType().add("key", kind.keyType).add("value", kind.valueType)))
+    else:
+        parts = value
+    return F.struct(value.isNull(), parts)
 
-    Equal means the same column names and types and, for every distinct row, the same
-    number of copies on both sides.  One aggregate over both sides, tagged +1 and -1,
-    counts copies per distinct row; any non-zero balance is a difference.
+
+def fingerprint(table: DataFrame) -> tuple[int, int, int]:
+    """Number of rows and two sums over 64-bit hashes of them.
+
+    Tables with the same columns have equal fingerprints if they hold the same rows, in any order
+    and as often, and different ones otherwise, but for a chance of about 2**-128.  No row
+    is moved.
     """
-    same_schema = [(f.name, f.dataType) for f in original.schema.fields] == [
-        (f.name, f.dataType) for f in restored.schema.fields
-    ]
-    if not same_schema:
-        return original.count(), restored.count(), False
-    cols = original.columns
-    tagged = original.withColumn("_side", F.lit(1)).unionByName(restored.withColumn("_side", F.lit(-1)))
-    per_row = tagged.groupBy(*cols).agg(
-        F.sum("_side").alias("_balance"),
-        F.count_if(F.col("_side") == 1).alias("_left"),
-        F.count_if(F.col("_side") == -1).alias("_right"),
-    )
-    totals = per_row.agg(
-        F.coalesce(F.sum("_left"), F.lit(0)).alias("left"),
-        F.coalesce(F.sum("_right"), F.lit(0)).alias("right"),
-        F.count_if(F.col("_balance") != 0).alias("differing"),
-    ).first()
-    return int(totals["left"]), int(totals["right"]), totals["differing"] == 0
+    rows = [_exact(F.col(f"`{field.name}`"), field.dataType) for field in table.schema]
+    sums = [F.coalesce(F.sum(F.xxhash64(F.lit(seed), *rows).cast("decimal(20,0)")), F.lit(0)) for seed in (1, 2)]
+    return tuple(map(int, table.agg(F.count(F.lit(1)), *sums).first()))
 
 
 def snapshot_roundtrip(
@@ -75,26 +75,19 @@ def snapshot_roundtrip(
 ) -> DataFrame:
     """Per table: row_count of the original, restored_count, and whether the restored rows are equal.
 
-    Tables are exported and compared concurrently (one Spark job stream per table).
+    The snapshot goes to ``dest`` and is restored as new tables in ``dest``/restored.  Tables
+    are compared concurrently, by fingerprint.
     """
-    export_snapshot(spark, tables, dest, names)
-    manifest = spark.read.json(f"{dest}/_manifest")
+    manifest = {row["table_name"]: row["row_count"] for row in export_snapshot(spark, tables, dest, names).collect()}
+    restore_snapshot(spark, dest, f"{dest}/restored", names)
 
     def check(name: str) -> tuple:
         original = read_table(spark, tables, name)
-        restored = restore_snapshot(spark, dest, name)
-        return (name, *compare_rows(original, restored))
+        restored = spark.read.parquet(table_path(f"{dest}/restored", name))
+        before, after = fingerprint(original), fingerprint(restored)
+        columns = [[(field.name, field.dataType) for field in table.schema] for table in (original, restored)]
+        return name, before[0], after[0], before == after and columns[0] == columns[1] and manifest[name] == before[0]
 
     with ThreadPoolExecutor(max_workers=min(8, len(names))) as pool:
         results = list(pool.map(check, names))
-    out = spark.createDataFrame(results, "table_name string, row_count bigint, restored_count bigint, equal boolean")
-    recorded = manifest.select("table_name", F.col("row_count").alias("manifest_count"))
-    return (
-        out.join(recorded, "table_name", "left")
-        .select(
-            "table_name",
-            "row_count",
-            "restored_count",
-            (F.col("equal") & (F.col("manifest_count") == F.col("row_count"))).alias("equal"),
-        )
-    )
+    return spark.createDataFrame(results, "table_name string, row_count bigint, restored_count bigint, equal boolean")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pluvio.plans import jobs
 from pluvio.plans import queries as q
-from pluvio.sources import runs
+from pluvio.sources import day_log, runs
 from pluvio.sources.tables import read_table
 
 
@@ -175,14 +175,21 @@ def test_replace_event_days_overwrites_only_those_days(spark, scratch):
     jobs.replace_event_days(spark, log_path, f"{scratch}/intake", [dt.date(2020, 1, 2)], scratch)
     rejects = spark.read.parquet(f"{scratch}/reload_rejects").collect()
     assert [(r["record_no"], r["problem"]) for r in rejects] == [(4, "field_count")]
-    after = spark.read.parquet(log_path).collect()
     by_day = {}
-    for r in after:
-        by_day.setdefault(r["day"], []).append((r["id"], r["type"]))
+    for r in day_log.read_days(spark, log_path).collect():
+        by_day.setdefault(r["createdat"].date(), []).append((r["id"], r["type"]))
     assert by_day[dt.date(2020, 1, 1)] == [(1, "PushEvent")]
     assert by_day[dt.date(2020, 1, 3)] == [(3, "PushEvent")]
     assert sorted(by_day[dt.date(2020, 1, 2)]) == [(4, "ForkEvent"), (5, "WatchEvent")]
 
+    # The files have no rows of the first day, so reloading it empties it; the others stay.
+    jobs.replace_event_days(spark, log_path, f"{scratch}/intake", [dt.date(2020, 1, 1), dt.date(2020, 1, 3)], scratch)
+    ids = lambda **bounds: sorted(r["id"] for r in day_log.read_days(spark, log_path, **bounds).collect())
+    assert ids() == [4, 5, 6]
+    assert ids(last_day=dt.date(2020, 1, 2)) == [4, 5] and ids(first_day=dt.date(2020, 1, 3)) == [6]
+    jobs.replace_event_days(spark, log_path, f"{scratch}/intake", [dt.date(2020, 1, d) for d in (2, 3)], f"{scratch}/again")
+    assert len(ids()) == 3
+
 
 def test_snapshot_round_trip(spark, small, scratch):
     from pluvio.sources.snapshot import SNAPSHOT_TABLES
@@ -194,6 +201,23 @@ def test_snapshot_round_trip(spark, small, scratch):
         assert r["row_count"] == r["restored_count"] == read_table(spark, small, name).count()
     manifest = {r["table_name"]: r["row_count"] for r in spark.read.json(f"{scratch}/snap/_manifest").collect()}
     assert manifest == {n: rows[n]["row_count"] for n in SNAPSHOT_TABLES}
+    assert q.account_status_summary(spark, f"{scratch}/snap/restored").count() > 0  # a tables folder like any other
+
+
+def test_fingerprints_tell_tables_apart(spark):
+    from pluvio.sources.snapshot import fingerprint
+
+    schema = "a string, b string, c array<long>, d struct<x: int>, e timestamp_ntz, f map<string, int>"
+    when = dt.datetime(2020, 1, 1, microsecond=1)
+    row = ("x", None, [1, None], (None,), when, {"k": 1})
+    others = [
+        (None, "x", *row[2:]), (*row[:2], [None, 1], *row[3:]), (*row[:2], [1], *row[3:]), (*row[:2], None, *row[3:]), (*row[:3], None, *row[4:]),
+        (*row[:4], when.replace(microsecond=2), row[5]), (*row[:5], {"k": None}), (*row[:5], {}), (*row[:2], [], *row[3:]),
+    ]
+    of = lambda *rows: fingerprint(spark.createDataFrame(list(rows), schema))
+    assert len({of(r) for r in [row, *others]}) == 10
+    assert of(row, others[0], row) == of(others[0], row, row) != of(others[0], others[0], row)
+    assert of() == (0, 0, 0)
 
 
 def test_load_new_files_job(spark, scratch):

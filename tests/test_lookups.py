@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pluvio.functions.json import is_json
+from pluvio.functions.json import canonical_json, is_json
 from pluvio.operators import activity, conform, geocoding, users, weather
 from pluvio.sources import archive, tsv
 
@@ -25,6 +25,18 @@ def _result(country=None, code=None, state=None, city=None):
     return [{"address_components": parts}]
 
 
+def test_equal_json_has_one_form(spark):
+    groups = [
+        ["[1]", "[1.0]", " [ 1e0 ]", "[10E-1]"], ['{"a":1,"b":[0]}', '{"b": [-0.00], "a": 7, "a": 1}'], ["[0.1]", "[1e-1]"],
+        ["[0.1000000000000000000001]"], ["[100000000000000000000001]", "[100000000000000000000001.0]"], ["[1e23]"], ["[1e5000]"],
+        ['["1"]'], ['["é"]', '["\\u00e9"]'], ["[true]"], ["[]"], ["no json"], ["[NaN]"], ["[" * 50_000], [""], [None],
+    ]
+    texts = [(number, text) for number, group in enumerate(groups) for text in group]
+    found = spark.createDataFrame(texts, "number int, text string").select("number", canonical_json("text").alias("form")).collect()
+    assert len(set(map(tuple, found))) == len({r.form for r in found}) == len(groups)
+    assert {r.form for r in found if r.number == 1} == {'{"a":1,"b":[0]}'}
+
+
 def test_only_one_whole_json_value_is_json(spark):
     texts = {"{}": True, " [1, null]\n": True, '"a"': True, "": False, "{'a': 1}": False, "NaN": False, "[1": False, "{} x": False,
              "1" * 5000: True, None: False}
@@ -88,9 +100,10 @@ def test_refetch_queue_takes_old_answers_only(spark):
 def test_push_events_come_back_from_their_day_files(spark, scratch):
     push = {"type": "PushEvent", "created_at": "2020-01-06T12:00:00Z", "repo": {"id": 5, "name": 'o/"r\t\n'}, "actor": {"id": 7, "login": ""}}
     records = [json.dumps(push), json.dumps(push | {"actor": None}), json.dumps(push | {"type": "ForkEvent", "x": "PushEvent"}), "", "null", json.dumps(push)[:-9],
-               json.dumps(push | {"created_at": "soon"}), json.dumps(push | {"created_at": "2020-01-07T00:00:00Z"}), None]
+               json.dumps(push | {"created_at": "soon"}), json.dumps(push | {"created_at": "2020-01-07T00:00:00Z"}), None,
+               json.dumps(push) + " }", json.dumps(push) + ' {"x": 1}']
     rows, rejects = archive.push_events(spark.createDataFrame(list(enumerate(records)), "archive_id long, record string"))
-    assert {tuple(r) for r in rejects.collect()} == {(3, "not_an_object"), (4, "not_an_object"), (5, "not_an_object"), (6, "bad_time"), (8, "not_an_object")}
+    assert {tuple(r) for r in rejects.collect()} == {(3, "not_an_object"), (4, "not_an_object"), (5, "not_an_object"), (6, "bad_time"), *((at, "not_an_object") for at in (8, 9, 10))}
     archive.write_day_files(rows, f"{scratch}/days")
     read, bad = tsv.load_events_tsv(spark, f"{scratch}/days")
     columns = ["type", "createdat", "repoid", "reponame", "userid", "username"]

@@ -9,6 +9,7 @@ reported at its place in the original.
 
 from __future__ import annotations
 
+import functools
 import re
 import unicodedata
 from bisect import bisect_right
@@ -75,20 +76,20 @@ def plain_spans(text: str) -> list[Span]:
     )
 
 
-# Cyrillic and Greek letters and the Latin letters that they look like.
+# Cyrillic letters, then Greek ones, and the Latin letters that they look like.
 LOOKALIKES = dict(
     zip(
-        "АВЕКМНОРСТХ"
-        "аеорсухіјѕοαν",
-        "ABEKMHOPCTXaeopcyxijsoav",
+        "АВЕЅІЈКМНОРСТУХҮԚԜѴ" "авеѕіјкмнорстухүԛԝѵԁһӏ" "ΑΒΕΖΗΙΚΜΝΟΡΤΥΧ" "αεηικνορτυχγϲϳ",
+        "ABESIJKMHOPCTYXYQWV" "abesijkmhopctyxyqwvdhl" "ABEZHIKMNOPTYX" "aenikvoptuxycj",
         strict=True,
     )
 )
+#: Full stops of other scripts.
+STOPS = "。｡․۔"
 DIGIT_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
 _DIGITS = {word: str(value) for value, word in enumerate(DIGIT_WORDS)}
 
 _WORD = "(?:" + "|".join(DIGIT_WORDS) + ")"
-_FOREIGN = re.compile(r"[Α-ј٠-٩۰-۹०-९‐-―！-～​-‍⁠﻿]")
 _OPENED = re.compile(r"[\[({<] *[ad][to]")
 _BRACKETED = re.compile(r"(?i) *[\[({<] *(at|dot) *[\])}>] *")
 # "name at host dot tld": an "at" in words counts only before a host with a "dot" in words.
@@ -112,16 +113,32 @@ def _may_hide(text: str) -> bool:
     return not _DIGITS.keys().isdisjoint(text.split())
 
 
-def _normal_character(char: str) -> str:
+def normal_character(char: str) -> str:
+    """What a character outside ASCII stands for in an identifier; most stand for themselves."""
     if char in LOOKALIKES:
         return LOOKALIKES[char]
-    if unicodedata.category(char) == "Cf":
+    if char in STOPS:
+        return "."
+    if unicodedata.category(char) == "Cf":  # invisible, such as soft hyphens and joiners
         return ""
     if unicodedata.category(char) == "Pd":
         return "-"
-    if unicodedata.decimal(char, None) is not None:
-        return str(unicodedata.decimal(char))
-    return unicodedata.normalize("NFKC", char) if "！" <= char <= "～" else char
+    if unicodedata.decomposition(char).startswith(("<super>", "<sub>")):  # notes and exponents
+        return char
+    if unicodedata.digit(char, None) is not None:
+        return str(unicodedata.digit(char))
+    plain = unicodedata.normalize("NFKC", char)  # full-width, circled and mathematical letters
+    return plain if len(plain) == 1 and "!" <= plain <= "~" else char
+
+
+@functools.cache
+def _normal_characters() -> tuple[re.Pattern, dict[str, str]]:
+    """All characters that stand for others, as a pattern and with what they stand for."""
+    common = {char: normal_character(char) for char in map(chr, (*range(0x80, 0xD800), *range(0xE000, 0x10000)))}
+    normal = {char: new for char, new in common.items() if new != char}
+    # Beyond these only the block of mathematical letters counts; as one range it keeps the pattern fast.
+    pattern = re.compile(f"[{re.escape(''.join(normal))}\U0001d400-\U0001d7ff]")
+    return pattern, normal | {char: normal_character(char) for char in map(chr, range(0x1D400, 0x1D800))}
 
 
 def _spelled_digits(match: re.Match) -> str:
@@ -188,12 +205,13 @@ class Rewritten:
 
 def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
     """Identifiers that show only once disguises are undone: no span of ``plain`` of their kind covers them."""
-    foreign = not text.isascii() and _FOREIGN.search(text)
-    if not foreign and not _may_hide(text):
+    foreign, normal = _normal_characters()
+    is_foreign = not text.isascii() and foreign.search(text)
+    if not is_foreign and not _may_hide(text):
         return []
     view = Rewritten(text)
-    if foreign:
-        view.rewrite(_FOREIGN, lambda m: _normal_character(m.group()))
+    if is_foreign:
+        view.rewrite(foreign, lambda m: normal[m.group()])
     view.rewrite(_SPELLED, _spelled_digits)
     view.rewrite(_BRACKETED, lambda m: "@" if m[1].lower() == "at" else ".")
     view.rewrite(_SPOKEN, lambda m: "@" if m[1] else ".")

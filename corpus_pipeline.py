@@ -32,8 +32,12 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document of each group that shares 80 % of its 5-word shingles."""
-    dropped = minhash.near_duplicates(docs, words=5, percent=80).where("NOT kept").select("doc_id")
+    """One document of each group that shares 80 % of its 2-word shingles.
+
+    Shorter shingles than usual: line dedup has taken the longer repeats already, and a copy with
+    a word changed here and there still shares these.
+    """
+    dropped = minhash.near_duplicates(docs, words=2, percent=80).where("NOT kept").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 

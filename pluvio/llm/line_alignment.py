@@ -1,14 +1,11 @@
 """Repeated passages removed line by line, by aligning documents that share lines.
 
-Every line that an earlier document also has proposes one partner for its document: the
-nearest earlier holder if the line is rare, the first holder if it is common.  So each shared
-line is looked at, yet a line in a million documents makes a million pairs, not their square.
-Each pair is aligned with patience diff on line hashes, and the aligned common blocks go from
-the later document.  The first document to hold a block always keeps it.
-
-Alignment leaves passages that moved, that occur more than once or that consist of short
-lines.  So runs of lines are also looked up among those of all earlier documents, each run
-just long enough to count as a block; together they cover every common block.
+Documents are compared by their runs of lines, each just long enough to count as a repeated block.
+Every run that an earlier document also has proposes the first such document as a partner, so a
+run in a million documents makes a million pairs, not their square.  Each pair is aligned with
+patience diff, the aligned runs go from the later document, and what is left is aligned again until
+the two have no block in common.  So passages go that moved or occur more than once, too.  The
+first document to hold a block always keeps it.
 """
 
 from __future__ import annotations
@@ -18,8 +15,15 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from pluvio.operators.skew import with_group_values
+from pluvio.session import materialize
+
+#: Later documents that meet one copy of their partner.
+PAIRS = 1_000
 
 
 def _unique_matches(left: list[int], right: list[int]) -> list[tuple[int, int]]:
@@ -67,28 +71,29 @@ def patience_align(left: list[int], right: list[int]) -> list[tuple[int, int]]:
     return sorted(found)
 
 
-def common_blocks(later: list[int], earlier: list[int], sizes: list[int], min_size: int) -> list[int]:
-    """Places in ``later`` of aligned blocks, unbroken on both sides, of at least ``min_size`` characters."""
-    places: list[int] = []
-    block: list[int] = []
-    partner = -2
-    for here, there in [*patience_align(later, earlier), (-1, -1)]:
-        if not block or (here, there) != (block[-1] + 1, partner + 1):
-            if sum(sizes[at] for at in block) >= min_size:
-                places += block
-            block = []
-        block.append(here)
-        partner = there
-    return places
-
-
-def _aligned(min_size: int):
-    @F.pandas_udf("array<int>")
-    def align(later: pd.Series, earlier: pd.Series, sizes: pd.Series) -> pd.Series:
-        rows = zip(later, earlier, sizes)
-        return pd.Series([np.array(common_blocks(a.tolist(), b.tolist(), c.tolist(), min_size), "i4") for a, b, c in rows])
+def aligned_runs(later: list[int], earlier: list[int]) -> set[int]:
+    """Runs of ``later`` that alignments with ``earlier`` find, until no common run is left.
 
-    return align
+    A repeated run stands at its first place and is found once for all of them.
+    """
+    common = set(later).intersection(earlier)
+    here, there = ([run for run in dict.fromkeys(runs) if run in common] for runs in (later, earlier))
+    found: set[int] = set()
+    while here:
+        found.update(here[at] for at, _ in patience_align(here, there))
+        here, there = ([run for run in runs if run not in found] for runs in (here, there))
+    return found
+
+
+@F.pandas_udf(T.ArrayType(T.LongType()))
+def _aligned(later: pd.Series, short: pd.Series, spans: pd.Series, earlier: pd.Series, common_lines: pd.Series) -> pd.Series:
+    """Spans of the runs of ``later`` that its alignment with ``earlier`` finds; short lines count among ``common_lines`` only."""
+    found = []
+    for keys, is_short, places, others, lines in zip(later, short, spans, earlier, common_lines):
+        counts = ~is_short.astype(bool) | np.isin(keys, lines)
+        runs = aligned_runs(keys[counts].tolist(), others.tolist())
+        found.append(places[counts & np.isin(keys, np.fromiter(runs, np.int64, len(runs)))])
+    return pd.Series(found)
 
 
 _BASE = 0x9E3779B97F4A7C15
@@ -128,35 +133,19 @@ def block_runs(
 
 
 def _runs(min_size: int, min_line: int):
-    @F.pandas_udf("keys array<long>, starts array<int>, ends array<int>, short array<boolean>, again array<boolean>")
+    @F.pandas_udf("keys array<long>, spans array<long>, short array<boolean>, again array<boolean>")
     def find(hashes: pd.Series, sizes: pd.Series) -> pd.DataFrame:
         rows = []
         for of_lines, lengths in zip(hashes, sizes):
             keys, start, end, short = block_runs(of_lines, lengths, min_size, min_line)
             again = np.ones(len(keys), bool)
             again[np.unique(keys, return_index=True)[1]] = False
-            rows.append((keys, start.astype("i4"), end.astype("i4"), short, again))
-        return pd.DataFrame(rows, columns=["keys", "starts", "ends", "short", "again"])
+            rows.append((keys, start.astype("i8") << 32 | end, short, again))
+        return pd.DataFrame(rows, columns=["keys", "spans", "short", "again"])
 
     return find
 
 
-def _held_before(hashed: DataFrame, min_block: int, min_line: int, rare_at_most: int) -> DataFrame:
-    """doc_id and ``span`` of the runs that an earlier document holds; short lines only if common."""
-    found = hashed.select("doc_id", _runs(min_block, min_line)("hashes", "sizes").alias("runs"))
-    runs = found.select("doc_id", F.expr("inline(arrays_zip(runs.keys, runs.starts, runs.ends, runs.short, runs.again))"))
-    holders = runs.groupBy("keys").agg(F.min("doc_id").alias("first"), F.count_if(~F.col("again")).alias("holders"))
-    return (
-        runs.join(holders.where("holders > 1"), "keys")
-        .where(f"first < doc_id AND (NOT short OR holders > {rare_at_most})")
-        .select("doc_id", _span("starts", "ends"))
-    )
-
-
-def _span(start: str, end: str) -> Column:
-    return F.expr(f"shiftleft(bigint({start}), 32) + {end}").alias("span")
-
-
 def covered_places(spans: np.ndarray) -> np.ndarray:
     """Numbers, rising, of the lines in any of the spans."""
     starts, ends = spans >> 32, spans & 0xFFFFFFFF
@@ -177,42 +166,54 @@ def lines(text: Column) -> Column:
     return F.coalesce(F.split(text, "\n"), F.array().cast("array<string>"))
 
 
+def _version(text: Column) -> Column:
+    """Tells texts under one doc_id apart."""
+    return F.xxhash64(text).alias("version")
+
+
 def repeated_lines(docs: DataFrame, min_block: int = 40, min_line: int = 20, rare_at_most: int = 8) -> DataFrame:
-    """doc_id and ``removed``: numbers (from 0) of lines in blocks that an earlier document has too.
+    """doc_id, version and ``removed``: numbers (from 0) of lines in blocks that an earlier document has too.
 
     ``docs`` has doc_id and text; earlier means a smaller doc_id.  Only documents that lose
-    lines are listed.  Lines of at least ``min_line`` characters propose partners; a block
-    counts from ``min_block`` characters on, and a single line from ``min_line`` on if more than
-    ``rare_at_most`` documents have it.  Rows without an id, and copies under one id,
-    have no partner through each other.
+    lines are listed.  A block counts from ``min_block`` characters on, and a single line of at
+    least ``min_line`` if more than ``rare_at_most`` documents have it.  Different texts under one
+    id lose their own lines and never each other's; equal ones count once.  Rows without an
+    id lose nothing.
     """
     hashed = docs.where("doc_id IS NOT NULL").select(
         "doc_id",
+        _version(F.col("text")),
         F.transform(lines(F.col("text")), lambda line: F.xxhash64(line)).alias("hashes"),
         F.transform(lines(F.col("text")), lambda line: F.length(line)).alias("sizes"),
     )
-    long_enough = F.filter(
-        F.arrays_zip("hashes", "sizes"), lambda line: line["sizes"] >= min_line
-    )["hashes"]
-    held = hashed.select("doc_id", F.explode(F.array_distinct(long_enough)).alias("line")).distinct()
-    shared = held.groupBy("line").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("holders"))
-    shared = held.join(shared.where("holders > 1"), "line")
-    # At most rare_at_most rows meet in one of these windows.
-    nearest = F.lag("doc_id").over(Window.partitionBy("line").orderBy("doc_id"))
-    rare = shared.where(F.col("holders") <= rare_at_most).select("doc_id", nearest.alias("partner"))
-    common = shared.where(F.col("holders") > rare_at_most).select("doc_id", F.col("first").alias("partner"))
-    pairs = rare.union(common).where("partner < doc_id").distinct()
-    one_each = hashed.dropDuplicates(["doc_id"])
-    partners = one_each.select(F.col("doc_id").alias("partner"), F.col("hashes").alias("earlier"))
+    found = _runs(min_block, min_line)("hashes", "sizes").alias("runs")
+    texts = materialize(hashed.dropDuplicates(["doc_id", "version"]).select("doc_id", "version", found).select("doc_id", "version", "runs.*"), "line-runs")
+
+    runs = texts.select("doc_id", "version", F.expr("inline(arrays_zip(keys, short, again))"))
+    holders = runs.groupBy("keys").agg(
+        F.min(F.struct("doc_id", "version")).alias("partner"),
+        F.count_if(~F.col("again")).alias("holders"),
+        F.count(F.lit(1)).alias("size"),
+    )
+    held = with_group_values(runs, materialize(holders.where("holders > 1"), "shared-runs"), "keys", "size").where(
+        f"partner.doc_id < doc_id AND (NOT short OR holders > {rare_at_most})"
+    )
+    common_lines = F.collect_set(F.when(F.col("short"), F.col("keys"))).alias("common_lines")
+    pairs = materialize(held.groupBy("doc_id", "version", "partner").agg(common_lines), "line-partners")
+
+    # The first holder of a common line is the partner of many, so it is sent to several tasks.
+    asked = pairs.groupBy("partner").agg(F.count(F.lit(1)).alias("size"), F.ceil(F.count(F.lit(1)) / PAIRS).alias("parts"))
+    dealt = with_group_values(pairs, asked, "partner", "size").withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
+    partners = asked.select("partner.*", "partner", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")).join(
+        texts.select("doc_id", "version", F.col("keys").alias("earlier")), ["doc_id", "version"]
+    )
     return (
-        pairs.join(one_each, "doc_id")
-        .join(partners, "partner")
-        .select("doc_id", F.explode(_aligned(min_block)("hashes", "earlier", "sizes")).alias("place"))
-        .select("doc_id", _span("place", "place + 1"))
-        .union(_held_before(one_each, min_block, min_line, rare_at_most))
-        .groupBy("doc_id")
+        dealt.join(texts, ["doc_id", "version"])
+        .join(partners.select("partner", "part", "earlier"), ["partner", "part"])
+        .select("doc_id", "version", F.explode(_aligned("keys", "short", "spans", "earlier", "common_lines")).alias("span"))
+        .groupBy("doc_id", "version")
         .agg(F.collect_set("span").alias("spans"))
-        .select("doc_id", _places("spans").alias("removed"))
+        .select("doc_id", "version", _places("spans").alias("removed"))
     )
 
 
@@ -223,9 +224,9 @@ def without_repeated_lines(docs: DataFrame, **options: int) -> DataFrame:
     stays null.  Extra columns come back unchanged.
     """
     removed = repeated_lines(docs.select("doc_id", "text"), **options)
-    row = docs.select(F.struct("*").alias("document"), docs["doc_id"].alias("doc_id"))
+    row = docs.select(F.struct("*").alias("document"), "doc_id", _version(F.col("text")))
     left = F.filter(
         lines(F.col("document.text")), lambda line, at: ~F.array_contains("removed", at)
     )
     text = F.when(F.col("removed").isNull(), F.col("document.text")).otherwise(F.array_join(left, "\n"))
-    return row.join(removed, "doc_id", "left").select("document", "removed", text.alias("remaining"))
+    return row.join(removed, ["doc_id", "version"], "left").select("document", "removed", text.alias("remaining"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pluvio.operators.sizing import checked_broadcast
+from pluvio.session import materialize
 
 EVENT_CONTENT = [
     "type",
@@ -41,9 +42,15 @@ def event_type_daily_counts(events: DataFrame) -> DataFrame:
 
 
 def duplicate_loads(events: DataFrame) -> DataFrame:
-    """Groups of two or more rows equal in everything but id (null equal to null)."""
+    """Groups of two or more rows equal in everything but id (null equal to null).
+
+    Only rows whose hash occurs again are compared, so few events are moved.
+    """
+    marked = events.select("id", *EVENT_CONTENT, F.xxhash64(*EVENT_CONTENT).alias("mark"))
+    again = marked.groupBy("mark").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("mark")
     return (
-        events.groupBy(*EVENT_CONTENT)
+        marked.join(again, "mark", "left_semi")
+        .groupBy(*EVENT_CONTENT)
         .agg(F.min("id").alias("min_id"), F.max("id").alias("max_id"), F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
         .select("min_id", "max_id", "copies", *EVENT_CONTENT)
@@ -54,19 +61,17 @@ def lateness_profile(events: DataFrame, bucket_rows: int = LATENESS_BUCKET_ROWS)
     """How late rows arrive in id order, counted per whole hour of lateness.
 
     A row's lateness is the largest createdat among rows with smaller id minus its own
-    createdat, when positive.  The running maximum is computed per id bucket (a
-    contiguous id range, sorted within one task), and each bucket starts from the
-    maximum of all earlier buckets, taken from a one-row-per-bucket table.
+The running maximum is computed per bucket, a range of ids
+    sorted within one task.  Ranges come from sampled ids, so they hold about as many rows
+    each however the ids are spread.  Each bucket starts from the maximum of all earlier
+    ones, taken from a one-row-per-bucket table.
     """
     rows = events.where(F.col("createdat").isNotNull()).select("id", "createdat")
-    bounds = rows.agg(F.min("id").alias("lo"), F.max("id").alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if bounds["n"] == 0:
-        return rows.sparkSession.createDataFrame([], "lateness_hours bigint, events bigint")
     # Enough buckets to keep every core busy, and none above ``bucket_rows`` rows on average.
     parallel = 2 * rows.sparkSession.sparkContext.defaultParallelism
-    buckets = max(parallel, -(-bounds["n"] // bucket_rows))
-    width = max(1, -(-(bounds["hi"] - bounds["lo"] + 1) // buckets))
-    bucketed = rows.withColumn("bucket", F.floor((F.col("id") - F.lit(bounds["lo"])) / F.lit(width)))
+    buckets = max(parallel, -(-rows.count() // bucket_rows))
+    # Written once, so both uses below see the same ranges.
+    bucketed = materialize(rows.repartitionByRange(buckets, "id").withColumn("bucket", F.spark_partition_id()), "id-ranges")
     within = Window.partitionBy("bucket").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     running = bucketed.withColumn("prior_max", F.max("createdat").over(within))
     per_bucket = bucketed.groupBy("bucket").agg(F.max("createdat").alias("bucket_max"))

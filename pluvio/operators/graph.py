@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pluvio.operators.skew import with_group_values
 from pluvio.session import materialize
 
 
@@ -33,11 +34,12 @@ def connected_components(edges: DataFrame, ids: DataFrame) -> tuple[DataFrame, D
         step = labels.join(via_names, "uid", "left").select(
             "uid", F.col("label").alias("old"), F.least("label", F.coalesce("nlabel", "label")).alias("label")
         )
-        parent = step.select(F.col("uid").alias("label"), F.col("label").alias("plabel"))
+        step = materialize(step, "graph-steps")
+        # Most ids of a giant component share a label, so that label's own row is broadcast.
+        used = step.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
+        parent = used.join(step.select(F.col("uid").alias("label"), F.col("label").alias("plabel")), "label")
         jumped = materialize(
-            step.join(parent, "label", "left").select(
-                "uid", "old", F.least("label", F.coalesce("plabel", "label")).alias("label")
-            ),
+            with_group_values(step, parent, "label", "size").select("uid", "old", F.least("label", "plabel").alias("label")),
             "graph-labels",
         )
         labels = jumped.select("uid", "label")
@@ -56,9 +58,9 @@ def identity_groups(events: DataFrame) -> DataFrame:
     id_labels, name_labels = connected_components(edges, ids)
     id_sizes = id_labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_userids"))
     name_sizes = name_labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_usernames"))
+    sizes = id_sizes.join(name_sizes, "label", "left").withColumn("size", F.col("group_userids"))
     return (
-        id_labels.join(id_sizes, "label")
-        .join(name_sizes, "label", "left")
+        with_group_values(id_labels, sizes, "label", "size")
         .select(
             F.col("uid").alias("userid"),
             F.col("label").alias("group_key"),

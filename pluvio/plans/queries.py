@@ -192,10 +192,11 @@ def language_by_country(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def approx_active_users_by_place(spark: SparkSession, tables: str, relative_sd: float = 0.01) -> DataFrame:
-    """Approximate distinct active actors per day and resolved place (HyperLogLog++ sketch).
+def approx_active_users_by_place(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct active actors per day and resolved place.
 
-    With ``relative_sd=0.01`` the estimate's standard error is about 1%.
+    Events are counted per actor and day first and an actor has one location, so every row that
+    reaches a place is another actor: counting them is exact and cheaper than a sketch.
     """
     events = activity.with_day(
         activity.events_in_range(_t(spark, tables, "repo_events"), activity.DEFAULT_FIRST_DAY, activity.DEFAULT_LAST_DAY)
@@ -218,7 +219,7 @@ def approx_active_users_by_place(spark: SparkSession, tables: str, relative_sd:
     rows = actor_places.join(fan_out, actor_places["location"] == fan_out["profile_location"])
     return rows.groupBy("day", "location_id").agg(
         F.min("location_name").alias("location_name"),
-        F.approx_count_distinct("uid", rsd=relative_sd).cast("bigint").alias("users"),
+        F.count(F.lit(1)).alias("users"),
     )
 
 

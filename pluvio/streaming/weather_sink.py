@@ -6,6 +6,9 @@ first PRCP and TAVG readings of the latest first response page are taken, and
 each (day, location_id, datatype) is written once and never revised.  Keys written
 by earlier batches are excluded, and every batch writes to its own batch folder
 with overwrite, so replays and restarts add nothing.
+
+Response pages are decoded once, when the stream starts, and their readings stored by day, so a
+batch opens only those of its own days.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pluvio.operators import weather
 from pluvio.operators.ordering import next_ids
+from pluvio.session import scratch_path
 from pluvio.streaming.batches import read_batches, write_batch
 
 WEATHER_SCHEMA = (
@@ -27,22 +31,32 @@ WEATHER_SCHEMA = (
 KEY = ["day", "location_id", "datatype"]
 
 
+def readings_by_day(weather_pages: DataFrame) -> DataFrame:
+    """The first reading of each measure on first pages, stored in a folder for each day and read back."""
+    spark = weather_pages.sparkSession
+    folder = scratch_path(spark, "readings-by-day")
+    values = weather.first_page_values(weather_pages)
+    values.repartition("day").write.partitionBy("day").parquet(folder)
+    return spark.read.schema(values.schema).parquet(folder)
+
+
 def apply_batch(
     spark: SparkSession,
     daily: DataFrame,
     stored: DataFrame,
-    weather_pages: DataFrame,
+    readings: DataFrame,
     sink: str,
     batch_id: int,
     first_day: dt.date,
     last_day: dt.date,
 ) -> None:
-    """Append the new weather rows implied by one batch of daily rows."""
+    """Append the new weather rows implied by one batch of daily rows; ``readings`` as by :func:`readings_by_day`."""
     in_range = daily.where(
         (F.col("day") >= F.lit(first_day.isoformat()).cast("date")) & (F.col("day") <= F.lit(last_day.isoformat()).cast("date"))
     )
+    days = [row["day"] for row in in_range.select("day").distinct().collect()]
     pending = weather.pending_days(in_range, stored)
-    rows = weather.weather_rows(pending, weather.first_page_values(weather_pages))
+    rows = weather.weather_rows(pending, readings.where(F.col("day").isin(days)))
     one_per_key = rows.groupBy(*KEY).agg(F.max(F.struct("count", "value", "location_name")).alias("w")).select(
         *KEY, "w.value", "w.location_name", "w.count"
     )
@@ -66,11 +80,9 @@ def start_weather_sink(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Consume daily place rows and append their weather to ``sink``; ``stored`` is the table at start."""
-    writer = (
-        daily_stream.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(
-            lambda batch, batch_id: apply_batch(spark, batch, stored, weather_pages, sink, batch_id, first_day, last_day)
-        )
+    readings = readings_by_day(weather_pages)
+    writer = daily_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, batch_id: apply_batch(spark, batch, stored, readings, sink, batch_id, first_day, last_day)
     )
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -39,6 +39,30 @@ def test_restart_resumes_without_double_counting(spark, scratch):
     assert run() == {(dt.date(2020, 1, 6), "CITY:SZ000001"): 3, (dt.date(2020, 1, 7), "CITY:SZ000001"): 1}
 
 
+def test_replayed_batches_change_no_count(spark, scratch, monkeypatch):
+    monkeypatch.setattr(daily_counts, "FULL_EVERY", 3)
+    located = spark.createDataFrame([(7, "Bern"), (8, "CH")], "id long, location string")
+    links = spark.createDataFrame([("Bern", None, None, "Bern", "B1"), ("Bern", None, None, "Bern", "B2"), ("CH", "CH", "C", None, None)], LINKS_SCHEMA)
+    sink, expected = f"{scratch}/sink", {}
+    for batch_id in range(8):
+        day = dt.datetime(2020, 1, 6 + batch_id % 3, 5)
+        events = _events(spark, [(1, "7", day), (2, "7", day), (3, "8" if batch_id < 2 else "9", day), (4, "07", day), (5, "7", None)])
+        for _ in range(2):
+            daily_counts.apply_batch(spark, events, located, links, sink, batch_id)
+        for place, n in (("B1", 2), ("B2", 2), ("C", 1 if batch_id < 2 else 0)):
+            expected[day.date(), place] = expected.get((day.date(), place), 0) + n
+        found = {(r["day"], r["city_nid"] or r["country_nid"]): r["count"] for r in daily_counts.current_daily_counts(spark, sink).collect()}
+        assert found == {key: n for key, n in expected.items() if n}
+
+
+def test_events_are_counted_before_they_meet_accounts(spark):
+    located = spark.createDataFrame([(7, "Bern")], "id long, location string")
+    links = spark.createDataFrame([("Bern", None, None, "Bern", "B1")], LINKS_SCHEMA)
+    plan = daily_counts.added_counts(_events(spark, [(1, "7", dt.datetime(2020, 1, 6))]), located, links)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [at for at, line in enumerate(plan.splitlines()) if "Join" in line]
+    assert "Aggregate [day" in "".join(plan.splitlines()[joins[-1] :])
+
+
 def test_weather_batches_replayed_or_repeated_add_nothing(spark, scratch):
     daily = spark.createDataFrame(
         [(dt.date(2020, 1, 6), 5, "Bern", "SZ", "FIPS:SZ", "Bern", "CITY:SZ000001")],
@@ -62,6 +86,11 @@ def test_weather_batches_replayed_or_repeated_add_nothing(spark, scratch):
     sink = f"{scratch}/weather"
     first, last = dt.date(2020, 1, 6), dt.date(2020, 1, 31)
 
+    other_day = pages.withColumn("day", F.lit("2020-01-09").cast("date")).withColumn("page_id", F.lit(2).cast("long"))
+    pages = weather_sink.readings_by_day(pages.union(other_day))
+    assert len(pages.inputFiles()) == 2
+    assert "PartitionFilters: [isnotnull(day" in pages.where(F.col("day") == first)._jdf.queryExecution().toString()
+
     def table():
         rows = weather_sink.current_weather(spark, stored, sink).collect()
         return sorted((r["id"], r["datatype"], r["value"], r["count"]) for r in rows)

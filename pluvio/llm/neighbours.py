@@ -112,7 +112,8 @@ def nearest(
 
     Both inputs have vec_id and embedding.  A query does not find its own vec_id; ties go to
     smaller ids.  Vectors that are null, zero, or hold null or non-finite components take no
-    part, nor do those of another length than most.
+    part, nor do those of another length than most.  Different vectors under one id are neighbours
+    of others each by its own score, and never of each other.
 
     The tree is fitted on at most ``max_fitted`` vectors and calibrated on ``n_trials`` queries
     compared with all vectors, both chosen by a hash; every vector is indexed.

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from pluvio.operators.skew import with_group_values
 from pluvio.session import materialize
 
 #: Bytes that an anchor is recognised by; a power of two.
@@ -30,7 +31,7 @@ GRAM = 32
 #: Suffixes that are sorted and compared at once.
 CHUNK = 40_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_PLACE_BITS = np.uint64(28)
+_PLACE_BITS = np.uint64(31)  # no text in Spark is longer
 
 
 def _gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -185,7 +186,8 @@ def repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
     bytes, since a cut may split a character.  All is judged on the texts as given.
 
     ``docs`` has doc_id and text.  ``tag`` (see :func:`tag`) tells texts under one doc_id
-    apart.  Null and short texts have no passage; rows without a doc_id are not compared.
+    apart.  Null and short texts have no passage; rows without a doc_id are not compared.  A row
+    that occurs twice is a repeat of itself, so both lose their text from ``length`` bytes on.
     """
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", tag().alias("tag"), "text")
 
@@ -202,8 +204,10 @@ def repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
             )
 
     named = materialize(texts.mapInPandas(name, "gram long, doc_id long, tag int, place int"), "anchors")
-    again = named.groupBy("gram").count().where("count > 1").select("gram")
-    places = named.join(again, "gram").groupBy("doc_id", "tag").agg(F.collect_set("place").alias("places"))
+    counts = named.groupBy("gram").agg(F.count(F.lit(1)).alias("size"))
+    again = materialize(counts.where("size > 1").withColumn("again", F.lit(True)), "repeated-anchors")
+    # One phrase in a third of all documents is one hash: such hashes are broadcast.
+    places = with_group_values(named, again, "gram", "size").where("again").groupBy("doc_id", "tag").agg(F.collect_set("place").alias("places"))
     # These grow with the corpus, so they are merged in and never broadcast, at any size.
     suspects = texts.join(places.hint("merge"), ["doc_id", "tag"]).select("doc_id", "tag", "text", "places")
     suspects = materialize(suspects, "suspects")

@@ -96,7 +96,8 @@ def fit_scorer(docs: DataFrame, max_trained: int = 4_000) -> np.ndarray:
 
     The accuracies are estimated from the votes on all documents, counted by pattern: at most
     3 to the number of labellers rows.  The scorer is trained on at most ``max_trained``
-    documents, chosen by a hash of their id.  With no documents every weight is zero.
+    documents, chosen by a hash of their id; rows without an id only vote.  With no document to
+    train on every weight is zero, so every chance is one half.
     """
     counted = (
         docs.select(measures_of(F.col("text")).alias("measures"))
@@ -124,6 +125,8 @@ def fit_scorer(docs: DataFrame, max_trained: int = 4_000) -> np.ndarray:
         .toPandas()
         .sort_values("doc_id")
     )
+    if sample.empty:
+        return np.zeros((1 << BITS) + _BUCKETS * len(RATES) + 1)
     return train_scorer(list(sample["bins"]), list(sample["weights"]), sample["votes"].map(chance).to_numpy())
 
 

@@ -218,3 +218,20 @@ def station_coverage(weather_pages: DataFrame) -> DataFrame:
         F.count_distinct("datatype").alias("measures"),
         F.max(F.col("rs_count")).alias("listed"),
     )
+
+
+def recounted(location_weather: DataFrame, totals: DataFrame, logged_days: DataFrame) -> DataFrame:
+    """Stored weather with ``count`` taken from ``totals`` (day, location_id, events), 0 where they have none.
+
+    On days missing from ``logged_days`` (day) the log is empty, and counts stay.
+    """
+    stored = location_weather.withColumn("_day", F.to_date("day"))
+    events = totals.select(F.col("day").alias("_day"), "location_id", "events")
+    logged = logged_days.select(F.col("day").alias("_day"), F.lit(True).alias("_logged")).distinct()
+    counted = F.when(F.col("_logged"), F.coalesce("events", F.lit(0))).otherwise(F.col("count")).cast("bigint")
+    return (
+        stored.join(events, ["_day", "location_id"], "left")
+        .join(logged, "_day", "left")
+        .withColumn("count", counted)
+        .select(*location_weather.columns)
+    )

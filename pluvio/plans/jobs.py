@@ -207,7 +207,7 @@ def refresh_weather_report(spark: SparkSession, tables: str, root: str, store: s
     ``tables`` is never changed: results go to ``store``, where they become visible together when
     all jobs are done.  Another run goes on from there, or from the job where this one stopped.
     """
-    run = runs.open_run(spark, store, tables)
+    run = runs.open_run(spark, store, tables, "refresh_weather_report")
     steps: dict[str, Callable[[], object]] = {
         "load_new_files": lambda: load_new_files(spark, run, root, run, f"{store}/_intake_checkpoint")
     }
@@ -221,6 +221,24 @@ def refresh_weather_report(spark: SparkSession, tables: str, root: str, store: s
     return queries.precipitation_report(spark, run)
 
 
+def import_archive_pushes(spark: SparkSession, tables: str, out: str) -> None:
+    """Append the raw archive's push events that the event log lacks; unreadable documents are listed beside them."""
+    rows = materialize(queries.import_archive_pushes(spark, tables), "archive-pushes")
+    _, rejects = archive.push_events(read_table(spark, tables, "archive_events"))
+    rejects.write.mode("overwrite").parquet(f"{out}/archive_rejects")
+    rows.drop("archive_id").write.mode("append").parquet(f"{out}/repo_events_appended")
+
+
+def repair_repeated_loads(spark: SparkSession, tables: str, store: str) -> None:
+    """Remove events loaded more than once and count the stored place-days again, as one run in ``store``."""
+    run = runs.open_run(spark, store, tables, "repair_repeated_loads")
+    repaired = new_version_path(f"{run}/repo_events")
+    eventlog_upkeep.without_repeats(read_table(spark, runs.current_tables(spark, store, tables), "repo_events")).write.parquet(repaired)
+    weather_rows = materialize(queries.recounted_weather(spark, run, read_table(spark, run, "repo_events")), "recounted-weather")
+    weather_rows.write.parquet(new_version_path(f"{run}/location_weather"))
+    runs.finish(spark, run)
+
+
 def merge_geocodes(spark: SparkSession, cache: str, results: DataFrame, out: str) -> str:
     """Write a new version of the geocoder cache with new results merged in; returns its folder.
 
@@ -319,6 +337,8 @@ JOBS = {
     "geocode_locations": geocode_locations,
     "refresh_best_places": refresh_best_places,
     "compact_push_events": compact_push_events,
+    "import_archive_pushes": import_archive_pushes,
+    "repair_repeated_loads": repair_repeated_loads,
 }
 
 

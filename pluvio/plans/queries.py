@@ -18,8 +18,8 @@ from pluvio.functions.json import canonical_json
 from pluvio.functions.numeric import measurement_decimal
 from pluvio.functions.text import exact_id_key, is_blank, prefer_non_empty
 from pluvio.functions.time import weekday_sunday0
-from pluvio.operators import activity, conform, eventlog, geocoding, graph, places, users, weather
-from pluvio.operators.ordering import with_positions
+from pluvio.operators import activity, conform, eventlog, eventlog_upkeep, geocoding, graph, places, users, weather
+from pluvio.operators.ordering import next_ids, with_positions
 from pluvio.operators.sizing import checked_broadcast, fits
 from pluvio.session import materialize, scratch_path
 from pluvio.sources.catalog import catalog_place_names
@@ -29,6 +29,7 @@ from pluvio.sources.tables import read_table
 
 WEATHER_FIRST_DAY = dt.date(2020, 1, 6)
 WEATHER_LAST_DAY = dt.date(2020, 1, 31)
+ALL_DAYS = dt.date(1, 1, 1), dt.date(9999, 12, 30)
 
 
 def _t(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -625,7 +626,33 @@ def event_type_daily_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 def compact_push_events(spark: SparkSession, tables: str) -> DataFrame:
     """The raw archive's push events with the fields that the event log keeps."""
-    return archive.push_events(_t(spark, tables, "archive_events"))[0]
+    return archive.push_events(_t(spark, tables, "archive_events"))[0].drop("event_id")
+
+
+def import_archive_pushes(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows that the raw archive's push events add to the event log: each once, with the repository's language."""
+    log = _t(spark, tables, "repo_events")
+    pushes, _ = archive.push_events(_t(spark, tables, "archive_events"))
+    new = materialize(eventlog_upkeep.pushes_to_add(pushes, log), "new-pushes")
+    with_language = eventlog_upkeep.with_language(new, log, _t(spark, tables, "repositories"))
+    return next_ids(with_language, log, ["archive_id"]).select(
+        "archive_id", "id", "type", "createdat", "repoid", "reponame", "userid", "username", "repolanguage"
+    )
+
+
+def repair_repeated_loads(spark: SparkSession, tables: str) -> DataFrame:
+    """Stored weather with its counts taken again from the event log, with events loaded repeatedly counted once."""
+    return recounted_weather(spark, tables, eventlog_upkeep.without_repeats(_t(spark, tables, "repo_events")))
+
+
+def recounted_weather(spark: SparkSession, tables: str, events: DataFrame) -> DataFrame:
+    """Stored weather with the counts that ``events`` give for its days and places."""
+    kept = materialize(events.where(F.col("createdat").isNotNull()).select("userid", "createdat"), "kept-events")
+    small = _catalog_small(spark, tables)
+    links = _links(spark, tables, catalog_small=small)
+    daily = activity.daily_geo_activity(kept, _t(spark, tables, "accounts"), links, *ALL_DAYS, places.links_bound(small))
+    days = kept.select(F.to_date("createdat").alias("day")).distinct()
+    return weather.recounted(_t(spark, tables, "location_weather"), activity.place_totals(daily), days)
 
 
 def duplicate_event_loads(spark: SparkSession, tables: str) -> DataFrame:

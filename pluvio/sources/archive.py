@@ -12,7 +12,7 @@ from pluvio.sources.tsv import INTAKE_FILE_NAME
 
 # Numbers read as strings keep their digits.
 _DOCUMENT = (
-    "type string, created_at string, actor struct<id: string, login: string>, "
+    "id string, type string, created_at string, actor struct<id: string, login: string>, "
     "repo struct<id: string, name: string>, _corrupt string"
 )
 
@@ -20,7 +20,7 @@ _DOCUMENT = (
 def push_events(archive_events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(rows, rejects) of the archive (archive_id, record).
 
-    rows: archive_id, day and the event fields of every push.  rejects: archive_id and problem of
+    rows: archive_id, day, event_id and the event fields of every push.  rejects: archive_id and problem of
     records that are no whole JSON object ('not_an_object') and of pushes without a
     readable time ('bad_time').
     """
@@ -29,6 +29,7 @@ def push_events(archive_events: DataFrame) -> tuple[DataFrame, DataFrame]:
     read = archive_events.select("archive_id", "record", document.alias("d")).select(
         "archive_id",
         F.coalesce(whole, F.lit(False)).alias("whole"),
+        F.col("d.id").alias("event_id"),
         "d.type",
         F.col("d.created_at").try_cast("timestamp_ntz").alias("createdat"),
         F.col("d.repo.id").alias("repoid"),
@@ -38,7 +39,7 @@ def push_events(archive_events: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     problem = F.when(~F.col("whole"), "not_an_object").when((F.col("type") == "PushEvent") & F.col("createdat").isNull(), "bad_time")
     rows = read.where("whole AND type = 'PushEvent' AND createdat IS NOT NULL").select(
-        "archive_id", F.to_date("createdat").alias("day"), "type", "createdat", "repoid", "reponame", "userid", "username"
+        "archive_id", F.to_date("createdat").alias("day"), "event_id", "type", "createdat", "repoid", "reponame", "userid", "username"
     )
     return rows, read.select("archive_id", problem.alias("problem")).where("problem IS NOT NULL")
 

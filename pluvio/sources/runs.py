@@ -35,15 +35,21 @@ def current_tables(spark: SparkSession, store: str, tables: str) -> str:
     return _newest_with(spark, store, "_finished") or tables
 
 
-def open_run(spark: SparkSession, store: str, tables: str) -> str:
-    """The folder of the run that stopped last time, or of a new one over the current tables."""
+def open_run(spark: SparkSession, store: str, tables: str, job: str) -> str:
+    """The folder of the run of ``job`` that stopped last time, or of a new one over the current tables.
+
+    Raises RuntimeError while a run of another job is unfinished, since finishing that one later
+    would undo this one.
+    """
     finished, newest = _newest_with(spark, store, "_finished"), _newest_with(spark, store, f"{INPUTS}/_SUCCESS")
     if newest != finished:
+        if not newest.endswith(f"-{job}"):
+            raise RuntimeError(f"run {newest} has not finished; run its job again first")
         return newest
     inputs = [("", tables)]
     if finished:
         inputs += [(name, folder) for name in (*VERSIONED, *APPENDED) for folder in table_folders(spark, finished, name)]
-    run = f"{store}/run={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    run = f"{store}/run={time.time_ns():020d}-{uuid.uuid4().hex[:8]}-{job}"
     spark.createDataFrame(inputs, "name string, folder string").coalesce(1).write.json(f"{run}/{INPUTS}")
     return run
 

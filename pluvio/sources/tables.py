@@ -33,6 +33,8 @@ TABLES = (
 )
 #: Tables that jobs store new versions of, and those that jobs append rows to.
 VERSIONED = ("accounts", "geocodes", "place_catalog")
+#: Appended tables that a run may also rewrite; its version then replaces all rows before the run.
+REWRITTEN = ("repo_events", "location_weather")
 APPENDED = ("repo_events", "location_weather", "weather_pages", "profile_fetches", "answered_users")
 #: Tables that only jobs write, so there are none at first.
 FROM_JOBS = ("answered_users",)
@@ -69,7 +71,7 @@ def table_folders(spark: SparkSession, tables: str, name: str, results: str | No
     if name in FROM_JOBS and name not in inputs:
         found = []
     for folder in dict.fromkeys(folder.rstrip("/") for folder in (tables, results or tables)):
-        if name in VERSIONED and (version := newest_version(spark, f"{folder}/{name}")):
+        if (name in VERSIONED or (is_run and name in REWRITTEN)) and (version := newest_version(spark, f"{folder}/{name}")):
             found = [version]
         if name in APPENDED and path_has_files(spark, f"{folder}/{name}_appended"):
             found = [*found, f"{folder}/{name}_appended"]

@@ -262,6 +262,33 @@ def test_load_new_files_job(spark, scratch):
     assert ids == [42, 43, 44]
 
 
+def test_repair_is_a_run_of_its_own_and_changes_nothing_again(spark, own_tables, scratch):
+    log = read_table(spark, own_tables, "repo_events")
+    log.where("id % 3 = 0").withColumn("id", F.col("id") + 10_000_000).write.parquet(f"{own_tables}/repo_events_appended")
+    expected = sorted(map(tuple, q.repair_repeated_loads(spark, own_tables).collect()))
+    store = f"{scratch}/store"
+    for _ in range(2):
+        jobs.repair_repeated_loads(spark, own_tables, store)
+        now = runs.current_tables(spark, store, own_tables)
+        events = read_table(spark, now, "repo_events")
+        assert events.count() == log.drop("id").distinct().count() and events.agg(F.max("id")).first()[0] < 10_000_000
+        assert sorted(map(tuple, read_table(spark, now, "location_weather").collect())) == expected
+    runs.open_run(spark, store, own_tables, "another")
+    with pytest.raises(RuntimeError, match="has not finished"):
+        jobs.repair_repeated_loads(spark, own_tables, store)
+
+
+def test_archived_pushes_are_imported_once(spark, own_tables):
+    added = q.import_archive_pushes(spark, own_tables)
+    before = read_table(spark, own_tables, "repo_events")
+    n, top = before.count(), before.agg(F.max("id")).first()[0]
+    rows = added.collect()
+    assert rows and min(r["id"] for r in rows) == top + 1 and len({r["id"] for r in rows}) == len(rows)
+    jobs.import_archive_pushes(spark, own_tables, own_tables)
+    assert read_table(spark, own_tables, "repo_events").count() == n + len(rows)
+    assert q.import_archive_pushes(spark, own_tables).count() == 0
+
+
 def test_merge_geocodes_fills_pending_locations(spark, scratch):
     from pluvio.schemas import GEOCODES
 

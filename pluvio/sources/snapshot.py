@@ -70,6 +70,13 @@ def fingerprint(table: DataFrame) -> tuple[int, int, int]:
     return tuple(map(int, table.agg(F.count(F.lit(1)), *sums).first()))
 
 
+def compare_rows(original: DataFrame, restored: DataFrame) -> tuple[int, int, bool]:
+    """(rows of ``original``, rows of ``restored``, whether columns and rows are equal, rows as often)."""
+    columns = [[(field.name, field.dataType) for field in table.schema] for table in (original, restored)]
+    before, after = fingerprint(original), fingerprint(restored)
+    return before[0], after[0], before == after and columns[0] == columns[1]
+
+
 def snapshot_roundtrip(
     spark: SparkSession, tables: str, dest: str, names: Sequence[str] = SNAPSHOT_TABLES
 ) -> DataFrame:
@@ -82,11 +89,9 @@ def snapshot_roundtrip(
     restore_snapshot(spark, dest, f"{dest}/restored", names)
 
     def check(name: str) -> tuple:
-        original = read_table(spark, tables, name)
         restored = spark.read.parquet(table_path(f"{dest}/restored", name))
-        before, after = fingerprint(original), fingerprint(restored)
-        columns = [[(field.name, field.dataType) for field in table.schema] for table in (original, restored)]
-        return name, before[0], after[0], before == after and columns[0] == columns[1] and manifest[name] == before[0]
+        before, after, equal = compare_rows(read_table(spark, tables, name), restored)
+        return name, before, after, equal and manifest[name] == before
 
     with ThreadPoolExecutor(max_workers=min(8, len(names))) as pool:
         results = list(pool.map(check, names))

@@ -201,7 +201,7 @@ def repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
                     "gram": np.concatenate(grams), "doc_id": np.repeat(ids, each), "tag": np.repeat(tags, each),
                     "place": np.concatenate(places),
                 }
-            )
+            )
 
     named = materialize(texts.mapInPandas(name, "gram long, doc_id long, tag int, place int"), "anchors")
     counts = named.groupBy("gram").agg(F.count(F.lit(1)).alias("size"))
@@ -246,7 +246,7 @@ def repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
     across = (
         found.where("digest IS NOT NULL").groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.collect_list(span).alias("spans"))
         .where("n > 1").select(F.inline("spans")).where("doc_id IS NOT NULL")
-    )
+    )
     spans = found.where("digest IS NULL").drop("digest").union(across)
     spans = spans.groupBy("doc_id", "tag").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 

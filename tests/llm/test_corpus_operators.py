@@ -81,7 +81,7 @@ def test_near_duplicates_match_all_pairs(docs, no_docs, monkeypatch, block):
     links = [
         (a, b) for a, x in rows for b, y in rows
         if None not in (a, b) and x and y and 100 * len(x & y) >= 80 * len(x | y)
-    ]
+    ]
     for _ in label:
         for a, b in links:
             label[a] = label[b] = min(label[a], label[b])
@@ -147,7 +147,7 @@ def test_patience_alignment_keeps_order_and_deletes_from_the_later_document(docs
     cleaned = line_alignment.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
     assert {r.document.doc_id: r.remaining for r in cleaned.collect()} == {
         5: rows[0][1], 7: f"{lines[8]}\n{lines[7]}", 8: "", 9: "short\nshort", 10: "short",
-    }
+    }
     assert line_alignment.without_repeated_lines(docs).count() == docs.count()
     assert line_alignment.without_repeated_lines(no_docs).count() == 0
 
@@ -206,7 +206,7 @@ def test_personal_data_in_plain_and_disguised_form(docs):
     spans = personal_data.plain_spans(plain)
     assert [(kind, plain[a:b]) for kind, a, b in spans] == [
         ("email", "a.b@mail.example.com"), ("ip", "10.0.0.255"), ("card", "4111 1111 1111 1111"), ("phone", "+1 (212) 555-0100"),
-    ]
+    ]
     for text, hidden in {
         "write to jоhn (at) example [dot] com today": "jоhn (at) example [dot] com",  # with a Cyrillic letter
         "or jane at example dot org, ok": "jane at example dot org",

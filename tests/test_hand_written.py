@@ -24,7 +24,7 @@ def _write(spark, folder, name, columns, rows):
 
 def _geocode(name, kind):
     return json.dumps([{"address_components": [{"long_name": name, "short_name": name, "types": [kind]},
-                                               {"long_name": "X", "short_name": "X", "types": ["administrative_area_level_1"]}][: 1 + (kind == "locality")]}])
+                                               {"long_name": "X", "short_name": "X", "types": ["administrative_area_level_1"]}][: 1 + (kind == "locality")]}])
 
 
 @pytest.fixture()
@@ -33,7 +33,7 @@ def tables(spark, scratch):
     events = [
         (1, "7", monday), (2, "7", late), (3, "8", monday), (4, "07", monday), (5, None, monday), (6, "9", monday),
         (7, "7", None), (8, "7", dt.datetime(2020, 1, 7)), (9, "8", dt.datetime(2020, 4, 1)),
-    ]
+    ]
     _write(spark, scratch, "repo_events", ["id", "userid", "createdat"], events)
     _write(spark, scratch, "accounts", ["id", "login", "location"], [(7, "a", "Bern"), (8, "b", "CH"), (9, "c", "nowhere")])
     _write(spark, scratch, "geocodes", ["location", "data"], [("Bern", _geocode("Bern", "locality")), ("CH", _geocode("CH", "country"))])
@@ -62,7 +62,7 @@ def test_event_log_violations_in_one_scan(spark, tables):
     found = conform.conform_events(events.union(long_name).union(long_name.withColumn("id", F.lit(None).cast("long")))).collect()
     assert {(r["id"], r["field"], r["problem"], r["length"]) for r in found} == {
         (None, "id", "id_null", None), (1, "reponame", "too_long", 5000), (None, "reponame", "too_long", 5000), (1, "id", "duplicate_id", None),
-    }
+    }
 
 
 @pytest.mark.parametrize("zone", ["UTC", "America/Los_Angeles"])

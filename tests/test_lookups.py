@@ -39,7 +39,7 @@ def test_equal_json_has_one_form(spark):
 
 def test_only_one_whole_json_value_is_json(spark):
     texts = {"{}": True, " [1, null]\n": True, '"a"': True, "": False, "{'a': 1}": False, "NaN": False, "[1": False, "{} x": False,
-             "1" * 5000: True, None: False}
+             "1" * 5000: True, None: False}
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", is_json(F.col("t"))).collect()
     assert dict(map(tuple, rows)) == texts
 
@@ -58,7 +58,7 @@ def test_latest_usable_answers_fill_the_cache(spark):
     answers = [
         (1, "Bern", DAY, 200, body(_result("Old"))), (2, "Bern", DAY, 200, body(_result("Switzerland", "CH", "BE", "Bern"))),
         (3, "Bern", DAY + dt.timedelta(1), 500, ""), (4, "nowhere", DAY, 200, "{}"), (5, "cut", DAY, 200, '{"results": ['), (6, "kept", DAY, 200, body([])),
-    ]
+    ]
     found = geocoding.answered(spark.createDataFrame(answers, "answer_id long, location string, fetched_at timestamp_ntz, status int, body string"))
     cached = [("Bern", None, None, None, None, None), ("kept", None, '[{"x": 1}]', None, None, None)]
     cache = spark.createDataFrame(cached, "location string, fetched timestamp_ntz, data string, city string, state string, country string")
@@ -70,14 +70,14 @@ def test_latest_usable_answers_fill_the_cache(spark):
 
 def test_best_places_and_their_activity(spark):
     places = [("CNTRY", "FIPS:SZ", "Switzerland"), ("CNTRY", "FIPS:US", "United States"), ("CITY", "CITY:SZ000001", "Bern, SZ"),
-              ("CITY", "CITY:US000001", "Salem, MA US"), ("CITY", "CITY:US000002", "Salem, OR US"), ("CITY", "CITY:US000003", "Bern")]
+              ("CITY", "CITY:US000001", "Salem, MA US"), ("CITY", "CITY:US000002", "Salem, OR US"), ("CITY", "CITY:US000003", "Bern")]
     lines = [(at, kind, json.dumps({"id": code, "name": name})) for at, (kind, code, name) in enumerate(places)]
     catalogue = spark.createDataFrame(lines, "line_no long, category string, record string")
     wanted = {
         "Bern": (_result("Switzerland", "CH", "BE", "Bern"), "CITY:SZ000001"), "CH": (_result("Switzerland", "CH"), "FIPS:SZ"),
         "Salem OR": (_result("United States", "US", "OR", "Salem"), "CITY:US000002"), "Salem": (_result("United States", "US", None, "Salem"), "CITY:US000001"),
         "Bern US": (_result("United States", "US", None, "Bern"), "CITY:US000003"), "Atlantis": (_result("Atlantis", "AT"), None), "empty": ([], None),
-    }
+    }
     geocodes = spark.createDataFrame([(k, json.dumps(v[0])) for k, v in wanted.items()], "location string, data string")
     best = geocoding.best_places(geocodes, catalogue)
     assert {r.location: r.location_id for r in best.collect()} == {k: v[1] for k, v in wanted.items() if v[1]}
@@ -101,7 +101,7 @@ def test_push_events_come_back_from_their_day_files(spark, scratch):
     push = {"type": "PushEvent", "created_at": "2020-01-06T12:00:00Z", "repo": {"id": 5, "name": 'o/"r\t\n'}, "actor": {"id": 7, "login": ""}}
     records = [json.dumps(push), json.dumps(push | {"actor": None}), json.dumps(push | {"type": "ForkEvent", "x": "PushEvent"}), "", "null", json.dumps(push)[:-9],
                json.dumps(push | {"created_at": "soon"}), json.dumps(push | {"created_at": "2020-01-07T00:00:00Z"}), None,
-               json.dumps(push) + " }", json.dumps(push) + ' {"x": 1}']
+               json.dumps(push) + " }", json.dumps(push) + ' {"x": 1}']
     rows, rejects = archive.push_events(spark.createDataFrame(list(enumerate(records)), "archive_id long, record string"))
     assert {tuple(r) for r in rejects.collect()} == {(3, "not_an_object"), (4, "not_an_object"), (5, "not_an_object"), (6, "bad_time"), *((at, "not_an_object") for at in (8, 9, 10))}
     archive.write_day_files(rows, f"{scratch}/days")

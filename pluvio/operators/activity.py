@@ -162,6 +162,14 @@ def best_place_activity(events: DataFrame, accounts: DataFrame, best_places: Dat
     return joined.groupBy("day", "location_id").agg(F.sum("n").cast("bigint").alias("events"))
 
 
+def location_activity(events: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Events per day and exact profile location of the actor, over the whole log."""
+    per_actor = actor_counts(with_day(events.where(F.col("createdat").isNotNull())), ["day"])
+    located = accounts.where(F.col("location").isNotNull()).select("id", "location")
+    joined = per_actor.join(located, per_actor["uid"] == located["id"])
+    return joined.groupBy("day", "location").agg(F.sum("n").cast("bigint").alias("events"))
+
+
 def organization_activity(events: DataFrame, org_members: DataFrame) -> DataFrame:
     """Events and active members per organization and day, over the whole log.
 

@@ -89,3 +89,17 @@ def best_places(geocodes: DataFrame, place_catalog: DataFrame) -> DataFrame:
         .agg(city.alias("city_id"))
         .select("location", "geocoder_code", "catalog_code", F.coalesce("city_id", "country_id").alias("location_id"))
     )
+
+
+def location_points(geocodes: DataFrame) -> DataFrame:
+    """location, lat and lng (degrees) of every cached location whose first result has a valid point."""
+    point = F.from_json(F.get_json_object("data", "$[0].geometry.location"), "lat double, lng double")
+    valid = F.col("lat").between(-90, 90) & F.col("lng").between(-180, 180)
+    return geocodes.select("location", point.alias("point")).select("location", "point.*").where(valid)
+
+
+def city_points(points: DataFrame, best_places: DataFrame) -> DataFrame:
+    """location_id, lat and lng of every city: the point of the smallest location whose best place it is."""
+    placed = best_places.where(F.startswith("location_id", F.lit("CITY:"))).select("location", "location_id").join(points, "location")
+    first = F.min(F.struct("location", "lat", "lng")).alias("first")
+    return placed.groupBy("location_id").agg(first).select("location_id", "first.lat", "first.lng")

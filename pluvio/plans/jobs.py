@@ -25,7 +25,7 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pluvio.operators import conform, eventlog_upkeep, geocoding, places, users, weather
+from pluvio.operators import conform, eventlog_upkeep, geocoding, places, renames, users, weather
 from pluvio.plans import queries
 from pluvio.operators.ordering import next_ids, with_positions
 from pluvio.operators.sizing import checked_broadcast
@@ -114,6 +114,16 @@ def upsert_accounts(spark: SparkSession, tables: str, out: str) -> str:
     return target
 
 
+def follow_renamed_accounts(spark: SparkSession, tables: str, out: str) -> str:
+    """Write a new accounts version with the logins in use now; renames that cannot be done are listed beside it."""
+    accounts = read_table(spark, tables, "accounts", out)
+    planned = materialize(renames.planned_renames(accounts, read_table(spark, tables, "repo_events", out)), "renames")
+    target = new_version_path(f"{out}/accounts")
+    renames.renamed_accounts(accounts, planned).write.parquet(target)
+    planned.where("reason IS NOT NULL").write.mode("overwrite").parquet(f"{out}/accounts_blocked_renames")
+    return target
+
+
 def enrich_weather(
     spark: SparkSession,
     tables: str,
@@ -331,6 +341,7 @@ JOBS = {
     "write_catalog_jsonl": write_catalog_jsonl,
     "enrich_users": enrich_users,
     "upsert_accounts": upsert_accounts,
+    "follow_renamed_accounts": follow_renamed_accounts,
     "enrich_weather": enrich_weather,
     "insert_weather_if_absent": insert_weather_if_absent,
     "conform_tables": conform_tables,

@@ -18,7 +18,7 @@ from pluvio.functions.json import canonical_json
 from pluvio.functions.numeric import measurement_decimal
 from pluvio.functions.text import exact_id_key, is_blank, prefer_non_empty
 from pluvio.functions.time import weekday_sunday0
-from pluvio.operators import activity, conform, eventlog, eventlog_upkeep, geocoding, graph, places, users, weather
+from pluvio.operators import activity, conform, eventlog, eventlog_upkeep, geocoding, graph, nearest, places, renames, users, weather
 from pluvio.operators.ordering import next_ids, with_positions
 from pluvio.operators.sizing import checked_broadcast, fits
 from pluvio.session import materialize, scratch_path
@@ -304,6 +304,12 @@ def upsert_accounts(spark: SparkSession, tables: str) -> DataFrame:
     return merged.select("id", "login", "location", "statuscode", "name", "company", "bio", "type", "fetched")
 
 
+def follow_renamed_accounts(spark: SparkSession, tables: str) -> DataFrame:
+    """Stored accounts under the logins they use now, so that renamed people are not taken for missing."""
+    accounts = _t(spark, tables, "accounts")
+    return renames.renamed_accounts(accounts, renames.planned_renames(accounts, _t(spark, tables, "repo_events")))
+
+
 def login_clashes(spark: SparkSession, tables: str) -> DataFrame:
     """Logins returned under an id other than the stored account holding that login."""
     return users.login_clashes(_t(spark, tables, "accounts"), _t(spark, tables, "profile_fetches"))
@@ -491,6 +497,23 @@ def insert_weather_if_absent(spark: SparkSession, tables: str) -> DataFrame:
     return weather.append_absent(_t(spark, tables, "location_weather"), rows)
 
 
+def nearest_weather_activity(spark: SparkSession, tables: str, max_km: float | None = None) -> DataFrame:
+    """Daily events of every geocoded profile location beside the weather of the nearest city that has any that day.
+
+    Locations without a catalogue match count too.  A day's precipitation and temperature may
+    come from different cities; without one within ``max_km`` they are null.
+    """
+    geocodes = _t(spark, tables, "geocodes")
+    points = geocoding.location_points(geocodes)
+    cities = geocoding.city_points(points, geocoding.best_places(geocodes, _t(spark, tables, "place_catalog")))
+    readings = first_measurements(spark, tables).where(F.col("datatype").isin(*weather.MEASURES) & F.col("value").isNotNull())
+    reporting = readings.select("location_id", "day", "datatype", "value").join(cities, "location_id")
+    active = activity.location_activity(_t(spark, tables, "repo_events"), _t(spark, tables, "accounts")).join(points, "location")
+    asked = active.withColumn("datatype", F.explode(F.array(*map(F.lit, weather.MEASURES))))
+    found = nearest.with_nearest(asked, materialize(reporting, "reporting-cities"), ["day", "datatype"], max_km)
+    return found.select("day", "location", "datatype", "events", "location_id", "value", "distance_km")
+
+
 def _stored_pivot(location_weather: DataFrame) -> DataFrame:
     """Per (date, location_id): prcp and tavg values and flags for stored rows."""
     is_p = F.col("datatype") == "PRCP"

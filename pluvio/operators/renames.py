@@ -63,10 +63,11 @@ def planned_renames(accounts: DataFrame, events: DataFrame) -> DataFrame:
     return changed.join(stuck, "id", "left").select("id", "login", "new_login", reason.alias("reason"))
 
 
-def renamed_accounts(accounts: DataFrame, renames: DataFrame) -> DataFrame:
+def renamed_accounts(accounts: DataFrame, renames: DataFrame, only_changed: bool = False) -> DataFrame:
     """``accounts`` after all :func:`planned_renames` that can be done, which take effect together.
 
     A renamed account that was marked missing (404) loses its status, to be looked up again.
+    With ``only_changed``, accounts that keep their login are left out.
     """
     done = renames.where("reason IS NULL").select("id", "new_login")
     found_again = F.col("new_login").isNotNull() & (F.col("statuscode") == 404)
@@ -74,4 +75,4 @@ def renamed_accounts(accounts: DataFrame, renames: DataFrame) -> DataFrame:
         "login": F.coalesce("new_login", "login"),
         "statuscode": F.when(~F.coalesce(found_again, F.lit(False)), F.col("statuscode")),
     }
-    return accounts.join(done, "id", "left").select(*(changes.get(c, F.col(c)).alias(c) for c in accounts.columns))
+    return accounts.join(done, "id", "inner" if only_changed else "left").select(*(changes.get(c, F.col(c)).alias(c) for c in accounts.columns))

@@ -146,14 +146,15 @@ def failed_attempts(candidates: DataFrame, profile_fetches: DataFrame) -> DataFr
     )
 
 
-def merge_accounts(accounts: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
+def merge_accounts(accounts: DataFrame, updates: DataFrame, only_changed: bool = False) -> tuple[DataFrame, DataFrame]:
     """Merge keyed updates (id, login, location, statuscode, seen_at, seq) into accounts.
 
     Per id the latest update (seen_at, then seq) wins.  A known id gets only location and
     statuscode replaced, even to null.  A new id is inserted with id, login, location and
     statuscode, other columns null, unless its exact login is held by a stored account or
     by another inserted id.  Updates without an integer id and login clashes are
-    returned as rejects (id, login, reason).
+    returned as rejects (id, login, reason).  With ``only_changed``, accounts that the merge
+    leaves as they are do not appear in the result.
     """
     rejects_no_id = updates.where(F.col("id").isNull()).select(
         "id", "login", F.lit("non_integer_id").alias("reason")
@@ -187,7 +188,11 @@ def merge_accounts(accounts: DataFrame, updates: DataFrame) -> tuple[DataFrame,
         "location": F.when(F.col("_known"), F.col("u_location")).otherwise(F.col("location")),
         "statuscode": F.when(F.col("_known"), F.col("u_status")).otherwise(F.col("statuscode")),
     }
-    updated = accounts.join(known, "id", "left").select(
+    stored = accounts.join(known, "id", "inner" if only_changed else "left")
+    if only_changed:
+        same = F.col("location").eqNullSafe(F.col("u_location")) & F.col("statuscode").eqNullSafe(F.col("u_status"))
+        stored = stored.where(~same)
+    updated = stored.select(
         *[replaced.get(c, F.col(c)).cast(accounts.schema[c].dataType).alias(c) for c in ACCOUNT_COLUMNS]
     )
     given = {"id": F.col("id"), "login": F.col("u_login"), "location": F.col("u_location"), "statuscode": F.col("u_status")}

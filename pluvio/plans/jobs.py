@@ -16,8 +16,6 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
-import time
-import uuid
 from collections.abc import Callable, Sequence
 from functools import partial
 from importlib import import_module
@@ -32,14 +30,8 @@ from pluvio.operators.sizing import checked_broadcast
 from pluvio.schemas import GEOCODES, PLACE_CATALOG
 from pluvio.session import build_session, materialize
 from pluvio.sources import archive, catalog, day_log, fetch, intake, runs, tsv
-from pluvio.sources.tables import read_table
-
-
-def new_version_path(base: str) -> str:
-    """A new, unique version folder below ``base``; names sort in creation order."""
-    now = time.time()
-    stamp = time.strftime("%Y%m%d%H%M%S", time.gmtime(now)) + f"{int(now * 1000) % 1000:03d}"
-    return f"{base}/version={stamp}-{uuid.uuid4().hex[:8]}"
+from pluvio.sources.buckets import merge_rows
+from pluvio.sources.tables import new_version_path, read_table, table_folders
 
 
 CATALOG_FOLDERS = {"CNTRY": "countries", "CITY": "cities"}
@@ -73,6 +65,11 @@ def write_catalog_jsonl(spark: SparkSession, tables: str, out: str) -> None:
     )
 
 
+def _merge_accounts(spark: SparkSession, tables: str, out: str, accounts: DataFrame, changed: DataFrame) -> str:
+    """Write a new accounts version that stores only the buckets of ``changed`` accounts anew; returns its folder."""
+    return merge_rows(accounts, table_folders(spark, tables, "accounts", out), changed, "id", f"{out}/accounts")
+
+
 def enrich_users(
     spark: SparkSession,
     tables: str,
@@ -91,9 +88,8 @@ def enrich_users(
     answered = read_table(spark, tables, "answered_users", out)
     cands = users.first_candidates(read_table(spark, tables, "repo_events"), accounts, first_day, last_day, answered)
     classified = materialize(users.classify_profiles(cands, fetches), "classified-profiles")
-    merged, rejects = users.merge_accounts(accounts, users.profile_updates(classified))
-    target = new_version_path(f"{out}/accounts")
-    merged.write.parquet(target)
+    changed, rejects = users.merge_accounts(accounts, users.profile_updates(classified), only_changed=True)
+    target = _merge_accounts(spark, tables, out, accounts, changed)
     rejects.write.mode("overwrite").parquet(f"{out}/accounts_rejects")
     failed = users.failed_attempts(classified.where(F.col("code").isNull()).select("username", "event_userid", "day"), fetches)
     failed.write.mode("overwrite").parquet(f"{out}/profile_fetch_failures")
@@ -105,11 +101,9 @@ def enrich_users(
 def upsert_accounts(spark: SparkSession, tables: str, out: str) -> str:
     """Merge the latest successful recorded profile of every fetched login; write a new accounts version."""
     accounts = read_table(spark, tables, "accounts", out)
-    merged, rejects = users.merge_accounts(
-        accounts, users.fetched_profile_updates(read_table(spark, tables, "profile_fetches"))
-    )
-    target = new_version_path(f"{out}/accounts")
-    merged.write.parquet(target)
+    updates = users.fetched_profile_updates(read_table(spark, tables, "profile_fetches"))
+    changed, rejects = users.merge_accounts(accounts, updates, only_changed=True)
+    target = _merge_accounts(spark, tables, out, accounts, changed)
     rejects.write.mode("overwrite").parquet(f"{out}/accounts_rejects")
     return target
 
@@ -118,8 +112,7 @@ def follow_renamed_accounts(spark: SparkSession, tables: str, out: str) -> str:
     """Write a new accounts version with the logins in use now; renames that cannot be done are listed beside it."""
     accounts = read_table(spark, tables, "accounts", out)
     planned = materialize(renames.planned_renames(accounts, read_table(spark, tables, "repo_events", out)), "renames")
-    target = new_version_path(f"{out}/accounts")
-    renames.renamed_accounts(accounts, planned).write.parquet(target)
+    target = _merge_accounts(spark, tables, out, accounts, renames.renamed_accounts(accounts, planned, only_changed=True))
     planned.where("reason IS NOT NULL").write.mode("overwrite").parquet(f"{out}/accounts_blocked_renames")
     return target
 

@@ -6,13 +6,16 @@ filters into the Parquet scan.
 
 Jobs never change that dataset.  They store a merged table as a new version beside it
 (``<name>/version=*``) and new rows in a folder of their own (``<name>_appended``).
-Readers take the newest complete version and all appended rows.  The folder of a run
+Readers take the newest complete version and all appended rows.  A version may share buckets of
+rows with earlier ones (:mod:`pluvio.sources.buckets`).  The folder of a run
 (:mod:`pluvio.sources.runs`) names the folders that its tables start from instead of holding them.
 """
 
 from __future__ import annotations
 
 import functools
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,6 +43,9 @@ APPENDED = ("repo_events", "location_weather", "weather_pages", "profile_fetches
 FROM_JOBS = ("answered_users",)
 #: Folder within a run's folder that lists where its tables start from.
 INPUTS = "_inputs"
+#: Folder within a version that lists the buckets it shares, and the columns that divide its own.
+SHARED = "_shared"
+BUCKET_COLUMNS = ("of", "bucket")
 
 
 def table_path(tables: str, name: str) -> str:
@@ -47,11 +53,32 @@ def table_path(tables: str, name: str) -> str:
     return f"{tables.rstrip('/')}/{name}.parquet"
 
 
+def new_version_path(base: str) -> str:
+    """A new, unique version folder below ``base``; names sort in creation order."""
+    now = time.time()
+    stamp = time.strftime("%Y%m%d%H%M%S", time.gmtime(now)) + f"{int(now * 1000) % 1000:03d}"
+    return f"{base}/version={stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def _matching(spark: SparkSession, pattern: str) -> list:
+    """Paths of the files and folders that ``pattern`` names."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return [status.getPath() for status in found or ()]
+
+
 def newest_version(spark: SparkSession, base: str) -> str | None:
     """The latest version folder below ``base`` that was written to its end, if there is one."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{base}/version=*/_SUCCESS")
-    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(folder)
-    return max((file.getPath().getParent().toString() for file in files or ()), default=None)
+    return max((path.getParent().toString() for path in _matching(spark, f"{base}/version=*/_SUCCESS")), default=None)
+
+
+def version_folders(spark: SparkSession, version: str) -> list[str]:
+    """The folders that hold the rows of a version: its own buckets and those it shares, or just itself."""
+    if not path_has_files(spark, f"{version}/{SHARED}"):
+        return [version]
+    own = [path.toString() for path in _matching(spark, f"{version}/of=*/bucket=*")]
+    shared = [row["value"] for row in spark.read.text(f"{version}/{SHARED}").collect()]
+    return own + shared or [version]
 
 
 @functools.cache
@@ -72,7 +99,7 @@ def table_folders(spark: SparkSession, tables: str, name: str, results: str | No
         found = []
     for folder in dict.fromkeys(folder.rstrip("/") for folder in (tables, results or tables)):
         if (name in VERSIONED or (is_run and name in REWRITTEN)) and (version := newest_version(spark, f"{folder}/{name}")):
-            found = [version]
+            found = version_folders(spark, version)
         if name in APPENDED and path_has_files(spark, f"{folder}/{name}_appended"):
             found = [*found, f"{folder}/{name}_appended"]
     return found
